@@ -1,0 +1,16 @@
+"""Time series without holes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.money import sum_or_zero
+from tillroll.workspace import checkpoint_measured
+
+
+def with_gaps_filled(totals: DataFrame, *, group: str, period: str, value: str) -> DataFrame:
+    """Give every group a row for each numbered period from the first to the last of any group, 0 if new."""
+    totals, span = checkpoint_measured(totals, first=F.min(period), last=F.max(period))
+    periods = F.sequence(F.lit(span["first"]).cast("int"), F.lit(span["last"]).cast("int"))
+    blanks = totals.select(group).distinct().withColumn(period, F.explode(periods))
+    padded = totals.unionByName(blanks, allowMissingColumns=True)
+    return padded.groupBy(group, period).agg(sum_or_zero(value).alias(value))
