@@ -131,7 +131,7 @@ def weekday_seasonality(orders: DataFrame, *, labels: Sequence[str] = WEEKDAY_LA
         raise ValueError(f"a week needs seven labels, not {len(labels)}")
     days = line_totals(orders, F.dayofweek("order_date").alias("weekday")).orderBy(F.desc("lines"), "weekday")
     return days.select(
-        F.element_at(F.lit(list(labels)), F.col("weekday")).alias("day_name"),
+        F.get(F.lit(list(labels)), F.col("weekday") - 1).alias("day_name"),
         F.col("lines").alias("total_orders"),
         rounded_ratio("sales", "priced_lines", 2).alias("avg_sale"),
         F.col("profit").alias("total_profit"),

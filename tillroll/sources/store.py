@@ -173,7 +173,7 @@ class Table:
         writer.options(**self._write_options).partitionBy(*self.partition_by).save(f"{self.path}/{folder}")
         written = seen.get["rows"]
 
-        added = self._leaves(folder, len(self.partition_by)) if written else []
+        added = self._leaves(folder, len(self.partition_by)) if written or not kept else []
         batches = {**current.batches, batch.writer: batch.number} if batch else current.batches
         version = _Version(number, self.file_format, rows.schema.toNullable().jsonValue(), kept, added, batches)
         self._files.create_text(f"_versions/{number:010d}.json", json.dumps(asdict(version)))

@@ -64,8 +64,8 @@ def replay(spark: SparkSession, path: str, schema: str, inbox: str, *, batches:
     """
     stored = spark.read.schema(schema).parquet(path)
     copy = Table(spark, inbox)
-    if not copy.exists() and len(stored.inputFiles()) < batches and (row_count := stored.count()):
-        Table(spark, inbox, write_options={"maxRecordsPerFile": math.ceil(row_count / batches)}).replace(stored)
+    if not copy.exists() and len(stored.inputFiles()) < max(batches, 2):
+        Table(spark, inbox, write_options={"maxRecordsPerFile": math.ceil(stored.count() / batches)}).replace(stored)
     if copy.exists():
         (path,), stored = copy.folders(), copy.read()
     return read_inbox(spark, path, schema, files_per_batch=math.ceil(len(stored.inputFiles()) / batches))
