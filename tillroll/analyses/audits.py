@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.analyses.measures import having
 from tillroll.functions.money import as_double
-from tillroll.operators.frames import broadcast_if_small
+from tillroll.operators.joins import KeyFacts
 from tillroll.operators.ordering import exact_quantiles, sort_key
-from tillroll.workspace import checkpoint, checkpoint_counted
+from tillroll.workspace import checkpoint
 
 LABEL_COLUMNS = ("ship_mode", "segment", "city", "region", "category", "sub_category", "product_id")
 
@@ -22,14 +22,14 @@ def repeated_lines(lines: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     ``distinct_lines`` is ``lines.distinct()``; it is passed in because callers store it anyway.
     """
     copies = having(lines, "line_id").groupBy("line_id").agg(F.count("*").alias("copies"))
-    repeated = broadcast_if_small(*checkpoint_counted(copies.where(F.col("copies") > 1)))
+    repeated = KeyFacts(copies.where(F.col("copies") > 1), ["line_id"], weight="copies")
 
     def name_if_differing(name: str) -> Column:
         # Wrapped in a struct, null is a value like any other.
         return F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
 
     return (
-        distinct_lines.join(repeated, "line_id")
+        repeated.join_to(distinct_lines)
         .groupBy("line_id", "copies")
         .agg(
             F.count("*").alias("variants"),
@@ -77,15 +77,20 @@ def price_outliers(lines: DataFrame, *, factor: int = 3) -> DataFrame:
         value="list_price",
         weight="lines",
         group_by=["product_id"],
-        beside=[F.min("list_price").alias("lowest"), F.max("list_price").alias("highest")],
+        beside=[
+            F.sum("lines").alias("lines"),
+            F.min("list_price").alias("lowest"),
+            F.max("list_price").alias("highest"),
+        ],
     )
 
     def is_outlier(price: str) -> Column:
         return (F.col(price) > F.col("median") * factor) | (F.col(price) * factor < F.col("median"))
 
-    affected = products.where(is_outlier("lowest") | is_outlier("highest")).select("product_id", "median")
+    affected = products.where(is_outlier("lowest") | is_outlier("highest")).select("product_id", "median", "lines")
     return (
-        priced.join(broadcast_if_small(*checkpoint_counted(affected)), "product_id")
+        KeyFacts(affected, ["product_id"], weight="lines")
+        .join_to(priced)
         .where(is_outlier("list_price"))
         .select("line_id", "product_id", "list_price", as_double("median").alias("median_price"))
     )

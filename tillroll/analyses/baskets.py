@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillroll.analyses.measures import having
 from tillroll.functions.money import as_double, or_zero, ratio
 from tillroll.operators.components import least_connected
-from tillroll.operators.frames import broadcast_if_small
 from tillroll.operators.itemsets import Baskets, frequent_itemsets
-from tillroll.workspace import checkpoint, checkpoint_counted
+from tillroll.operators.joins import KeyFacts, broadcast_if_small, checkpoint_sized
+from tillroll.workspace import checkpoint
 
 
 def _basket_rows(lines: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def _basket_rows(lines: DataFrame) -> DataFrame:
     return rows.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
 
 
-def _with_product_counts(pairs: DataFrame, products: DataFrame, product_count: int) -> DataFrame:
+def _with_product_counts(pairs: DataFrame, products: DataFrame, product_bytes: int) -> DataFrame:
     counted = pairs.toDF("product_a", "product_b", "orders_together")
     for side in "ab":
-        counts = broadcast_if_small(products.toDF(f"product_{side}", f"orders_{side}"), product_count)
+        counts = broadcast_if_small(products.toDF(f"product_{side}", f"orders_{side}"), product_bytes)
         counted = counted.join(counts, f"product_{side}")
     return counted
 
@@ -30,7 +30,7 @@ def _with_product_counts(pairs: DataFrame, products: DataFrame, product_count: i
 def product_pairs(lines: DataFrame, *, min_orders: int = 3) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` baskets, with confidence and lift."""
     baskets = Baskets(_basket_rows(lines), min_orders)
-    pairs = _with_product_counts(baskets.frequent_pairs(), *checkpoint_counted(baskets.item_counts()))
+    pairs = _with_product_counts(baskets.frequent_pairs(), *checkpoint_sized(baskets.item_counts()))
     together = as_double("orders_together")
     return pairs.select(
         "product_a",
@@ -52,8 +52,8 @@ def frequent_sets(
     basket_count = rows.select("basket").distinct().count()
     needed = max(min_orders, math.ceil(Fraction(str(min_support)) * basket_count))
     # A product with fewer lines than that is in no frequent set, which rules out the catalogue's long tail.
-    common, common_count = checkpoint_counted(rows.groupBy("item").count().where(F.col("count") >= needed))
-    rows = rows.join(broadcast_if_small(common, common_count), "item", "left_semi")
+    common = rows.groupBy("item").count().where(F.col("count") >= needed)
+    rows = KeyFacts(common, ["item"], weight="count").join_to(rows).drop("count")
     return frequent_itemsets(rows, needed, max_size=max_size).select(
         *(F.get("items", at).alias(f"product_{at + 1}") for at in range(max_size)),
         F.size("items").cast("bigint").alias("set_size"),
@@ -68,29 +68,24 @@ def bundle_groups(lines: DataFrame, *, min_orders: int = 3, min_percent: int = 5
     Two products are linked if they share at least ``min_orders`` baskets and ``min_percent`` of those of each.
     """
     baskets = Baskets(_basket_rows(lines), min_orders)
-    products, product_count = checkpoint_counted(baskets.item_counts())
+    products, product_bytes = checkpoint_sized(baskets.item_counts())
     links = checkpoint(
-        _with_product_counts(baskets.frequent_pairs(), products, product_count)
+        _with_product_counts(baskets.frequent_pairs(), products, product_bytes)
         .where(F.col("orders_together") * 100 >= F.greatest("orders_a", "orders_b") * min_percent)
         .select("product_a", "product_b")
     )
-    link_counts = (
-        links.select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
+    roots = least_connected(links, "product_a", "product_b").toDF("product_id", "root")
+    link_ends = links.select(F.explode(F.array("product_a", "product_b")).alias("product_id"), F.lit(1).alias("link"))
+    members = (
+        products.select(F.col("item").alias("product_id"))
+        .unionByName(roots, allowMissingColumns=True)
+        .unionByName(link_ends, allowMissingColumns=True)
         .groupBy("product_id")
-        .agg(F.count("*").alias("links"))
+        .agg(F.coalesce(F.min("root"), "product_id").alias("group_id"), F.count("link").alias("link_count"))
     )
-    roots = least_connected(links, "product_a", "product_b").toDF("product_id", "root")
     followers = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("followers"))
     return (
-        products.select(F.col("item").alias("product_id"))
-        .join(link_counts, "product_id", "left")
-        .join(roots, "product_id", "left")
-        .withColumn("group_id", F.coalesce("root", "product_id"))
-        .join(followers, "group_id", "left")
-        .select(
-            "product_id",
-            "group_id",
-            (or_zero("followers") + 1).alias("group_size"),
-            or_zero("links").alias("link_count"),
-        )
+        KeyFacts(followers, ["group_id"], weight="followers")
+        .join_to(members, keep_unmatched=True)
+        .select("product_id", "group_id", (or_zero("followers") + 1).alias("group_size"), "link_count")
     )

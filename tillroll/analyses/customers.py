@@ -4,7 +4,7 @@ A single customer, such as a reseller, may hold a large share of all lines. Ever
 either over a customer's days or months, which the calendar bounds, or through :mod:`~tillroll.operators.ordering`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analyses.measures import amounts_as_doubles, having, in_year
@@ -18,25 +18,33 @@ from tillroll.workspace import checkpoint
 RFM_SCORES = ("recency_quartile", "frequency_quartile", "monetary_quartile")
 
 
-def rfm_scores(orders: DataFrame, *, groups: int = 4) -> DataFrame:
-    """Every customer's recency, frequency and spending, still as exact amounts, each with its score.
-
-    The scores cut all customers into equal groups, ties going by id. Recent comes first while frequent and
-    high-spending come last, so the best customers score 1, 4, 4. Lines without a customer count as one.
-    """
+def customer_totals(orders: DataFrame) -> DataFrame:
+    """Every customer's latest day, lines, spending and profit. Lines without a customer count as one more."""
     require_columns(orders, ["customer_id"])
-    customers = orders.groupBy("customer_id").agg(
+    return orders.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count("*").alias("total_orders"),
         F.sum("sale_price").alias("total_spent"),
         F.sum("profit").alias("total_profit"),
     )
+
+
+def rfm_orderings() -> dict[str, Column]:
+    """The order of :func:`customer_totals` that each score cuts into equal groups, ties going by id.
+
+    Recent comes first while frequent and high-spending come last, so the best customers score 1, 4, 4.
+    """
     keys = (
         sort_key(*descending(F.unix_date("last_order_date")), "customer_id"),
         sort_key("total_orders", "customer_id"),
         sort_key("total_spent", "customer_id"),
     )
-    return with_tiles(customers, dict(zip(RFM_SCORES, keys)), groups)
+    return dict(zip(RFM_SCORES, keys))
+
+
+def rfm_scores(orders: DataFrame, *, groups: int = 4) -> DataFrame:
+    """Every customer's recency, frequency and spending, still as exact amounts, each with its score."""
+    return with_tiles(customer_totals(orders), rfm_orderings(), groups)
 
 
 def rfm_segments(orders: DataFrame, *, groups: int = 4) -> DataFrame:

@@ -1,10 +1,11 @@
 """Where margin is made and lost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analyses.measures import amounts_as_doubles, having, line_totals
 from tillroll.functions.money import as_double, comparable_ratio, percent, ratio
+from tillroll.operators.joins import KeyFacts
 from tillroll.workspace import checkpoint
 
 
@@ -20,7 +21,8 @@ def thin_margin_bestsellers(orders: DataFrame) -> DataFrame:
         "category_margin", comparable_ratio("category_profit", "category_sales")
     )
     return (
-        products.join(categories, "category")
+        KeyFacts(categories, ["category"], weight="products")
+        .join_to(products)
         .where(F.col("sales") * F.col("products") > F.col("category_sales"))
         .where(comparable_ratio("profit", "sales") < F.col("category_margin"))
         .select(
@@ -38,15 +40,20 @@ def loss_leaders(lines: DataFrame) -> DataFrame:
     """For each product sold at a loss, whether the other products in those orders earn the loss back."""
     counted = having(lines, "order_id", "product_id", "profit")
     loss = F.when((F.col("list_price") > 0) & (F.col("profit") < 0), F.col("profit"))
+    orders_with_loss = (
+        counted.groupBy("order_id")
+        .agg(F.sum("profit").alias("order_profit"), F.count(loss).alias("order_losses"))
+        .where(F.col("order_losses") > 0)
+    )
     losses = (
         counted.groupBy("order_id", "product_id")
         .agg(F.count(loss).alias("loss_lines"), F.sum(loss).alias("loss"), F.sum("profit").alias("own_profit"))
         .where(F.col("loss_lines") > 0)
     )
     # The other products' profit is the order's less the product's own, so lines are never paired up.
-    whole_orders = counted.groupBy("order_id").agg(F.sum("profit").alias("order_profit"))
     return (
-        losses.join(whole_orders, "order_id")
+        KeyFacts(orders_with_loss, ["order_id"], weight="order_losses")
+        .join_to(losses)
         .groupBy("product_id")
         .agg(
             F.sum("loss_lines").alias("loss_lines"),
@@ -79,16 +86,16 @@ def discount_band_margins(lines: DataFrame, *, band_width: int = 5) -> DataFrame
 def ship_mode_margin_gap(orders: DataFrame) -> DataFrame:
     """Each ship mode's margin beside the one that its mix of products would lead one to expect."""
     counted = having(orders, "product_id", "profit").where(F.col("sale_price") > 0)
-    mix = checkpoint(line_totals(counted, "product_id", "ship_mode"))
-    margins = mix.groupBy("product_id").agg(ratio(F.sum("profit"), F.sum("sales")).alias("product_margin"))
-    expected_profit = F.sum(as_double("sales") * F.col("product_margin"))
+    modes_of_product = Window.partitionBy("product_id")
+    product_margin = ratio(F.sum("profit").over(modes_of_product), F.sum("sales").over(modes_of_product))
     return (
-        mix.join(margins, "product_id")
+        line_totals(counted, "product_id", "ship_mode")
+        .withColumn("expected_profit", as_double("sales") * product_margin)
         .groupBy("ship_mode")
         .agg(
             F.sum("lines").alias("line_count"),
             as_double(F.sum("sales")).alias("total_sales"),
             percent(F.sum("profit"), F.sum("sales")).alias("margin_pct"),
-            percent(expected_profit, F.sum("sales")).alias("expected_margin_pct"),
+            percent(F.sum("expected_profit"), F.sum("sales")).alias("expected_margin_pct"),
         )
     )

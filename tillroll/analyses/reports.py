@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analyses.customers import rfm_scores
+from tillroll.analyses.customers import customer_totals, rfm_orderings
 from tillroll.analyses.measures import amounts_as_doubles, in_year, line_totals
 from tillroll.config import BASE_YEAR, COMPARE_YEAR
 from tillroll.functions.dates import in_years, month_label, month_number
 from tillroll.functions.money import rounded_percent, rounded_ratio, sum_or_zero
+from tillroll.operators.ordering import leaders_with_tiles
 from tillroll.operators.ranking import first_per_group, top_ranks_per_group
 
 # The weekday labels of the reports: Sunday to Saturday in Arabic.
@@ -152,5 +153,6 @@ def ship_mode_performance(orders: DataFrame) -> DataFrame:
 
 def top_customers(orders: DataFrame, *, count: int = 20, groups: int = 4) -> DataFrame:
     """The highest spenders, with the scores that they have among all customers."""
-    best = rfm_scores(orders, groups=groups).orderBy(F.desc("total_spent"), "customer_id").limit(count)
+    by_spending = [F.desc("total_spent"), "customer_id"]
+    best = leaders_with_tiles(customer_totals(orders), rfm_orderings(), groups, order_by=by_spending, count=count)
     return amounts_as_doubles(best)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 YEAR_FIRST = "year-month-day"
@@ -20,6 +20,14 @@ _FORMATS = {
     MONTH_FIRST: (_SLASHED, "$3-$1-$2"),
     DAY_FIRST: (_SLASHED, "$3-$2-$1"),
 }
+# The date fields of strftime, as Spark SQL over ``day``. Weekdays count from Sunday as 0.
+_STRFTIME_FIELDS = {
+    "%Y": "lpad(year(day), 4, '0')",
+    "%m": "lpad(month(day), 2, '0')",
+    "%d": "lpad(dayofmonth(day), 2, '0')",
+    "%j": "lpad(dayofyear(day), 3, '0')",
+    "%w": "string(dayofweek(day) - 1)",
+}
 
 
 def read_date_as(text: Column, date_format: str) -> Column:
@@ -55,3 +63,11 @@ def month_label(number: Column) -> Column:
 def hour_start(moment: str) -> Column:
     """The start of a zoneless timestamp's clock hour. ``date_trunc`` would shift it at a change of clocks."""
     return F.timestamp_add("HOUR", F.hour(moment), F.col(moment).cast("date").cast("timestamp_ntz"))
+
+
+def register_strftime(spark: SparkSession) -> None:
+    """Give SQL the ``strftime(pattern, day)`` that SQLite scripts use, as an expression that Spark inlines."""
+    body = "pattern"
+    for field, value in _STRFTIME_FIELDS.items():
+        body = f"replace({body}, '{field}', {value})"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION strftime(pattern STRING, day DATE) RETURNS STRING RETURN {body}")

@@ -1,7 +1,5 @@
 """Exact arithmetic on amounts. Every division gives null, not an error, when its divisor is zero."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +17,10 @@ def _column(value: Column | str) -> Column:
 
 def line_amounts() -> dict[str, Column]:
     """Discount, sale price and profit of a line. A ``discount_percent`` of 20 means 20%."""
-    discount = F.col("list_price") * F.col("discount_percent") * F.lit(Decimal("0.01"))
-    sale_price = F.col("list_price") - discount
-    return {"discount": discount, "sale_price": sale_price, "profit": sale_price - F.col("cost_price")}
+    discount = "list_price * discount_percent * 0.01"
+    sale_price = f"list_price - {discount}"
+    profit = f"{sale_price} - cost_price"
+    return {"discount": F.expr(discount), "sale_price": F.expr(sale_price), "profit": F.expr(profit)}
 
 
 def or_zero(value: Column | str) -> Column:
@@ -47,15 +46,13 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def rounded_ratio(dividend: Column | str, divisor: Column | str, places: int) -> Column:
     """A decimal quotient rounded half away from zero.
 
-    Decimal division rounds too, and rounding twice turns 0.2499996 into 0.3. The remainder is exact, so it
-    decides instead.
+    Decimal division rounds too, and rounding twice turns 0.2499996 into 0.3. So the quotient is first cut off,
+    exactly, after the one digit that decides.
     """
-    scaled = _column(dividend) * 10**places
-    divisor = F.nullif(_column(divisor), F.lit(0))
-    rest = scaled % divisor
-    outward = F.when((scaled < 0) == (divisor < 0), 1).otherwise(-1)
-    carry = F.when(F.abs(rest) * 2 >= F.abs(divisor), outward).otherwise(0)
-    return as_double(((scaled - rest) / divisor + carry) / 10**places)
+    scale = 10 ** (places + 1)
+    scaled = _column(dividend) * scale
+    cut_off = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
+    return as_double(F.round(cut_off / scale, places))
 
 
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:

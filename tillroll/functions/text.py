@@ -1,8 +1,8 @@
 """Reading missing values, numbers and column names out of exported text."""
 
+import json
 import re
-import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,16 +40,25 @@ _OUTER_WHITE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 _NOT_IN_NAMES = "[^a-z0-9_]"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array. ``lit`` and ``isin`` call into the JVM for each element, which adds up over a wide table."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def is_marker(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
+    """Whether the text equals a marker exactly."""
+    return F.array_contains(text_array(markers), text)
+
+
 def without_marker(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
     """Null where the text equals a marker exactly, else the text unchanged."""
-    return F.when(~text.isin(*markers), text)
+    return F.when(~is_marker(text, markers), text)
 
 
 def resembles_marker(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
     """Whether the text equals a marker once outer spaces and ASCII case are ignored."""
-    to_lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-    folded = F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
-    return folded.isin(sorted({marker.strip(" ").translate(to_lower) for marker in markers}))
+    spellings = "|".join(re.escape(marker.strip(" ")) for marker in markers)
+    return text.rlike(rf"\A *+(?i:{spellings}) *+\z")
 
 
 def is_number(text: Column) -> Column:

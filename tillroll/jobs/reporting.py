@@ -53,6 +53,13 @@ def standard_reports(config: ReportConfig = DEFAULT_REPORTS) -> dict[str, Report
     }
 
 
+def write_report(report: DataFrame, folder: str, name: str, run: Batch | None = None) -> None:
+    """Replace one report in ``folder``, keeping the order of its rows."""
+    Table(report.sparkSession, f"{folder}/{name}").replace(
+        report.withColumn(POSITION, F.monotonically_increasing_id()), run
+    )
+
+
 def write_reports(table: Table, folder: str, config: ReportConfig = DEFAULT_REPORTS, run: Batch | None = None) -> None:
     """Replace each report in ``folder``, all from the same state of the table.
 
@@ -62,10 +69,9 @@ def write_reports(table: Table, folder: str, config: ReportConfig = DEFAULT_REPO
     orders = table.read()
 
     def write(name: str, report: Report) -> None:
-        target = Table(table.spark, f"{folder}/{name}")
-        if not target.has(run):
+        if not Table(table.spark, f"{folder}/{name}").has(run):
             with stage(f"report {name}"):
-                target.replace(report.build(orders).withColumn(POSITION, F.monotonically_increasing_id()), run)
+                write_report(report.build(orders), folder, name, run)
 
     side_by_side(table.spark, {name: partial(write, name, report) for name, report in standard_reports(config).items()})
 

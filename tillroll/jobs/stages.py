@@ -19,10 +19,12 @@ Result = TypeVar("Result")
 
 @contextmanager
 def stage(name: str) -> Iterator[None]:
-    """Log how long a stage took, or raise an error that names it."""
+    """Log how long a stage took, or raise an error that names the innermost stage that failed."""
     started = time.monotonic()
     try:
         yield
+    except StageError:
+        raise
     except Exception as error:
         log.error("stage '%s' failed after %.1f s", name, time.monotonic() - started)
         raise StageError(name, error) from error

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.analyses.measures import having
 from tillroll.functions.money import ratio
 from tillroll.models.periods import Period
-from tillroll.operators.frames import broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small, checkpoint_sized, size_of
 from tillroll.operators.ordering import with_running_totals
 from tillroll.workspace import checkpoint, checkpoint_measured
 
@@ -55,34 +55,34 @@ def recommend_products(lines: DataFrame, period: Period, *, offers: int = 10) ->
         .groupBy("customer_id", "product_id", "sub_category")
         .agg(F.max("order_date").alias("last_bought"))
     )
-    products, whole = checkpoint_measured(_catalogue(purchases, period), rows=F.count("*"), popularity=F.sum("popularity"))
+    products = _catalogue(purchases, period)
+    products, whole = checkpoint_measured(products, size=size_of(products), popularity=F.sum("popularity"))
     listed = products.select(_shelves_of_product().alias("shelf"), "product_id", "popularity")
     ranked = with_running_totals(
         listed, {"rank": F.lit(1)}, group_by=["shelf"], order_by=[-F.col("popularity"), "product_id"]
     )
     shelves = listed.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
     in_head = F.col("rank") <= _HEAD_RANKS
-    ranked, sizes = checkpoint_measured(
+    ranked = checkpoint(
         ranked.join(shelves, "shelf").select(
             "shelf",
             "rank",
             "product_id",
             ratio("popularity", "shelf_popularity").alias("shelf_share"),
             ratio("popularity", F.lit(whole["popularity"])).alias("overall_share"),
-        ),
-        head=F.count_if(in_head),
+        )
     )
 
     visits = checkpoint(
         purchases.select("customer_id", "product_id")
-        .join(broadcast_if_small(products, whole["rows"]), "product_id")
+        .join(broadcast_if_small(products, whole["size"]), "product_id")
         .select("customer_id", _shelves_of_product().alias("shelf"))
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("bought"))
         .withColumn("bought_in_all", F.max("bought").over(Window.partitionBy("customer_id")))
     )
     wanted = visits.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("bought") + offers)))
-    head = wanted.join(broadcast_if_small(ranked.where(in_head), sizes["head"]), ["shelf", "rank"])
+    head = wanted.join(broadcast_if_small(*checkpoint_sized(ranked.where(in_head))), ["shelf", "rank"])
     tail = wanted.where(F.col("bought") + offers > _HEAD_RANKS).join(ranked.where(~in_head), ["shelf", "rank"])
     own_taste = F.when(F.col("shelf.whole"), 0).otherwise(F.col("bought") * F.col("shelf_share"))
     score = (own_taste + _COMMON_TASTE_WEIGHT * F.col("overall_share")) / (F.col("bought_in_all") + _COMMON_TASTE_WEIGHT)

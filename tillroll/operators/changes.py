@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import with_amounts
-from tillroll.operators.frames import BROADCAST_ROWS, broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small, fits_broadcast, fixed_size
 from tillroll.operators.ordering import with_next_value
 from tillroll.operators.ranking import first_per_group
 
@@ -47,8 +47,9 @@ class NamedLines:
     """
 
     def __init__(self, batch: DataFrame):
-        self.count, least, greatest = batch.agg(F.count("*"), F.min("line_id"), F.max("line_id")).first()
-        self._ids = broadcast_if_small(batch.select("line_id"), self.count)
+        count, least, greatest = batch.agg(F.count("*"), F.min("line_id"), F.max("line_id")).first()
+        self._size = fixed_size(count, columns=1)
+        self._ids = broadcast_if_small(batch.select("line_id"), self._size)
         self._in_range = F.col("line_id").between(F.lit(least), F.lit(greatest))
 
     def among(self, stored: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ class NamedLines:
 
     def apart_from(self, stored: DataFrame) -> DataFrame:
         """All other stored rows, those without a line id included."""
-        if self.count <= BROADCAST_ROWS:
+        if fits_broadcast(self._size):
             return stored.join(self._ids, "line_id", "left_anti")
         out_of_reach = stored.where(F.col("line_id").isNull() | ~self._in_range)
         return stored.where(self._in_range).join(self._ids, "line_id", "left_anti").unionByName(out_of_reach)

@@ -1,44 +1,45 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014).
 
-The number of passes grows with the logarithm of a component's size, not with the length of its chains. Every
-step is an aggregate and a join, so the neighbours of a hub are never gathered in one task.
+The number of passes grows with the logarithm of a component's size, not with the length of its chains. As a
+component contracts, its least node becomes the neighbour of all others, so that node is treated as a hot key.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import KeyFacts
 from tillroll.workspace import write_through
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = (("high", "low"), ("low", "high"))
-    return edges.select(F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ends))))
+def _neighbourhoods(edges: DataFrame) -> KeyFacts:
+    """For each node, as ``low``, the ``least`` of itself and its neighbours.
 
+    The edges are ``settled`` into stars once every node that has a lesser neighbour has no other.
+    """
+    ends = edges.selectExpr("stack(2, low, low, high, low) AS (low, least)")
+    nodes = ends.groupBy("low").agg(F.min("least").alias("least"), F.count("*").alias("degree"))
+    settled = F.count_if((F.col("least") < F.col("low")) & (F.col("degree") > 1)) == 0
+    return KeyFacts(nodes, ["low"], weight="degree", settled=settled)
 
-def _large_star(edges: DataFrame) -> DataFrame:
+
+def _large_star(edges: DataFrame, neighbourhoods: KeyFacts) -> DataFrame:
     """Attach each node's greater neighbours to the least of itself and its neighbours."""
-    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = edges.withColumnRenamed("low", "node").join(least, "node", "left")
-    return moved.select("high", F.coalesce("least", "node").alias("low"))
+    return neighbourhoods.join_to(edges).select("high", F.col("least").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    nodes = edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(attached.alias("high"), F.col("least").alias("low")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other."""
-    unsettled = (F.min("other") < F.col("node")) & (F.count("*") > 1)
-    return _both_ways(edges).groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    joined = KeyFacts(nodes, ["high"], weight="degree").join_to(edges)
+    return joined.select(attached.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def least_connected(links: DataFrame, first: str, second: str) -> DataFrame:
-    """For each linked ``node`` but the least of its component, that least node as ``root``."""
-    ordered = links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    edges = write_through(ordered.where(F.col("high") != F.col("low")), "edges")
-    while not _only_stars(edges):
-        edges = write_through(_small_star(_large_star(edges)), "edges")
+    """For each ``node`` of the stored links but the least of its component, that least node as ``root``."""
+    edges = links.where(F.col(first) != F.col(second)).select(
+        F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
+    )
+    while not (neighbourhoods := _neighbourhoods(edges)).measured["settled"]:
+        edges = write_through(_small_star(_large_star(edges, neighbourhoods)), "edges")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.csv_text import split_fields, split_records
 from tillroll.functions.dates import DAY_FIRST, MONTH_FIRST, YEAR_FIRST, read_date_as
 from tillroll.functions.money import or_zero
-from tillroll.functions.text import NULL_MARKERS, clean_header, is_integer, is_number, without_marker
+from tillroll.functions.text import NULL_MARKERS, clean_header, is_integer, is_number, text_array, without_marker
 from tillroll.operators.cleaning import REQUIRED_COLUMNS
 from tillroll.operators.frames import computed_once
+from tillroll.operators.joins import KeyFacts
 from tillroll.sources.exports import Exports
 from tillroll.workspace import checkpoint
 
@@ -24,7 +25,7 @@ def _with_names(frame: DataFrame) -> DataFrame:
 
 
 def _missing_columns() -> Column:
-    return F.array_join(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names"), ",")
+    return F.array_join(F.array_except(text_array(REQUIRED_COLUMNS), "names"), ",")
 
 
 def _header_fault() -> Column:
@@ -91,7 +92,7 @@ def aligned_records(
     A field that a record or its file lacks is null. With ``keep_others``, the fields under any other header
     go into a map, which is null for files that have none.
     """
-    wanted = F.lit(list(columns))
+    wanted = text_array(columns)
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     pieces = computed_once(_accepted_pieces(exports), places=places, others=F.array_except("names", wanted))
     fields = [F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(columns)]
@@ -199,14 +200,19 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
 
     Contents are compared by their SHA-256, so that no text is shuffled.
     """
-    digests = deliveries.select("file_id", "file_name", "received_at", F.sha2("csv_text", 256).alias("digest"))
-    digests = checkpoint(digests)
-    latest = digests.groupBy("file_name").agg(F.max(F.struct("received_at", "file_id", "digest")).alias("latest"))
+    digests = checkpoint(
+        deliveries.select("file_id", "file_name", "received_at", F.sha2("csv_text", 256).alias("digest"))
+    )
+    resent = (
+        digests.groupBy("file_name")
+        .agg(F.count("*").alias("deliveries"), F.max(F.struct("received_at", "file_id", "digest")).alias("latest"))
+        .where(F.col("deliveries") > 1)
+    )
+    current = F.coalesce("latest.file_id", "file_id")
     decision = (
-        F.when(F.col("file_id") == F.col("latest.file_id"), "load")
+        F.when(F.col("file_id") == current, "load")
         .when(F.col("digest").eqNullSafe(F.col("latest.digest")), "duplicate")
         .otherwise("superseded")
     )
-    return digests.join(latest, "file_name").select(
-        "file_id", "file_name", decision.alias("decision"), F.col("latest.file_id").alias("current_file_id")
-    )
+    judged = KeyFacts(resent, ["file_name"], weight="deliveries").join_to(digests, keep_unmatched=True)
+    return judged.select("file_id", "file_name", decision.alias("decision"), current.alias("current_file_id"))

@@ -3,14 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most rows of keys and counts that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(frame: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a narrow join side whose rows were counted; a larger one is joined by shuffle."""
-    return F.broadcast(frame) if row_count <= BROADCAST_ROWS else frame
-
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns such that later filters read them, where Spark would repeat their expressions."""

@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import broadcast_if_small, task_count
-from tillroll.workspace import checkpoint, checkpoint_counted
+from tillroll.operators.frames import task_count
+from tillroll.operators.joins import broadcast_if_small, checkpoint_sized
+from tillroll.workspace import checkpoint
 
 NARROW_WIDTH = 256
 # Holding back fewer baskets than allowed is still exact, and bounds the look-ups per pair.
@@ -33,18 +34,18 @@ class Baskets:
 
         seen = Observation()
         sizes = rows.groupBy(*self._basket).agg(F.count("*").alias("size"))
-        wide, wide_count = checkpoint_counted(
+        wide, wide_bytes = checkpoint_sized(
             sizes.observe(seen, F.count("*").alias("baskets")).where(F.col("size") > width)
         )
         self.count: int = seen.get["baskets"]
 
-        self._wide, self._wide_rows = None, 0
-        if wide_count:
-            wide = broadcast_if_small(wide, wide_count)
+        self._wide, self._wide_bytes = None, 0
+        if wide_bytes:
+            wide = broadcast_if_small(wide, wide_bytes)
             widest_first = Window.partitionBy(*scope, "item").orderBy(F.desc("size"), "basket")
             held = F.row_number().over(widest_first) <= min(min_count - 1, _MOST_HELD_BACK)
             members = rows.select(*self._basket, "item").join(wide, self._basket).distinct()
-            self._wide, self._wide_rows = checkpoint_counted(members.withColumn("held", held))
+            self._wide, self._wide_bytes = checkpoint_sized(members.withColumn("held", held))
             rows = rows.join(wide, self._basket, "left_anti")
         self._narrow = checkpoint(
             rows.groupBy(*self._basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
@@ -66,9 +67,9 @@ class Baskets:
             pairs = pairs.unionByName(looked_up).groupBy(*self._pair).agg(F.sum("baskets").alias("baskets"))
         return pairs.where(F.col("baskets") >= self._min_count)
 
-    def holding(self, pairs: DataFrame, pair_count: int) -> DataFrame:
+    def holding(self, pairs: DataFrame, pair_bytes: int) -> DataFrame:
         """One row for each of the frequent ``pairs`` and each ``basket`` that holds it."""
-        found = self._listed_pairs().join(broadcast_if_small(pairs, pair_count), self._pair, "left_semi")
+        found = self._listed_pairs().join(broadcast_if_small(pairs, pair_bytes), self._pair, "left_semi")
         return found if self._wide is None else found.unionByName(self._held_back_pairs(pairs))
 
     def _listed_pairs(self) -> DataFrame:
@@ -99,7 +100,7 @@ class Baskets:
     def _held_back_pairs(self, pairs: DataFrame) -> DataFrame:
         def members(role: str, *held: bool) -> DataFrame:
             chosen = self._wide.where(F.col("held").isin(*held)).select(*self._basket, F.col("item").alias(role))
-            return broadcast_if_small(chosen, self._wide_rows)
+            return broadcast_if_small(chosen, self._wide_bytes)
 
         def held_for(role: str, partner: str, *partner_held: bool) -> DataFrame:
             asked = pairs.select(*self._pair).join(members(role, True), [*self._scope, role])
@@ -118,9 +119,9 @@ def frequent_itemsets(rows: DataFrame, min_count: int, *, max_size: int, width:
     sizes = []
     while True:
         baskets = Baskets(rows, min_count, scope=scope, width=width)
-        pairs, pair_count = checkpoint_counted(baskets.frequent_pairs())
+        pairs, pair_bytes = checkpoint_sized(baskets.frequent_pairs())
         sizes.append(pairs.select(F.array(*scope, "first", "second").alias("items"), "baskets"))
-        if len(scope) + 2 >= max_size or not pair_count:
+        if len(scope) + 2 >= max_size or not pair_bytes:
             return reduce(DataFrame.unionByName, sizes)
         scope = [*scope, f"member_{len(scope)}"]
-        rows = baskets.holding(pairs, pair_count).withColumnsRenamed({"first": scope[-1], "second": "item"})
+        rows = baskets.holding(pairs, pair_bytes).withColumnsRenamed({"first": scope[-1], "second": "item"})

@@ -19,12 +19,14 @@ from pyspark.sql.types import ArrayType, DecimalType
 
 from tillroll.functions.money import or_zero
 from tillroll.operators.frames import computed_once, task_count
-from tillroll.workspace import checkpoint_counted
+from tillroll.workspace import checkpoint, checkpoint_counted
 
 # Bounds the sample and the broadcast summaries, whatever the size of the data.
 MAX_SLICES = 32_768
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
+# Up to this many leaders are placed by counting; for more, finding the ends of the tiles is cheaper.
+_FEW_LEADERS = 64
 
 _GROUP, _KEY, _SLICE = "_group", "_key", "_slice"
 
@@ -186,6 +188,10 @@ def _tile_ends(size: Column, tiles: int) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(tiles)), lambda tile: even * tile + F.least(spare, tile))
 
 
+def _tile_at(position: Column, ends: Column | str) -> Column:
+    return F.size(F.filter(ends, lambda end: end < position)) + 1
+
+
 def tile_shares(
     histogram: DataFrame, name: str, *, weight: str, order_by: Sequence[Column | str], tiles: int
 ) -> DataFrame:
@@ -193,14 +199,10 @@ def tile_shares(
     counted = with_running_totals(histogram, {"_through": F.col(weight)}, order_by=order_by)
     ends = counted.agg(F.sum(weight).alias("_size")).select(_tile_ends(F.col("_size"), tiles)).scalar()
     before, through = F.col("_through") - F.col(weight), F.col("_through")
-
-    def tile_at(position: Column) -> Column:
-        return F.size(F.filter("_ends", lambda end: end < position)) + 1
-
     share = F.least(through, F.get("_ends", F.col(name) - 1)) - F.greatest(before, F.get("_ends", F.col(name) - 2))
     return (
         counted.withColumn("_ends", ends)
-        .withColumn(name, F.explode(F.sequence(tile_at(before + 1), tile_at(through))))
+        .withColumn(name, F.explode(F.sequence(_tile_at(before + 1, "_ends"), _tile_at(through, "_ends"))))
         .withColumn(weight, share)
         .select(*histogram.columns, F.col(name).cast("bigint"))
     )
@@ -225,7 +227,32 @@ def with_tiles(frame: DataFrame, keys: Mapping[str, Column], tiles: int) -> Data
     last_keys = ends.agg(F.struct(*(F.collect_list(name).alias(name) for name in names))).scalar()
 
     def tile(name: str) -> Column:
-        passed = F.filter(F.col("_last_keys")[name], lambda last: last < keys[name])
-        return F.when(keys[name].isNotNull(), F.size(passed) + 1).cast("bigint").alias(name)
+        return F.when(keys[name].isNotNull(), _tile_at(keys[name], f"_last_keys.{name}")).cast("bigint").alias(name)
 
     return kept.withColumn("_last_keys", last_keys).select(*frame.columns, *map(tile, names))
+
+
+def leaders_with_tiles(
+    frame: DataFrame, keys: Mapping[str, Column], tiles: int, *, order_by: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of :func:`with_tiles` in the given order, for keys that are never null.
+
+    A leader's tile follows from how many rows precede it, and for a few leaders one pass counts that with
+    nothing sorted or shuffled.
+    """
+    if count > _FEW_LEADERS:
+        return with_tiles(frame, keys, tiles).orderBy(*order_by).limit(count)
+    keyed = checkpoint(frame).withColumns(dict(keys))
+    leaders = keyed.orderBy(*order_by).limit(count).agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+    positions = (
+        keyed.withColumn("_leaders", leaders)
+        .select(*keys, F.posexplode("_leaders").alias("_at", "_leader"))
+        .groupBy("_at")
+        .agg(F.count("*").alias("_size"), *(F.expr(f"count_if({name} <= _leader.{name}) AS {name}") for name in keys))
+        .withColumns({"_leader": F.get(leaders, "_at"), "_ends": _tile_ends(F.col("_size"), tiles)})
+    )
+    scored = positions.select(
+        *(f"_leader.{name}" for name in frame.columns),
+        *(_tile_at(F.col(name), "_ends").cast("bigint").alias(name) for name in keys),
+    )
+    return scored.orderBy(*order_by).limit(count)

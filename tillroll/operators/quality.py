@@ -12,7 +12,7 @@ from tillroll.config import DEFAULT_RULES, ReadingRules
 from tillroll.errors import BadInputError
 from tillroll.functions.dates import read_date, read_date_as
 from tillroll.functions.money import as_double, rounded_percent, sum_or_zero
-from tillroll.functions.text import NULL_MARKERS, named, resembles_marker, without_marker
+from tillroll.functions.text import NULL_MARKERS, is_marker, named, resembles_marker, without_marker
 from tillroll.operators.cleaning import (
     REQUIRED_COLUMNS,
     SOURCE_TEXT,
@@ -182,7 +182,7 @@ def marker_counts(raw: DataFrame, markers: Sequence[str] = NULL_MARKERS) -> Data
     spelling = F.col("spelling")
     return (
         fields.where(resembles_marker(spelling, markers))
-        .groupBy("column_name", "spelling", spelling.isin(*markers).alias("is_marker"))
+        .groupBy("column_name", "spelling", is_marker(spelling, markers).alias("is_marker"))
         .agg(F.count("*").alias("record_count"))
     )
 

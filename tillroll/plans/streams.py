@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import LoadConfig
 from tillroll.functions.money import as_double, sum_or_zero
 from tillroll.sources.tables import SCHEMAS, read_table, table_path
 from tillroll.streaming.base import StreamJob, replay
@@ -20,7 +19,7 @@ def _backfill(job: StreamJob, spark: SparkSession, data: str, table: str) -> Dat
 
 def stream_load_csv_files(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Load each CSV export once as it arrives, and sum up by export what the orders table holds."""
-    job = ExportLoader(spark, LoadConfig(output or new_folder(spark, "stream")))
+    job = ExportLoader(spark, output or new_folder(spark, "stream"))
     by_export = _backfill(job, spark, data, "order_files").groupBy("file_id")
     return by_export.agg(
         F.count("*").alias("row_count"),
@@ -42,7 +41,8 @@ def stream_drop_redeliveries(spark: SparkSession, data: str, output: str | None
 
 def stream_merge_changes(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The orders table, kept current from the feed after every batch."""
-    job = ChangeMerger(read_table(spark, data, "order_lines"), output or new_folder(spark, "stream"))
+    job = ChangeMerger(spark, output or new_folder(spark, "stream"))
+    job.start_from(read_table(spark, data, "order_lines"))
     return _backfill(job, spark, data, "order_feed")
 
 

@@ -10,8 +10,9 @@ from tillroll.sources.store import Batch, Table
 
 
 class StreamJob(ABC):
-    """A stream whose batches update tables in ``folder``."""
+    """A stream of rows like those of the delivered table ``source``, whose batches update tables in ``folder``."""
 
+    source = "order_feed"
     output_mode = "append"
 
     def __init__(self, folder: str):

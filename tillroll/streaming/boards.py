@@ -9,7 +9,7 @@ from tillroll.functions.money import or_zero
 from tillroll.jobs.ledger import admit_newer, admit_unseen, change_log, effect_on_totals
 from tillroll.operators.changes import CHANGE_ORDER, add_up, as_totals, is_usable
 from tillroll.operators.cleaning import with_amounts
-from tillroll.operators.frames import broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small, size_of
 from tillroll.sources.store import Batch, Table
 from tillroll.streaming.base import StreamJob
 from tillroll.workspace import checkpoint_measured
@@ -54,6 +54,7 @@ class ProductBoard(StreamJob):
     region and product, spread over the cluster and bounded by the catalogue.
     """
 
+    source = "order_lines"
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str, *, ranks: int = 5):
@@ -97,8 +98,8 @@ class CustomerMetrics(StreamJob):
             return
         admitted = admit_newer(self.ledger, rows, batch, remember=[*self._KEYS, "sale_price", "profit"])
         concerned = having(effect_on_totals(admitted, self._KEYS), "customer_id").select("customer_id").distinct()
-        concerned, seen = checkpoint_measured(concerned, count=F.count("*"), buckets=F.collect_set(self._bucket()))
-        concerned = broadcast_if_small(concerned, seen["count"])
+        concerned, seen = checkpoint_measured(concerned, size=size_of(concerned), buckets=F.collect_set(self._bucket()))
+        concerned = broadcast_if_small(concerned, seen["size"])
 
         effects = effect_on_totals(self.ledger.read(), self._KEYS).join(concerned, "customer_id", "left_semi")
         totals = add_up(add_up(effects, self._KEYS), ["customer_id"], F.max("order_date").alias("last_order_date"))

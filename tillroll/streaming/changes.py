@@ -32,15 +32,18 @@ class RedeliveryFilter(StreamJob):
 
 
 class ChangeMerger(StreamJob):
-    """Keeps an orders table current, starting it from ``lines`` if it does not exist yet.
+    """Keeps an orders table current from the feed.
 
     The ledger remembers cancels too, so an older change that arrives later cannot bring a line back.
     """
 
-    def __init__(self, lines: DataFrame, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.orders = monthly_table(lines.sparkSession, f"{folder}/{ORDERS_TABLE}")
-        self.ledger = Table(lines.sparkSession, f"{folder}/ledger")
+        self.orders = monthly_table(spark, f"{folder}/{ORDERS_TABLE}")
+        self.ledger = Table(spark, f"{folder}/ledger")
+
+    def start_from(self, lines: DataFrame) -> None:
+        """Write the typed lines that the table starts as, unless an earlier run has."""
         if not self.orders.exists():
             store_by_month(orders_from_lines(lines), self.orders.path)
 

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import LoadConfig
+from tillroll.config import DEFAULT_RULES, ORDERS_TABLE, ReadingRules
 from tillroll.functions.dates import hour_start
-from tillroll.jobs.load import LEFT_OUT, REJECTED, orders_table, side_table
+from tillroll.jobs.load import LEFT_OUT, REJECTED
 from tillroll.jobs.stages import side_by_side
 from tillroll.operators.changes import is_usable
 from tillroll.operators.cleaning import orders_from_text, with_amounts
@@ -24,12 +24,14 @@ class ExportLoader(StreamJob):
     A running table cannot gain columns, so fields under further headers go into one map column.
     """
 
-    def __init__(self, spark: SparkSession, config: LoadConfig):
-        super().__init__(config.target)
-        self._rules = config.rules
-        self.orders = orders_table(spark, config)
-        self.rejected = side_table(spark, config, REJECTED)
-        self.left_out = side_table(spark, config, LEFT_OUT)
+    source = "order_files"
+
+    def __init__(self, spark: SparkSession, folder: str, *, rules: ReadingRules = DEFAULT_RULES):
+        super().__init__(folder)
+        self._rules = rules
+        self.orders = Table(spark, f"{folder}/{ORDERS_TABLE}")
+        self.rejected = Table(spark, f"{folder}/{REJECTED}")
+        self.left_out = Table(spark, f"{folder}/{LEFT_OUT}")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         exports = exports_in_column(rows)
