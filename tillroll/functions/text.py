@@ -1,8 +1,7 @@
 """Reading missing values, numbers and column names out of exported text."""
 
-import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,24 +34,15 @@ NULL_MARKERS = (
 
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"(?:[eE][+-]?[0-9]++)"
+_MODEST_EXPONENT = r"(?:[eE][+-]?0*[0-9]{1,5})"
 _OUTER_WHITE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 # The characters that a clean column name may not hold.
 _NOT_IN_NAMES = "[^a-z0-9_]"
 
 
-def text_array(texts: Iterable[str]) -> Column:
-    """A constant array. ``lit`` and ``isin`` call into the JVM for each element, which adds up over a wide table."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
-
-
-def is_marker(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
-    """Whether the text equals a marker exactly."""
-    return F.array_contains(text_array(markers), text)
-
-
-def without_marker(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
+def without_marker(text: Column, markers: Sequence[str | Column] = NULL_MARKERS) -> Column:
     """Null where the text equals a marker exactly, else the text unchanged."""
-    return F.when(~is_marker(text, markers), text)
+    return F.when(~text.isin(*markers), text)
 
 
 def resembles_marker(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
@@ -73,11 +63,10 @@ def is_integer(text: Column) -> Column:
 
 def read_number(text: Column, decimal_type: str) -> Column:
     """Number text rounded half away from zero to ``decimal_type``; null if unreadable or too large."""
-    exact = text.try_cast(decimal_type)
-    # An extreme exponent is settled as a double: rescaling it as a decimal would take a billion digits.
-    size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-38, F.lit(0).cast(decimal_type)).when(size < 1e38, exact)
-    return F.when(text.rlike(rf"\A *+{_DECIMAL} *+\z"), exact).when(is_number(text), scientific)
+    exact = F.when(text.rlike(rf"\A *+{_DECIMAL}{_MODEST_EXPONENT}? *+\z"), text.try_cast(decimal_type))
+    # An extreme exponent gives zero or too much. A double tells which; a decimal would take a billion digits.
+    vanishing = F.when(is_number(text) & (text.try_cast("double") == 0), F.lit(0).cast(decimal_type))
+    return F.coalesce(exact, vanishing)
 
 
 def clean_header(header: Column) -> Column:

@@ -44,7 +44,8 @@ def with_clean_names(frame: DataFrame) -> DataFrame:
 
 def with_nulls_marked(frame: DataFrame, markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
     """Turn the null markers of every text column into nulls."""
-    return frame.withColumns({name: without_marker(named(name), markers) for name in text_columns(frame)})
+    literals = [F.lit(marker) for marker in markers]
+    return frame.withColumns({name: without_marker(named(name), literals) for name in text_columns(frame)})
 
 
 def with_amounts(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillroll.config import DEFAULT_RULES, ReadingRules
 from tillroll.errors import BadInputError
 from tillroll.functions.dates import read_date, read_date_as
 from tillroll.functions.money import as_double, rounded_percent, sum_or_zero
-from tillroll.functions.text import NULL_MARKERS, is_marker, named, resembles_marker, without_marker
+from tillroll.functions.text import NULL_MARKERS, named, resembles_marker, without_marker
 from tillroll.operators.cleaning import (
     REQUIRED_COLUMNS,
     SOURCE_TEXT,
@@ -27,6 +28,7 @@ from tillroll.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+_DATE_OUTCOME = "date outcome"
 _WARNINGS = {
     "negative_sale_rows": "{negative_sale_rows} rows have a negative sale price",
     "negative_profit_rows": "{negative_profit_rows} rows ({negative_profit_pct}%) have a negative profit",
@@ -45,29 +47,42 @@ def _warn(counts: Mapping) -> None:
         log.warning("%s", sentence)
 
 
+def _date_outcome(text: Column, rules: ReadingRules) -> Column:
+    """How ``order_date`` was read from its text."""
+    return (
+        F.when(text.isNull(), "missing")
+        .when(F.col("order_date").isNull(), "unreadable")
+        .when(read_date_as(text, rules.date_formats[0]).isNotNull(), "strict")
+        .otherwise("fallback")
+    )
+
+
+def _checked_records(raw: DataFrame, rules: ReadingRules) -> DataFrame:
+    return read_records(raw, rules).withColumn(_DATE_OUTCOME, _date_outcome(F.col(SOURCE_TEXT)["order_date"], rules))
+
+
 def _total_measures() -> list[Column]:
-    sales, profit = sum_or_zero("sale_price"), sum_or_zero("profit")
     return [
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        as_double(sales).alias("total_sales"),
-        as_double(profit).alias("total_profit"),
-        rounded_percent(profit, sales).alias("profit_margin_pct"),
+        sum_or_zero("sale_price").alias("total_sales"),
+        sum_or_zero("profit").alias("total_profit"),
     ]
 
 
-def _problem_measures(rules: ReadingRules) -> list[Column]:
-    date_text, dated = F.col(SOURCE_TEXT)["order_date"], F.col("order_date").isNotNull()
-    losses = F.count_if(F.col("profit") < 0)
+def _problem_measures() -> list[Column]:
     return [
         F.count_if(F.col("sale_price") < 0).alias("negative_sale_rows"),
-        losses.alias("negative_profit_rows"),
-        rounded_percent(losses.cast("decimal(20,0)"), F.count("*")).alias("negative_profit_pct"),
-        F.count_if(dated & read_date_as(date_text, rules.date_formats[0]).isNull()).alias("fallback_date_rows"),
-        F.count_if(~dated & date_text.isNotNull()).alias("unreadable_date_rows"),
+        F.count_if(F.col("profit") < 0).alias("negative_profit_rows"),
+        F.count_if(F.col(_DATE_OUTCOME) == "fallback").alias("fallback_date_rows"),
+        F.count_if(F.col(_DATE_OUTCOME) == "unreadable").alias("unreadable_date_rows"),
     ]
 
 
+def _percent(part: Decimal | int, whole: Decimal | int) -> float | None:
+    return float((Decimal(100) * part / whole).quantize(Decimal("0.1"), ROUND_HALF_UP)) if whole else None
+
+
 @dataclass(frozen=True)
 class RunSummary:
     """What a transform read and produced. ``null_counts`` leaves out the columns that lack nothing."""
@@ -78,8 +93,8 @@ class RunSummary:
     row_count: int
     first_order_date: datetime.date | None
     last_order_date: datetime.date | None
-    total_sales: float
-    total_profit: float
+    total_sales: Decimal
+    total_profit: Decimal
     profit_margin_pct: float | None
     negative_sale_rows: int
     negative_profit_rows: int
@@ -106,49 +121,66 @@ class WatchedTransform:
         self._input_columns = raw.columns
         self._seen = Observation()
         fields = [F.col(SOURCE_TEXT)[name] if name in REQUIRED_COLUMNS else named(name) for name in raw.columns]
-        watched = read_records(raw, rules).observe(
+        # Observed aggregates are interpreted row by row, so they are kept plain and combined afterwards.
+        watched = _checked_records(raw, rules).observe(
             self._seen,
-            F.array(*(F.count_if(field.isNull()) for field in fields)).alias("null_counts"),
+            F.array(*map(F.count, fields)).alias("value_counts"),
             F.count("*").alias("row_count"),
             *_total_measures(),
-            *_problem_measures(rules),
+            *_problem_measures(),
         )
-        self.orders = without_inputs(watched)
+        self.orders = without_inputs(watched).drop(_DATE_OUTCOME)
 
     def summary(self) -> RunSummary:
         seen = self._seen.get
-        seen["null_counts"] = {name: count for name, count in zip(self._input_columns, seen["null_counts"]) if count}
-        return RunSummary(self._input_columns, self.orders.columns, **seen)
+        rows, values = seen["row_count"], zip(self._input_columns, seen.pop("value_counts"))
+        return RunSummary(
+            input_columns=self._input_columns,
+            columns=self.orders.columns,
+            null_counts={name: rows - count for name, count in values if count < rows},
+            profit_margin_pct=_percent(seen["total_profit"], seen["total_sales"]),
+            negative_profit_pct=_percent(seen["negative_profit_rows"], rows),
+            **seen,
+        )
 
 
 def run_totals(raw: DataFrame, rules: ReadingRules = DEFAULT_RULES) -> DataFrame:
     """One row with the number of records, their date range, sales, profit and margin."""
     orders = without_inputs(read_records(raw, rules))
     log.info("%d input columns become the columns %s", len(raw.columns), orders.columns)
-    return orders.agg(F.count("*").alias("row_count"), *_total_measures())
+    return orders.agg(F.count("*").alias("row_count"), *_total_measures()).withColumns(
+        {
+            "total_sales": as_double("total_sales"),
+            "total_profit": as_double("total_profit"),
+            "profit_margin_pct": rounded_percent("total_profit", "total_sales"),
+        }
+    )
 
 
 def check_quality(raw: DataFrame, rules: ReadingRules = DEFAULT_RULES) -> DataFrame:
     """Count negative amounts and irregular dates now, warn of each kind found, and return the one row."""
-    counts = checkpoint(read_records(raw, rules).agg(F.count("*").alias("row_count"), *_problem_measures(rules)))
-    _warn(counts.first().asDict())
-    return counts
+    counts = _checked_records(raw, rules).agg(F.count("*").alias("row_count"), *_problem_measures())
+    report = counts.select(
+        "row_count",
+        "negative_sale_rows",
+        "negative_profit_rows",
+        rounded_percent(F.col("negative_profit_rows").cast("decimal(20,0)"), "row_count").alias("negative_profit_pct"),
+        "fallback_date_rows",
+        "unreadable_date_rows",
+    )
+    found = report.toArrow()
+    _warn(found.to_pylist()[0])
+    return raw.sparkSession.createDataFrame(found)
 
 
 def with_date_outcome(raw: DataFrame, rules: ReadingRules = DEFAULT_RULES) -> DataFrame:
     """Read ``order_date``, keep its text as ``date_text``, and say in ``outcome`` how it went."""
     require_columns(raw, ["order_date"])
     text = F.col("date_text")
-    outcome = (
-        F.when(text.isNull(), "missing")
-        .when(F.col("order_date").isNull(), "unreadable")
-        .when(read_date_as(text, rules.date_formats[0]).isNotNull(), "strict")
-        .otherwise("fallback")
-    )
     return (
         raw.withColumn("date_text", without_marker(F.col("order_date").cast("string"), rules.null_markers))
         .withColumn("order_date", read_date(text, rules.date_formats))
-        .withColumn("outcome", outcome)
+        .withColumn("outcome", _date_outcome(text, rules))
     )
 
 
@@ -182,7 +214,7 @@ def marker_counts(raw: DataFrame, markers: Sequence[str] = NULL_MARKERS) -> Data
     spelling = F.col("spelling")
     return (
         fields.where(resembles_marker(spelling, markers))
-        .groupBy("column_name", "spelling", is_marker(spelling, markers).alias("is_marker"))
+        .groupBy("column_name", "spelling", spelling.isin(*markers).alias("is_marker"))
         .agg(F.count("*").alias("record_count"))
     )
 
@@ -204,7 +236,8 @@ def split_by_faults(raw: DataFrame, rules: ReadingRules = DEFAULT_RULES) -> tupl
     negative = F.when(F.col("sale_price") < 0, fault("sale_price", F.lit("negative"), F.lit(None).cast("string")))
     records = read_records(raw.withColumn("as received", F.struct(*map(named, raw.columns))), rules)
     faults = F.array_compact(F.array(*map(field_fault, REQUIRED_COLUMNS), negative))
-    judged = computed_once(records, faults=faults)
-    sound = F.size("faults") == 0
-    orders = without_inputs(judged.where(sound)).drop("as received", "faults")
-    return orders, judged.where(~sound).select("`as received`.*", "faults")
+    # There is a profit only if all three price fields were read.
+    sound = F.col("order_date").isNotNull() & F.col("profit").isNotNull() & (F.col("sale_price") >= 0)
+    judged = computed_once(records, **{"is sound": sound})
+    orders = without_inputs(judged.where(F.col("is sound"))).drop("as received", "is sound")
+    return orders, judged.where(~F.col("is sound")).select("`as received`.*", faults.alias("faults"))

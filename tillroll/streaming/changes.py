@@ -4,7 +4,6 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.config import ORDERS_TABLE
 from tillroll.jobs.ledger import CHANGE_MONTH, admit_newer, admit_unseen, change_log
