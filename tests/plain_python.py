@@ -49,7 +49,8 @@ class Export:
     def __init__(self, text: str | None):
         rows = csv.reader(io.StringIO((text or "").removeprefix("\N{BYTE ORDER MARK}"), newline=""))
         self.header, *self.records = [row for row in rows if row] or [[]]
-        self.names = [re.sub(r"\W", "", "_".join(field.lower().strip().split(" ")), flags=re.A) for field in self.header]
+        words = (field.lower().strip().split(" ") for field in self.header)
+        self.names = [re.sub(r"\W", "", "_".join(parts), flags=re.ASCII) for parts in words]
         self.missing = [name for name in REQUIRED if name not in self.names]
         self.accepted = not self.missing and len(set(self.names) - {""}) == len(self.names)
         width = len(self.header)

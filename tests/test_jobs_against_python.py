@@ -86,8 +86,11 @@ def test_infer_column_types(spark, folder, exports):
             return "integer"
         return "float" if all(text is None or plain.NUMBER.fullmatch(text) for text in values) else "text"
 
+    def leading_zeros(values: tuple) -> int:
+        return sum(bool(re.fullmatch("0[0-9]+", text or "")) for text in values)
+
     expected = [
-        (key, at + 1, kind(values), values.count(None), sum(bool(re.fullmatch("0[0-9]+", text or "")) for text in values))
+        (key, at + 1, kind(values), values.count(None), leading_zeros(values))
         for key, export in exports.items()
         for at, values in enumerate(zip(*export.values))
     ]

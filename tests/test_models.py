@@ -38,7 +38,8 @@ def truth(folder):
 def test_clusters_are_tighter_than_spending_quartiles(spark, folder, truth, record_property):
     result = predictions.customer_clusters(spark, folder)
     expected = """
-        SELECT customer_id, max(max(order_date)) OVER () - max(order_date), count(*), coalesce(sum(sale_price), 0)::DOUBLE
+        SELECT customer_id, max(max(order_date)) OVER () - max(order_date),
+               count(*), coalesce(sum(sale_price), 0)::DOUBLE
         FROM lines WHERE customer_id NOTNULL AND order_date NOTNULL GROUP BY customer_id"""
     assert_rows(result.drop("cluster_id"), truth.execute(expected).fetchall())
 
@@ -113,7 +114,9 @@ def test_estimated_costs_beat_one_overall_share(spark, folder, truth, record_pro
     assert all(math.isfinite(row.estimated_cost) and row.estimated_cost >= 0 for row in rows)
     tests = [row for row in rows if row.reason == "test"]
     if len(tests) >= 200:
-        overall = "SELECT sum(cost_price) / sum(list_price) FROM lines WHERE list_price > 0 AND cost_price > 0 AND NOT held_out"
+        overall = """
+            SELECT sum(cost_price) / sum(list_price)
+            FROM lines WHERE list_price > 0 AND cost_price > 0 AND NOT held_out"""
         (share,) = truth.execute(overall).fetchone()
         error = sum(abs(row.estimated_cost - float(row.cost_price)) for row in tests)
         naive = sum(abs(share * float(row.list_price) - float(row.cost_price)) for row in tests)
@@ -128,7 +131,8 @@ def test_offers_are_new_complete_and_hit_more_often_than_best_sellers(spark, fol
     bought, bought_later = (
         {customer: set(products) for customer, products in truth.execute(query).fetchall()}
         for query in (
-            f"SELECT customer_id, list(product_id) {known} AND {when} GROUP BY 1" for when in ("NOT held_out", "held_out")
+            f"SELECT customer_id, list(product_id) {known} AND {when} GROUP BY 1"
+            for when in ("NOT held_out", "held_out")
         )
     )
     offered = {customer: [] for customer in bought}

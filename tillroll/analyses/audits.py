@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.analyses.measures import having
 from tillroll.functions.money import as_double
 from tillroll.operators.joins import KeyFacts
-from tillroll.operators.ordering import exact_quantiles, sort_key
+from tillroll.operators.ordering import sort_key
+from tillroll.operators.quantiles import exact_quantiles
 from tillroll.workspace import checkpoint
 
 LABEL_COLUMNS = ("ship_mode", "segment", "city", "region", "category", "sub_category", "product_id")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillroll.analyses.measures import amounts_as_doubles, having, in_year
 from tillroll.config import BASE_YEAR, COMPARE_YEAR
 from tillroll.functions.dates import in_years, month_label, month_number
-from tillroll.functions.money import or_zero, percent, ratio, sum_or_zero
+from tillroll.functions.money import line_sum, line_sum_or_zero, or_zero, percent, ratio, sum_or_zero
 from tillroll.operators.cleaning import require_columns
-from tillroll.operators.ordering import descending, sort_key, with_running_totals, with_tiles
+from tillroll.operators.ordering import descending, in_slices, sort_key
+from tillroll.operators.quantiles import with_tiles
 from tillroll.workspace import checkpoint
 
 RFM_SCORES = ("recency_quartile", "frequency_quartile", "monetary_quartile")
@@ -24,8 +25,8 @@ def customer_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count("*").alias("total_orders"),
-        F.sum("sale_price").alias("total_spent"),
-        F.sum("profit").alias("total_profit"),
+        line_sum("sale_price").alias("total_spent"),
+        line_sum("profit").alias("total_profit"),
     )
 
 
@@ -73,7 +74,7 @@ def spend_migration(
         .where(in_years("order_date", years))
         .withColumn("spent", or_zero("sale_price"))
         .groupBy("customer_id")
-        .agg(*(F.sum(in_year(year, "spent")).alias(f"spent_{year}") for year in years))
+        .agg(*(line_sum(in_year(year, "spent")).alias(f"spent_{year}") for year in years))
     )
     keys = {
         f"quartile_{year}": F.when(F.col(f"spent_{year}").isNotNull(), sort_key(f"spent_{year}", "customer_id"))
@@ -93,7 +94,7 @@ def spend_migration(
 def lapsed_top_customers(orders: DataFrame, *, inactive_days: int = 180, groups: int = 4) -> DataFrame:
     """Customers of the highest spending group who stopped ordering, with what they spent most on."""
     tastes = orders.groupBy("customer_id", "sub_category").agg(
-        F.max("order_date").alias("last_order_date"), sum_or_zero("sale_price").alias("spent")
+        F.max("order_date").alias("last_order_date"), line_sum_or_zero("sale_price").alias("spent")
     )
     preference = F.when(F.col("sub_category").isNotNull(), sort_key(-F.col("spent"), "sub_category"))
     customers = tastes.groupBy("customer_id").agg(
@@ -118,7 +119,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     active = (
         having(orders, "customer_id", "order_date")
         .groupBy("customer_id", month_number("order_date").alias("month"))
-        .agg(F.sum("sale_price").alias("sales"))
+        .agg(line_sum("sale_price").alias("sales"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", (F.col("month") - F.col("cohort")).cast("bigint").alias("month_offset"))
         .agg(F.count("*").alias("active_customers"), sum_or_zero("sales").alias("month_sales"))
@@ -138,25 +139,21 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 def order_history(orders: DataFrame, *, lookback_days: int = 365) -> DataFrame:
     """Each customer's recency, frequency and spending as they stood at every one of their orders."""
-    customer_orders = checkpoint(
+    customer_orders = (
         having(orders, "customer_id", "order_id", "order_date")
         .groupBy("customer_id", "order_id")
-        .agg(F.min("order_date").alias("order_date"), sum_or_zero("sale_price").alias("order_value"))
+        .agg(F.min("order_date").alias("order_date"), line_sum_or_zero("sale_price").alias("order_value"))
     )
+    in_order = in_slices(customer_orders, group_by=["customer_id"], order_by=["order_date", "order_id"])
+    numbered = in_order.with_running_totals({"order_no": F.lit(1), "spent_to_date": F.col("order_value")})
     by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
     prior = f"orders_prior_{lookback_days}d"
     days = (
-        customer_orders.groupBy("customer_id", "order_date")
+        in_order.stored.groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("orders"), F.min("order_id").alias("first_order"))
         .withColumn("gap", F.datediff("order_date", F.lag("order_date").over(by_day)))
         .withColumn(prior, or_zero(F.sum("orders").over(by_day.rangeBetween(-lookback_days, -1))))
     )
-    numbered = with_running_totals(
-        customer_orders,
-        {"order_no": F.lit(1), "spent_to_date": F.col("order_value")},
-        group_by=["customer_id"],
-        order_by=["order_date", "order_id"],
-    )
     gap = F.when(F.col("order_id") == F.col("first_order"), F.col("gap")).otherwise(0)
     history = numbered.join(days, ["customer_id", "order_date"]).select(
         "customer_id",

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analyses.measures import amounts_as_doubles, having, line_totals, order_year
-from tillroll.functions.money import percent, ratio, sum_or_zero
-from tillroll.operators.ordering import exact_quantiles, tile_shares
+from tillroll.functions.money import LINE_AMOUNT, line_sum_or_zero, percent, ratio
+from tillroll.operators.quantiles import exact_quantiles, tile_shares
 from tillroll.workspace import checkpoint
 
 ROLLUP_DIMENSIONS = ("order_year", "region", "category", "sub_category")
@@ -15,7 +15,8 @@ ROLLUP_DIMENSIONS = ("order_year", "region", "category", "sub_category")
 
 def line_value_tiles(orders: DataFrame, *, tiles: int = 10) -> DataFrame:
     """All priced lines cut into equal groups by sale price, with the revenue and profit of each."""
-    prices = having(orders, "sale_price").groupBy("sale_price", "profit").agg(F.count("*").alias("lines"))
+    amounts = [F.col(name).cast(LINE_AMOUNT).alias(name) for name in ("sale_price", "profit")]
+    prices = having(orders, "sale_price").groupBy(*amounts).agg(F.count("*").alias("lines"))
     shares = tile_shares(prices, "decile", weight="lines", order_by=["sale_price", "profit"], tiles=tiles)
     groups = checkpoint(
         shares.groupBy("decile").agg(
@@ -35,7 +36,7 @@ def order_values(orders: DataFrame, *, group: str = "segment") -> DataFrame:
     values = (
         having(orders, "order_id")
         .groupBy(group, order_year(), "order_id")
-        .agg(F.count("*").alias("lines"), sum_or_zero("sale_price").alias("value"))
+        .agg(F.count("*").alias("lines"), line_sum_or_zero("sale_price").alias("value"))
         .groupBy(group, "order_year", "value")
         .agg(F.count("*").alias("orders"), F.sum("lines").alias("lines"))
     )

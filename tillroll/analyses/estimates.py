@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.analyses.customers import RFM_SCORES
 from tillroll.analyses.measures import amounts_as_doubles, having, order_year
 from tillroll.functions.dates import month_label, month_number
-from tillroll.functions.money import as_double, sum_or_zero
+from tillroll.functions.money import as_double, line_sum, line_sum_or_zero, sum_or_zero
 from tillroll.functions.text import NULL_MARKERS, named
 from tillroll.operators.cleaning import text_columns, with_nulls_marked
 from tillroll.workspace import checkpoint, checkpoint_measured
@@ -27,7 +27,7 @@ def rfm_scores(orders: DataFrame, *, groups: int = 4) -> DataFrame:
         .agg(
             F.max("order_date").alias("last_order_date"),
             F.count("*").alias("total_orders"),
-            as_double(sum_or_zero("sale_price")).alias("total_spent"),
+            as_double(line_sum_or_zero("sale_price")).alias("total_spent"),
         )
     )
     values = dict(zip(RFM_SCORES, (-F.unix_date("last_order_date"), F.col("total_orders"), F.col("total_spent"))))
@@ -92,13 +92,13 @@ def notable_products(orders: DataFrame, *, min_share: float = 0.002) -> DataFram
     bucket = F.pmod(F.xxhash64("product_id"), F.lit(round(100 / min_share)))
     sales = having(orders, "product_id").where(F.col("sale_price") > 0).withColumn("bucket", bucket)
     buckets, seen = checkpoint_measured(
-        sales.groupBy("bucket").agg(F.sum("sale_price").alias("revenue")), all_revenue=sum_or_zero("revenue")
+        sales.groupBy("bucket").agg(line_sum("sale_price").alias("revenue")), all_revenue=sum_or_zero("revenue")
     )
     all_revenue = F.lit(seen["all_revenue"])
     notable = F.col("revenue") >= all_revenue * F.lit(min_share).cast("decimal(10,9)")
     # No more than 1 / min_share buckets can each hold that share.
     candidates = sales.join(F.broadcast(buckets.where(notable)), "bucket", "left_semi")
-    products = candidates.groupBy("product_id").agg(F.sum("sale_price").alias("revenue")).where(notable)
+    products = candidates.groupBy("product_id").agg(line_sum("sale_price").alias("revenue")).where(notable)
     return products.select(
         "product_id", F.col("revenue").alias("estimated_revenue"), all_revenue.alias("all_revenue")
     ).transform(amounts_as_doubles)

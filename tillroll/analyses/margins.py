@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analyses.measures import amounts_as_doubles, having, line_totals
-from tillroll.functions.money import as_double, comparable_ratio, percent, ratio
+from tillroll.functions.money import as_double, comparable_ratio, line_sum, percent, ratio
 from tillroll.operators.joins import KeyFacts
 from tillroll.workspace import checkpoint
 
@@ -42,12 +42,12 @@ def loss_leaders(lines: DataFrame) -> DataFrame:
     loss = F.when((F.col("list_price") > 0) & (F.col("profit") < 0), F.col("profit"))
     orders_with_loss = (
         counted.groupBy("order_id")
-        .agg(F.sum("profit").alias("order_profit"), F.count(loss).alias("order_losses"))
+        .agg(line_sum("profit").alias("order_profit"), F.count(loss).alias("order_losses"))
         .where(F.col("order_losses") > 0)
     )
     losses = (
         counted.groupBy("order_id", "product_id")
-        .agg(F.count(loss).alias("loss_lines"), F.sum(loss).alias("loss"), F.sum("profit").alias("own_profit"))
+        .agg(F.count(loss).alias("loss_lines"), line_sum(loss).alias("loss"), line_sum("profit").alias("own_profit"))
         .where(F.col("loss_lines") > 0)
     )
     # The other products' profit is the order's less the product's own, so lines are never paired up.
@@ -75,9 +75,9 @@ def discount_band_margins(lines: DataFrame, *, band_width: int = 5) -> DataFrame
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(F.col("profit") < 0).alias("loss_lines"),
-            F.sum("discount").alias("total_discount"),
-            F.sum("sale_price").alias("total_sales"),
-            F.sum("profit").alias("total_profit"),
+            line_sum("discount").alias("total_discount"),
+            line_sum("sale_price").alias("total_sales"),
+            line_sum("profit").alias("total_profit"),
         )
     )
     return bands.withColumn("margin_pct", percent("total_profit", "total_sales")).transform(amounts_as_doubles)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillroll.functions.money import as_double
+from tillroll.functions.money import as_double, line_sum
 
 
 def line_totals(orders: DataFrame, *group_by: Column | str) -> DataFrame:
@@ -12,8 +12,8 @@ def line_totals(orders: DataFrame, *group_by: Column | str) -> DataFrame:
     return orders.groupBy(*group_by).agg(
         F.count("*").alias("lines"),
         F.count("sale_price").alias("priced_lines"),
-        F.sum("sale_price").alias("sales"),
-        F.sum("profit").alias("profit"),
+        line_sum("sale_price").alias("sales"),
+        line_sum("profit").alias("profit"),
     )
 
 

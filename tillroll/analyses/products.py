@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.analyses.measures import amounts_as_doubles, having, in_year, line_totals, order_year
 from tillroll.config import BASE_YEAR, COMPARE_YEAR
 from tillroll.functions.dates import in_years
-from tillroll.functions.money import percent, sum_or_zero
-from tillroll.operators.ordering import sort_key, with_running_totals
+from tillroll.functions.money import line_sum_or_zero, percent
+from tillroll.operators.joins import KeyFacts
+from tillroll.operators.ordering import in_slices, sort_key
 from tillroll.operators.ranking import top_ranks_per_group
 from tillroll.workspace import checkpoint
 
@@ -33,7 +34,7 @@ def profit_movers(
     changes = (
         orders.where(in_years("order_date", years))
         .groupBy("sub_category", "product_id")
-        .agg(*(sum_or_zero(in_year(year, "profit")).alias(f"profit_{year}") for year in years))
+        .agg(*(line_sum_or_zero(in_year(year, "profit")).alias(f"profit_{year}") for year in years))
         .withColumn("profit_change", F.col(f"profit_{compare_year}") - F.col(f"profit_{base_year}"))
         .where(F.col("profit_change") != 0)
         .withColumn("direction", F.when(F.col("profit_change") > 0, "up").otherwise("down"))
@@ -61,14 +62,10 @@ def regional_rank_shifts(
             board, "product_id", "sales"
         )
     )
-    levels = with_running_totals(
-        totals.select("board", "sales").distinct(),
-        {"rank": F.lit(1)},
-        group_by=["board"],
-        order_by=[-F.col("sales")],
-    )
+    levels = in_slices(totals.groupBy("board", "sales").count(), group_by=["board"], order_by=[-F.col("sales")])
     both_years = (
-        totals.join(levels, ["board", "sales"])
+        KeyFacts(levels.with_running_totals({"rank": F.lit(1)}), ["board", "sales"], weight="count")
+        .join_to(totals)
         .groupBy(F.col("board.region").alias("region"), "product_id")
         .agg(
             *(
@@ -86,12 +83,9 @@ def regional_rank_shifts(
 def abc_classes(orders: DataFrame, *, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """The whole catalogue ranked by revenue and classed by the share that better products already hold."""
     revenues = line_totals(having(orders, "product_id"), "product_id").where(F.col("sales") > 0)
-    ranked = with_running_totals(
-        revenues.select("product_id", "sales"),
-        {"revenue_rank": F.lit(1), "cumulative": F.col("sales")},
-        order_by=[-F.col("sales"), "product_id"],
-    )
-    ranked = ranked.withColumn("all_sales", ranked.agg(F.sum("sales")).scalar())
+    best_first = in_slices(revenues.select("product_id", "sales"), order_by=[-F.col("sales"), "product_id"])
+    ranked = best_first.with_running_totals({"revenue_rank": F.lit(1), "cumulative": F.col("sales")})
+    ranked = ranked.withColumn("all_sales", best_first.stored.agg(F.sum("sales")).scalar())
     ahead = (F.col("cumulative") - F.col("sales")) * 100
     return ranked.select(
         "product_id",
@@ -139,7 +133,7 @@ def rolling_sales(orders: DataFrame, *, spans: tuple[int, ...] = (7, 28)) -> Dat
     days = (
         having(orders, "product_id", "order_date")
         .groupBy("product_id", "order_date")
-        .agg(F.count("*").alias("line_count"), sum_or_zero("sale_price").alias("day_sales"))
+        .agg(F.count("*").alias("line_count"), line_sum_or_zero("sale_price").alias("day_sales"))
         .withColumn("day", F.unix_date("order_date"))
     )
     by_day = Window.partitionBy("product_id").orderBy("day")

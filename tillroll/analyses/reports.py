@@ -9,8 +9,8 @@ from tillroll.analyses.customers import customer_totals, rfm_orderings
 from tillroll.analyses.measures import amounts_as_doubles, in_year, line_totals
 from tillroll.config import BASE_YEAR, COMPARE_YEAR
 from tillroll.functions.dates import in_years, month_label, month_number
-from tillroll.functions.money import rounded_percent, rounded_ratio, sum_or_zero
-from tillroll.operators.ordering import leaders_with_tiles
+from tillroll.functions.money import line_sum_or_zero, rounded_percent, rounded_ratio
+from tillroll.operators.quantiles import leaders_with_tiles
 from tillroll.operators.ranking import first_per_group, top_ranks_per_group
 
 # The weekday labels of the reports: Sunday to Saturday in Arabic.
@@ -58,8 +58,8 @@ def monthly_growth(
         orders.where(in_years("order_date", [base_year, compare_year]))
         .groupBy(F.month("order_date").cast("bigint").alias("order_month"))
         .agg(
-            sum_or_zero(in_year(base_year, "sale_price")).alias(base),
-            sum_or_zero(in_year(compare_year, "sale_price")).alias(compared),
+            line_sum_or_zero(in_year(base_year, "sale_price")).alias(base),
+            line_sum_or_zero(in_year(compare_year, "sale_price")).alias(compared),
         )
     )
     growth = F.col(compared) - F.col(base)
@@ -110,8 +110,8 @@ def profit_growth(
         orders.where(in_years("order_date", years))
         .groupBy(group)
         .agg(
-            *(sum_or_zero(in_year(year, "profit")).alias(f"profit_{year}") for year in years),
-            *(sum_or_zero(in_year(year, "sale_price")).alias(f"sales_{year}") for year in years),
+            *(line_sum_or_zero(in_year(year, "profit")).alias(f"profit_{year}") for year in years),
+            *(line_sum_or_zero(in_year(year, "sale_price")).alias(f"sales_{year}") for year in years),
         )
     )
     base, compared = (F.col(f"profit_{year}") for year in years)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.analyses.measures import amounts_as_doubles, having, in_year
 from tillroll.config import BASE_YEAR, COMPARE_YEAR
 from tillroll.functions.dates import in_years, month_label, month_number
-from tillroll.functions.money import as_double, percent, ratio, sum_or_zero
+from tillroll.functions.money import as_double, line_sum, line_sum_or_zero, percent, ratio, sum_or_zero
 from tillroll.operators.series import with_gaps_filled
 from tillroll.workspace import checkpoint_measured
 
@@ -19,7 +19,7 @@ def month_over_month(orders: DataFrame, *, group: str = "sub_category") -> DataF
     months = (
         having(orders, "order_date")
         .groupBy(group, month_number("order_date").alias("month"))
-        .agg(F.sum("sale_price").alias("monthly_sales"))
+        .agg(line_sum("sale_price").alias("monthly_sales"))
     )
     by_month = Window.partitionBy(group).orderBy("month")
     compared = with_gaps_filled(months, group=group, period="month", value="monthly_sales").select(
@@ -70,7 +70,7 @@ def weekend_lift(orders: DataFrame, *, weekend: tuple[int, ...] = WEEKEND) -> Da
             F.max("order_date").alias("last_day"),
             *(F.count_if(of_kind).alias(f"{kind}_lines") for kind, of_kind in kinds.items()),
             *(
-                sum_or_zero(F.when(of_kind, F.col("sale_price"))).alias(f"{kind}_sales")
+                line_sum_or_zero(F.when(of_kind, F.col("sale_price"))).alias(f"{kind}_sales")
                 for kind, of_kind in kinds.items()
             ),
         ),
@@ -99,9 +99,9 @@ def growth_bridge(orders: DataFrame, *, base_year: int = BASE_YEAR, compare_year
         .groupBy("category", "product_id")
         .agg(
             F.count(in_year(base_year, "sale_price")).alias("lines_before"),
-            F.sum(in_year(base_year, "sale_price")).alias("before"),
+            line_sum(in_year(base_year, "sale_price")).alias("before"),
             F.count(in_year(compare_year, "sale_price")).alias("lines_after"),
-            F.sum(in_year(compare_year, "sale_price")).alias("after"),
+            line_sum(in_year(compare_year, "sale_price")).alias("after"),
         )
     )
     before, after, lines_before, lines_after = map(F.col, ("before", "after", "lines_before", "lines_after"))

@@ -22,7 +22,7 @@ from tillroll.jobs.stages import stage
 from tillroll.plans.catalogue import all_jobs
 from tillroll.session import build_session
 from tillroll.sources.archives import archives_in_folder
-from tillroll.sources.database import CONNECTION_VARIABLE, Database
+from tillroll.sources.database import CONNECTION_VARIABLE, configured_database
 from tillroll.sources.exports import read_uniform_csv
 from tillroll.sources.tables import SCHEMAS
 from tillroll.streaming.base import read_inbox
@@ -57,7 +57,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         loaded = load.load_records(read_uniform_csv(spark, options.source), config)
     if options.database:
-        Database.from_environment(spark, f"{options.target}/database").replace(loaded.orders.read(), options.table)
+        configured_database(spark, options.target).replace(loaded.orders.read(), options.table)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("target", help="the folder for the job's tables and checkpoint; it resumes from there")
     command.add_argument("--every", help="an interval like '5 minutes'; without one, stop once all input is taken")
     command.add_argument("--files-per-batch", type=int, metavar="N", help="the most files that one batch takes")
-    command.add_argument("--start-from", metavar="LINES", help="for 'orders': the Parquet lines that the table starts as")
+    command.add_argument("--start-from", metavar="LINES", help="for 'orders': Parquet lines that the table starts as")
     return parser
 
 

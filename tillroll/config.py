@@ -6,6 +6,7 @@ from tillroll.functions.dates import MONTH_FIRST, YEAR_FIRST
 from tillroll.functions.text import NULL_MARKERS
 
 ORDERS_TABLE = "df_orders"
+INSERT_BATCH_ROWS = 1000
 BASE_YEAR = 2022
 COMPARE_YEAR = 2023
 

@@ -1,5 +1,7 @@
 """Exact arithmetic on amounts. Every division gives null, not an error, when its divisor is zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ PRICE_FIELDS = {
     "discount_percent": "decimal(5,2)",
     "cost_price": "decimal(12,2)",
 }
+# Holds every amount that these fields can give a line, and is narrow enough for Spark to keep it in 64 bits.
+LINE_AMOUNT = "decimal(18,6)"
 
 
 def _column(value: Column | str) -> Column:
@@ -31,6 +35,21 @@ def sum_or_zero(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def line_sum(amount: Column | str) -> Column:
+    """The exact sum of an amount of single lines, null without values.
+
+    Spark sums decimals of this size as objects, which costs more than reading them. So whole tenths and the
+    millionths that remain are summed as integers instead, with room for 9e13 lines and 9e17 in money per group.
+    """
+    millionths = (_column(amount).cast(LINE_AMOUNT) * 1_000_000).cast("bigint")
+    tenths, rest = F.sum(F.call_function("div", millionths, F.lit(100_000))), F.sum(millionths % 100_000)
+    return tenths * Decimal("0.1") + rest * Decimal("0.000001")
+
+
+def line_sum_or_zero(amount: Column | str) -> Column:
+    return or_zero(line_sum(amount))
+
+
 def as_double(value: Column | str) -> Column:
     return _column(value).cast("double")
 

@@ -19,6 +19,7 @@ from tillroll.operators.changes import (
     leaves_line,
     winning_changes,
 )
+from tillroll.operators.joins import fits_broadcast, fixed_size
 from tillroll.sources.store import Batch, Table
 from tillroll.workspace import checkpoint, checkpoint_measured
 
@@ -61,15 +62,19 @@ def admit_unseen(log: Table, messages: DataFrame, batch: Batch) -> DataFrame:
     """Append to the log, and return, the changes that it does not hold yet, once each.
 
     Two messages are the same change if they differ only in their delivery columns. A repeat thus has its
-    original's ``changed_at``, and only the batch's own months of the log need to be read.
+    original's line and ``changed_at``: only the batch's own months of the log are read, and unless the batch is
+    too large to broadcast, only the rows that agree with it in those two are shuffled.
     """
     if not log.has(batch):
         changes = messages.drop(*DELIVERY_COLUMNS).distinct()
         whole_change = F.struct(*changes.columns)
         changes = changes.withColumn(CHANGE_MONTH, F.coalesce(month_label(month_number("changed_at")), F.lit("none")))
         if log.exists():
-            changes, seen = checkpoint_measured(changes, months=F.collect_set(CHANGE_MONTH))
-            logged = log.read_partitions(seen["months"]).select(whole_change.alias("logged"))
-            changes = changes.join(logged, whole_change == F.col("logged"), "left_anti")
+            changes, seen = checkpoint_measured(changes, rows=F.count("*"), months=F.collect_set(CHANGE_MONTH))
+            logged = log.read_partitions(seen["months"])
+            if fits_broadcast(fixed_size(seen["rows"], columns=1)):
+                moment = F.xxhash64("line_id", "changed_at")
+                logged = logged.join(F.broadcast(changes.select(moment.alias("at"))), moment == F.col("at"), "semi")
+            changes = changes.join(logged.select(whole_change.alias("logged")), whole_change == F.col("logged"), "anti")
         log.append(changes, batch)
     return log.read_last_write()

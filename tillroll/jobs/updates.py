@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analyses.measures import amounts_as_doubles, having
 from tillroll.functions.dates import month_label, month_number
-from tillroll.functions.money import as_double, sum_or_zero
+from tillroll.functions.money import as_double, line_sum_or_zero
 from tillroll.jobs.ledger import REPLACED, admit_newer, effect_on_totals
 from tillroll.operators.changes import (
     CHANGE_ORDER,
@@ -86,10 +86,10 @@ def apply_changes(table: Table, changes: DataFrame, batch: Batch | None = None)
     # The struct keeps the month of undated rows in the set.
     moves, seen = checkpoint_measured(moves, months=F.sort_array(F.collect_set(F.struct(MONTH)))[MONTH])
     if months := tuple(seen["months"]):
-        table.replace_partitions(named.apart_from(table.read_partitions(months)).unionByName(arrivals), months, batch)
+        table.replace_partitions(months, arrivals, batch, staying=named.apart_from(table.read_partitions(months)))
 
-    left, arrived = F.col("left"), F.col("arrived")
-    lines = moves.groupBy("line_id").agg(F.bool_or("leaves").alias("left"), F.bool_or(~F.col("leaves")).alias("arrived"))
+    leaves, left, arrived = F.col("leaves"), F.col("left"), F.col("arrived")
+    lines = moves.groupBy("line_id").agg(F.bool_or(leaves).alias("left"), F.bool_or(~leaves).alias("arrived"))
     counts = lines.agg(F.count_if(~left), F.count_if(left & arrived), F.count_if(~arrived)).first()
     return MergeResult(*counts, months)
 
@@ -115,7 +115,7 @@ def restate_months(table: Table, feed: DataFrame) -> DataFrame:
         .agg(
             *(F.count_if(then).alias(f"lines_{state}") for state, then in states.items()),
             *(
-                as_double(sum_or_zero(F.when(then, F.col("sale_price")))).alias(f"sales_{state}")
+                as_double(line_sum_or_zero(F.when(then, F.col("sale_price")))).alias(f"sales_{state}")
                 for state, then in states.items()
             ),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_number
-from tillroll.functions.money import as_double, or_zero, ratio
+from tillroll.functions.money import as_double, line_sum, or_zero, ratio
 from tillroll.models.periods import Period
 from tillroll.workspace import checkpoint
 
@@ -24,7 +24,7 @@ def _series(orders: DataFrame, period: Period, group: str) -> DataFrame:
     months = (
         orders.where(period.shifted(1).is_history())
         .groupBy(group, (month_number("order_date") - period.first_month).alias("step"))
-        .agg(as_double(F.sum("sale_price")).alias("sales"))
+        .agg(as_double(line_sum("sale_price")).alias("sales"))
     )
     groups = months.groupBy(group).agg(
         F.greatest(F.min("step"), F.lit(-12 * _YEARS_OF_HISTORY)).alias("first_step"),

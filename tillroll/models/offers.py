@@ -16,7 +16,7 @@ from tillroll.analyses.measures import having
 from tillroll.functions.money import ratio
 from tillroll.models.periods import Period
 from tillroll.operators.joins import broadcast_if_small, checkpoint_sized, size_of
-from tillroll.operators.ordering import with_running_totals
+from tillroll.operators.ordering import Slices
 from tillroll.workspace import checkpoint, checkpoint_measured
 
 # Everyone's taste counts as this many purchases of the customer's own.
@@ -56,11 +56,12 @@ def recommend_products(lines: DataFrame, period: Period, *, offers: int = 10) ->
         .agg(F.max("order_date").alias("last_bought"))
     )
     products = _catalogue(purchases, period)
-    products, whole = checkpoint_measured(products, size=size_of(products), popularity=F.sum("popularity"))
-    listed = products.select(_shelves_of_product().alias("shelf"), "product_id", "popularity")
-    ranked = with_running_totals(
-        listed, {"rank": F.lit(1)}, group_by=["shelf"], order_by=[-F.col("popularity"), "product_id"]
+    products, whole = checkpoint_measured(
+        products, count=F.count("*"), size=size_of(products), popularity=F.sum("popularity")
     )
+    listed = products.select(_shelves_of_product().alias("shelf"), "product_id", "popularity")
+    best_sellers = Slices(listed, 2 * whole["count"], group_by=["shelf"], order_by=[-F.col("popularity"), "product_id"])
+    ranked = best_sellers.with_running_totals({"rank": F.lit(1)})
     shelves = listed.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
     in_head = F.col("rank") <= _HEAD_RANKS
     ranked = checkpoint(
@@ -85,7 +86,8 @@ def recommend_products(lines: DataFrame, period: Period, *, offers: int = 10) ->
     head = wanted.join(broadcast_if_small(*checkpoint_sized(ranked.where(in_head))), ["shelf", "rank"])
     tail = wanted.where(F.col("bought") + offers > _HEAD_RANKS).join(ranked.where(~in_head), ["shelf", "rank"])
     own_taste = F.when(F.col("shelf.whole"), 0).otherwise(F.col("bought") * F.col("shelf_share"))
-    score = (own_taste + _COMMON_TASTE_WEIGHT * F.col("overall_share")) / (F.col("bought_in_all") + _COMMON_TASTE_WEIGHT)
+    common_taste = _COMMON_TASTE_WEIGHT * F.col("overall_share")
+    score = (own_taste + common_taste) / (F.col("bought_in_all") + _COMMON_TASTE_WEIGHT)
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analyses.measures import having
-from tillroll.functions.money import as_double, or_zero, sum_or_zero
+from tillroll.functions.money import as_double, line_sum_or_zero, or_zero
 from tillroll.workspace import checkpoint_counted, checkpoint_measured
 
 # Customers within this many standard deviations of each other on every feature are one weighted point, so the
@@ -36,7 +36,7 @@ def customer_clusters(orders: DataFrame, *, clusters: int = 4) -> DataFrame:
         .agg(
             F.max(F.unix_date("order_date")).alias("last_day"),
             F.count("*").alias("total_orders"),
-            as_double(sum_or_zero("sale_price")).alias("total_spent"),
+            as_double(line_sum_or_zero("sale_price")).alias("total_spent"),
         )
     )
     raw = [-F.col("last_day"), F.log("total_orders"), F.log1p(F.greatest("total_spent", F.lit(0.0)))]

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import with_amounts
 from tillroll.operators.joins import broadcast_if_small, fits_broadcast, fixed_size
-from tillroll.operators.ordering import with_next_value
+from tillroll.operators.ordering import in_slices
 from tillroll.operators.ranking import first_per_group
 
 CHANGE_KINDS = ("new", "amend", "cancel")
 CHANGE_ORDER = ("changed_at", "message_id")
 DELIVERY_COLUMNS = ("message_id", "received_at")
+MESSAGE_COLUMNS = (*DELIVERY_COLUMNS, "changed_at", "change_kind")
 
 
 def is_usable() -> Column:
@@ -71,7 +72,8 @@ def version_history(feed: DataFrame) -> DataFrame:
         "line_id", F.col("changed_at").alias("valid_from"), "change_kind", *details
     )
     versions = first_per_group(changes, group_by=["line_id", "valid_from"], order_by=[F.desc("message_id")])
-    periods = with_next_value(versions, "valid_to", value="valid_from", group_by=["line_id"])
+    in_order = in_slices(versions, group_by=["line_id"], order_by=["valid_from"])
+    periods = in_order.with_next_value("valid_to", "valid_from")
     return periods.where(leaves_line()).select("line_id", "valid_from", "valid_to", *details)
 
 

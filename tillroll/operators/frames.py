@@ -1,7 +1,10 @@
-"""Small helpers that steer how a plan runs without changing what it returns."""
+"""Small helpers on frames and sessions."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
+
+from tillroll.functions.text import named
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -10,6 +13,12 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(values)))
 
 
+def nested_as_json(frame: DataFrame) -> DataFrame:
+    """Turn arrays, maps and structs into JSON text, for targets that have no such types."""
+    nested = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+    return frame.withColumns({name: F.to_json(named(name)) for name in nested})
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session runs a shuffled stage with."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

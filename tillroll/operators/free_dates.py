@@ -78,7 +78,8 @@ def with_free_form_date(frame: DataFrame, text: Column, *, day_first: bool = Fal
     read = computed_once(split, **{order: F.when(F.size("_parts") == 3, day) for order, day in orders.items()})
 
     chosen = F.coalesce(F.when(F.col("_day_first"), F.col("day-month-year")), *orders)
-    return read.select(*frame.columns, chosen.alias("date"), (F.least(*orders) != F.greatest(*orders)).alias("ambiguous"))
+    ambiguous = F.least(*orders) != F.greatest(*orders)
+    return read.select(*frame.columns, chosen.alias("date"), ambiguous.alias("ambiguous"))
 
 
 def recover_dates(raw: DataFrame, rules: ReadingRules = DEFAULT_RULES, *, day_first: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact running totals, neighbours, quantiles and n-tiles over groups too large for one task.
+"""Exact running totals, neighbours and positions within groups too large for one task.
 
 A plain window sends each group, or without a group the whole table, through a single task. Here the sort
 order is cut into slices at sampled boundaries, windows run within a slice, and a summary of at most two rows
@@ -10,23 +10,19 @@ key with an identifier or count equal rows beforehand.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType
+from pyspark.sql.types import ArrayType
 
 from tillroll.functions.money import or_zero
 from tillroll.operators.frames import computed_once, task_count
-from tillroll.workspace import checkpoint, checkpoint_counted
+from tillroll.workspace import checkpoint_counted
 
 # Bounds the sample and the broadcast summaries, whatever the size of the data.
 MAX_SLICES = 32_768
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
-# Up to this many leaders are placed by counting; for more, finding the ends of the tiles is cheaper.
-_FEW_LEADERS = 64
 
 _GROUP, _KEY, _SLICE = "_group", "_key", "_slice"
 
@@ -42,21 +38,12 @@ def descending(number: Column) -> tuple[Column, Column]:
     return number.isNull(), -number
 
 
-@dataclass(frozen=True)
-class _Slices:
-    rows: DataFrame
-    at_boundary: Column
-    within: WindowSpec
-
-    def carry(self, summaries: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
-        """The rows with values from the other slices of their group; null where a group is not cut."""
-        # Only the groups of its two boundaries can leave a slice, so this has at most 2 * MAX_SLICES rows.
-        per_slice = self.rows.where(self.at_boundary).groupBy(_GROUP, _SLICE).agg(*summaries)
-        per_slice = per_slice.withColumns(dict(carried)).select(_GROUP, _SLICE, *carried)
-        return self.rows.join(F.broadcast(per_slice), [_GROUP, _SLICE], "left")
-
-    def so_far(self) -> WindowSpec:
-        return self.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _sample_boundaries(keys: DataFrame, row_count: int, slices: int) -> list[str]:
+    """The key at which each slice starts, as JSON."""
+    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
+    in_order = F.sort_array(F.collect_list(_KEY))
+    sample = keys.sample(fraction, seed=0).agg(F.transform(in_order, lambda key: F.to_json(key))).first()[0]
+    return [sample[at * len(sample) // slices] if sample else "null" for at in range(slices)]
 
 
 def _across_slices() -> WindowSpec:
@@ -67,192 +54,88 @@ def _sum_of_earlier_slices(name: str) -> Column:
     return or_zero(F.sum(name).over(_across_slices().rowsBetween(Window.unboundedPreceding, -1)))
 
 
-def _slice(
-    frame: DataFrame, row_count: int, group_by: Sequence[str], order_by: Sequence[Column | str]
-) -> _Slices:
-    slices = min(task_count(frame.sparkSession) * _SLICES_PER_TASK, MAX_SLICES)
-    keyed = frame.withColumn(_KEY, sort_key(_GROUP, *order_by))
+class Slices:
+    """The ``stored`` rows, about ``row_count`` of them, cut into slices of their order. See :func:`in_slices`."""
+
+    def __init__(
+        self, stored: DataFrame, row_count: int, *, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
+    ):
+        self.stored = stored
+        self._within = Window.partitionBy(*group_by, _SLICE).orderBy(*order_by)
+        self._so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+        halvings = (min(task_count(stored.sparkSession) * _SLICES_PER_TASK, MAX_SLICES) - 1).bit_length()
+        rows = stored.withColumn(_GROUP, sort_key(*group_by)).withColumn(_KEY, sort_key(_GROUP, *order_by))
+        starts = _sample_boundaries(rows.select(_KEY), row_count, 2**halvings)
+        key_type = rows.schema[_KEY].dataType.toNullable()
+
+        def at_slice(keys: Sequence[str]) -> Column:
+            return F.get(F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(key_type)), _SLICE)
+
+        # A binary search, one projection per halving. Spark compiles these, whereas it interprets a lambda.
+        rows = rows.withColumns({_KEY: F.col(_KEY).cast(key_type), _SLICE: F.lit(0)})
+        for stride in (2**left for left in range(halvings, 0, -1)):
+            upper_half = at_slice(starts[stride // 2 :: stride]) <= F.col(_KEY)
+            rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(upper_half, 1).otherwise(0))
+
+        own_start, next_start = (at_slice(keys)["part0"] for keys in (starts, starts[1:]))
+        self._rows = computed_once(rows.drop(_KEY), _is_cut=F.col(_GROUP).isin(own_start, next_start))
+
+    def with_running_totals(self, totals: Mapping[str, Column]) -> DataFrame:
+        """Add each named value summed over this and all earlier rows of the group; ``lit(1)`` numbers the rows."""
+        rows = self._with_carried(
+            [F.sum(value).alias(f"_sum_{name}") for name, value in totals.items()],
+            {f"_earlier_{name}": _sum_of_earlier_slices(f"_sum_{name}") for name in totals},
+        )
+        running = [
+            (or_zero(f"_earlier_{name}") + or_zero(F.sum(value).over(self._so_far))).alias(name)
+            for name, value in totals.items()
+        ]
+        return rows.select(*self.stored.columns, *running)
+
+    def with_next_value(self, name: str, value: str) -> DataFrame:
+        """Add the group's next ``value``, null for the last. It must be the sort key, distinct and not null."""
+        rows = self._with_carried([F.min(value).alias("_least")], {"_next": F.lead("_least").over(_across_slices())})
+        return rows.select(*self.stored.columns, F.coalesce(F.lead(value).over(self._within), "_next").alias(name))
+
+    def rows_at(self, positions: Callable[[Column], Sequence[Column]], weight: Column) -> DataFrame:
+        """The rows at each group's ``positions(group_size)``, counted from 1, and ``which_position`` each is.
+
+        A row stands for ``weight`` rows. Slices of a large group that hold none of the positions are neither
+        shuffled nor sorted.
+        """
+
+        def holds(at: Column, through: Column, rows: Column) -> Column:
+            return (at > through - rows) & (at <= through)
+
+        earlier, own = _sum_of_earlier_slices("_weight"), F.col("_weight")
+        size = F.sum(own).over(Window.partitionBy(_GROUP))
+        wanted = F.exists(F.array(*positions(size)), lambda at: holds(at, earlier + own, own))
+        rows = self._with_carried(
+            [F.sum(weight).alias("_weight")], {"_earlier": earlier, "group_size": size, "_wanted": wanted}
+        )
+
+        whole_slice = self._within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        counted = rows.where(F.coalesce("_wanted", F.lit(True))).withColumns(
+            {
+                "_through": or_zero("_earlier") + F.sum(weight).over(self._so_far),
+                "group_size": F.coalesce("group_size", F.sum(weight).over(whole_slice)),
+            }
+        )
+        return (
+            counted.select("*", F.posexplode(F.array(*positions(F.col("group_size")))).alias("which_position", "_at"))
+            .where(holds(F.col("_at"), F.col("_through"), weight))
+            .select(*self.stored.columns, "which_position", "group_size")
+        )
+
+    def _with_carried(self, summaries: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
+        """The rows with values from the other slices of their group; null where a group is not cut."""
+        # Only the groups of its two boundaries can leave a slice, so this has at most 2 * MAX_SLICES rows.
+        per_slice = self._rows.where("_is_cut").groupBy(_GROUP, _SLICE).agg(*summaries)
+        per_slice = per_slice.withColumns(dict(carried)).select(_GROUP, _SLICE, *carried)
+        return self._rows.join(F.broadcast(per_slice), [_GROUP, _SLICE], "left")
 
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
-    sample = keyed.select(_KEY).sample(fraction, seed=0).agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
-    stride = F.ceil(F.size("keys") / slices)
-    chosen = sample.select(F.to_json(F.filter("keys", lambda _, at: (at > 0) & (at % stride == 0)))).first()[0]
-    boundaries = F.sort_array(F.from_json(F.lit(chosen), ArrayType(keyed.schema[_KEY].dataType)))
-
-    def search_step(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(boundaries, found + step) <= F.col(_KEY), found + step).otherwise(found)
-
-    # A binary search for the number of boundaries at or below the key.
-    steps = F.lit([2**bit for bit in reversed(range((slices - 1).bit_length()))])
-    rows = computed_once(keyed, **{_SLICE: F.aggregate(steps, F.lit(0), search_step)})
-
-    lower, upper = (F.get(boundaries, F.col(_SLICE) + shift)["part0"] for shift in (-1, 0))
-    at_boundary = (F.col(_GROUP) == lower) | (F.col(_GROUP) == upper)
-    return _Slices(rows, at_boundary, Window.partitionBy(*group_by, _SLICE).orderBy(*order_by))
-
-
-def _checkpoint_and_slice(
-    frame: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
-) -> _Slices:
-    kept, row_count = checkpoint_counted(frame.withColumn(_GROUP, sort_key(*group_by)))
-    return _slice(kept, row_count, group_by, order_by)
-
-
-def with_running_totals(
-    frame: DataFrame,
-    totals: Mapping[str, Column],
-    *,
-    order_by: Sequence[Column | str],
-    group_by: Sequence[str] = (),
-) -> DataFrame:
-    """Add each named value summed over this and all earlier rows of the group; ``lit(1)`` numbers the rows."""
-    slices = _checkpoint_and_slice(frame, group_by, order_by)
-    rows = slices.carry(
-        [F.sum(value).alias(f"_sum_{name}") for name, value in totals.items()],
-        {f"_earlier_{name}": _sum_of_earlier_slices(f"_sum_{name}") for name in totals},
-    )
-    running = [
-        (or_zero(f"_earlier_{name}") + or_zero(F.sum(value).over(slices.so_far()))).alias(name)
-        for name, value in totals.items()
-    ]
-    return rows.select(*frame.columns, *running)
-
-
-def with_next_value(frame: DataFrame, name: str, *, value: str, group_by: Sequence[str]) -> DataFrame:
-    """Add the next greater ``value`` of the group, null for the last. Values must be distinct and not null."""
-    slices = _checkpoint_and_slice(frame, group_by, [value])
-    rows = slices.carry([F.min(value).alias("_least")], {"_next": F.lead("_least").over(_across_slices())})
-    return rows.select(*frame.columns, F.coalesce(F.lead(value).over(slices.within), "_next").alias(name))
-
-
-def _rows_at(slices: _Slices, positions: Callable[[Column], Column], weight: Column) -> DataFrame:
-    """The rows at ``positions(group size)``, counted from 1, with the ``_index`` and group ``_size`` they answer.
-
-    Slices of a large group that hold none of the positions are neither shuffled nor sorted.
-    """
-    earlier = _sum_of_earlier_slices("_weight")
-    size = F.sum("_weight").over(Window.partitionBy(_GROUP))
-    holds_one = F.exists(positions(size), lambda at: (at > earlier) & (at <= earlier + F.col("_weight")))
-    rows = slices.carry([F.sum(weight).alias("_weight")], {"_earlier": earlier, "_size": size, "_hit": holds_one})
-
-    whole_slice = slices.within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = rows.where(F.coalesce("_hit", F.lit(True))).withColumns(
-        {
-            "_through": or_zero("_earlier") + F.sum(weight).over(slices.so_far()),
-            "_size": F.coalesce("_size", F.sum(weight).over(whole_slice)),
-        }
-    )
-    wanted = counted.select("*", F.posexplode(positions(F.col("_size"))).alias("_index", "_at"))
-    return wanted.where((F.col("_at") > F.col("_through") - weight) & (F.col("_at") <= F.col("_through")))
-
-
-def exact_quantiles(
-    histogram: DataFrame,
-    shares: Mapping[str, float],
-    *,
-    value: str,
-    weight: str,
-    group_by: Sequence[str],
-    beside: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per group with the aggregates ``beside`` and each named quantile, interpolated linearly.
-
-    ``histogram`` has one row per group and non-null ``value``, and ``weight`` says how often that occurs.
-    """
-    exact_shares = [Decimal(str(float(share))) for share in shares.values()]
-
-    def neighbours(size: Column) -> Column:
-        below = [F.floor((size - 1) * F.lit(share)).cast("bigint") + 1 for share in exact_shares]
-        return F.array(*(F.least(at + step, size) for at in below for step in (0, 1)))
-
-    def interpolated(index: int, share: Decimal) -> Column:
-        below, above = (F.max(F.when(F.col("_index") == 2 * index + step, F.col(value))) for step in (0, 1))
-        places = -share.as_tuple().exponent
-        beyond = ((F.max("_size") - 1) * F.lit(share) % 1).cast(DecimalType(places, places))
-        return below + (above - below) * beyond
-
-    slices = _checkpoint_and_slice(histogram, group_by, [value])
-    quantiles = [interpolated(index, exact_shares[index]).alias(name) for index, name in enumerate(shares)]
-    found = _rows_at(slices, neighbours, F.col(weight)).groupBy(*group_by).agg(*quantiles)
-    if not beside:
-        return found
-    groups = slices.rows.groupBy(*group_by).agg(*beside).withColumn(_GROUP, sort_key(*group_by))
-    return groups.join(found.select(sort_key(*group_by).alias(_GROUP), *shares), _GROUP).drop(_GROUP)
-
-
-def _tile_ends(size: Column, tiles: int) -> Column:
-    """The position of each tile's last row. Sizes differ by one at most, and the larger tiles come first."""
-    if tiles < 1:
-        raise ValueError(f"the number of tiles must be at least 1, not {tiles}")
-    even, spare = F.call_function("div", size, F.lit(tiles)), size % tiles
-    return F.transform(F.sequence(F.lit(1), F.lit(tiles)), lambda tile: even * tile + F.least(spare, tile))
-
-
-def _tile_at(position: Column, ends: Column | str) -> Column:
-    return F.size(F.filter(ends, lambda end: end < position)) + 1
-
-
-def tile_shares(
-    histogram: DataFrame, name: str, *, weight: str, order_by: Sequence[Column | str], tiles: int
-) -> DataFrame:
-    """``ntile(tiles)`` for rows that each stand for ``weight`` equal ones; a row on a cut is divided."""
-    counted = with_running_totals(histogram, {"_through": F.col(weight)}, order_by=order_by)
-    ends = counted.agg(F.sum(weight).alias("_size")).select(_tile_ends(F.col("_size"), tiles)).scalar()
-    before, through = F.col("_through") - F.col(weight), F.col("_through")
-    share = F.least(through, F.get("_ends", F.col(name) - 1)) - F.greatest(before, F.get("_ends", F.col(name) - 2))
-    return (
-        counted.withColumn("_ends", ends)
-        .withColumn(name, F.explode(F.sequence(_tile_at(before + 1, "_ends"), _tile_at(through, "_ends"))))
-        .withColumn(weight, share)
-        .select(*histogram.columns, F.col(name).cast("bigint"))
-    )
-
-
-def with_tiles(frame: DataFrame, keys: Mapping[str, Column], tiles: int) -> DataFrame:
-    """Add ``ntile(tiles)`` over the whole frame for each named :func:`sort_key`, which must be unique.
-
-    Only the keys at which one tile ends are looked for, for all orderings at once; every row then compares
-    itself with them where it lies. A row whose key is null as a whole takes no part and gets null.
-    """
-    kept, row_count = checkpoint_counted(frame)
-    names = list(keys)
-    stacked = (
-        kept.withColumn("_ordering", F.explode(F.lit(list(range(len(names))))))
-        .withColumns({name: F.when(F.col("_ordering") == at, keys[name]) for at, name in enumerate(names)})
-        .where(F.coalesce(*(F.when(F.col(name).isNotNull(), True) for name in names)))
-        .select("_ordering", sort_key("_ordering").alias(_GROUP), *names)
-    )
-    slices = _slice(stacked, row_count * len(names), ["_ordering"], names)
-    ends = _rows_at(slices, lambda size: _tile_ends(size, tiles), F.lit(1))
-    last_keys = ends.agg(F.struct(*(F.collect_list(name).alias(name) for name in names))).scalar()
-
-    def tile(name: str) -> Column:
-        return F.when(keys[name].isNotNull(), _tile_at(keys[name], f"_last_keys.{name}")).cast("bigint").alias(name)
-
-    return kept.withColumn("_last_keys", last_keys).select(*frame.columns, *map(tile, names))
-
-
-def leaders_with_tiles(
-    frame: DataFrame, keys: Mapping[str, Column], tiles: int, *, order_by: Sequence[Column | str], count: int
-) -> DataFrame:
-    """The first ``count`` rows of :func:`with_tiles` in the given order, for keys that are never null.
-
-    A leader's tile follows from how many rows precede it, and for a few leaders one pass counts that with
-    nothing sorted or shuffled.
-    """
-    if count > _FEW_LEADERS:
-        return with_tiles(frame, keys, tiles).orderBy(*order_by).limit(count)
-    keyed = checkpoint(frame).withColumns(dict(keys))
-    leaders = keyed.orderBy(*order_by).limit(count).agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
-    positions = (
-        keyed.withColumn("_leaders", leaders)
-        .select(*keys, F.posexplode("_leaders").alias("_at", "_leader"))
-        .groupBy("_at")
-        .agg(F.count("*").alias("_size"), *(F.expr(f"count_if({name} <= _leader.{name}) AS {name}") for name in keys))
-        .withColumns({"_leader": F.get(leaders, "_at"), "_ends": _tile_ends(F.col("_size"), tiles)})
-    )
-    scored = positions.select(
-        *(f"_leader.{name}" for name in frame.columns),
-        *(_tile_at(F.col(name), "_ends").cast("bigint").alias(name) for name in keys),
-    )
-    return scored.orderBy(*order_by).limit(count)
+
+def in_slices(frame: DataFrame, *, order_by: Sequence[Column | str], group_by: Sequence[str] = ()) -> Slices:
+    """Checkpoint ``frame``, which is read several times, and cut it into slices."""
+    return Slices(*checkpoint_counted(frame), order_by=order_by, group_by=group_by)

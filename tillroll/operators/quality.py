@@ -24,7 +24,6 @@ from tillroll.operators.cleaning import (
     without_inputs,
 )
 from tillroll.operators.frames import computed_once
-from tillroll.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import as_double, sum_or_zero
+from tillroll.functions.money import as_double, line_sum_or_zero
 from tillroll.sources.tables import SCHEMAS, read_table, table_path
 from tillroll.streaming.base import StreamJob, replay
 from tillroll.streaming.boards import CustomerMetrics, DailySales, ProductBoard
@@ -24,8 +24,8 @@ def stream_load_csv_files(spark: SparkSession, data: str, output: str | None = N
     return by_export.agg(
         F.count("*").alias("row_count"),
         F.count("order_date").alias("dated_rows"),
-        as_double(sum_or_zero("sale_price")).alias("total_sales"),
-        as_double(sum_or_zero("profit")).alias("total_profit"),
+        as_double(line_sum_or_zero("sale_price")).alias("total_sales"),
+        as_double(line_sum_or_zero("profit")).alias("total_profit"),
     )
 
 

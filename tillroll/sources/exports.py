@@ -46,7 +46,8 @@ def exports_in_column(
     runs = F.posexplode(split_pieces(after_header(whole), records_per_piece)).alias("at", "body")
     spread = files.where(is_long).select(key, "header_text", runs).repartition(key, "at")
     pieces = short.unionByName(spread).withColumn("piece_start", F.col("at").cast("bigint") * records_per_piece)
-    return Exports(key, files.select(key, "header_text", F.lit(None).cast("string").alias("problem")), pieces.drop("at"))
+    no_problem = F.lit(None).cast("string").alias("problem")
+    return Exports(key, files.select(key, "header_text", no_problem), pieces.drop("at"))
 
 
 def exports_in_files(listing: DataFrame, *, key: str, piece_bytes: int = PIECE_BYTES) -> Exports:

@@ -99,19 +99,25 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Replace the table's rows and schema, and return the number of rows written."""
-        return self._write(rows, self._describe(), [], batch)
+        return self._write(self._gathered(rows), self._describe(), [], batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, leaving the stored files as they are, and return their number."""
         current = self._describe()
-        return self._write(self._conform(rows, current), current, current.folders(), batch)
+        return self._write(self._gathered(self._conform(rows, current)), current, current.folders(), batch)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable, batch: Batch | None = None) -> int:
-        """Put ``rows`` in place of the partitions with these values, also those for which there are none."""
+    def replace_partitions(
+        self, values: Iterable, rows: DataFrame, batch: Batch | None = None, *, staying: DataFrame | None = None
+    ) -> int:
+        """Put ``rows`` in place of the partitions with these values, also those for which there are none.
+
+        ``staying`` are rows read from those partitions. They lie by partition already and are not shuffled.
+        """
         current = self._describe()
         replaced = set(self._folders_of(current, values))
         kept = [folder for folder in current.folders() if folder not in replaced]
-        return self._write(self._conform(rows, current), current, kept, batch)
+        rows = self._gathered(self._conform(rows, current))
+        return self._write(rows if staying is None else staying.unionByName(rows), current, kept, batch)
 
     def folders(self) -> list[str]:
         """The folders that hold the table's files now, for tools that read them directly."""
@@ -150,6 +156,10 @@ class Table:
         reader = self.spark.read.format(version.file_format).schema(schema).option("basePath", self.path)
         return reader.load([f"{self.path}/{folder}" for folder in folders]).to(schema)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into few files, splitting one that is too large for a task."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     @staticmethod
     def _conform(rows: DataFrame, version: _Version) -> DataFrame:
         if version.schema is None:
@@ -165,9 +175,6 @@ class Table:
             return 0
         number = current.number + 1
         folder = f"write_id=v{number}-{uuid.uuid4().hex[:12]}"
-        if self.partition_by:
-            # Gathers each partition into few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
         seen = Observation()
         writer = rows.observe(seen, F.count("*").alias("rows")).write.format(self.file_format)
         writer.options(**self._write_options).partitionBy(*self.partition_by).save(f"{self.path}/{folder}")

@@ -111,10 +111,10 @@ class CustomerMetrics(StreamJob):
             F.col("profit").alias("total_profit"),
             self._bucket(),
         )
+        others = None
         if self.customers.exists():
             others = self.customers.read_partitions(seen["buckets"]).join(concerned, "customer_id", "left_anti")
-            customers = customers.unionByName(others)
-        self.customers.replace_partitions(customers, seen["buckets"], batch)
+        self.customers.replace_partitions(seen["buckets"], customers, batch, staying=others)
 
     def read(self) -> DataFrame:
         return amounts_as_doubles(self.customers.read().drop("bucket"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.config import ORDERS_TABLE
 from tillroll.jobs.ledger import CHANGE_MONTH, admit_newer, admit_unseen, change_log
 from tillroll.jobs.updates import MONTH, apply_changes, monthly_table, store_by_month
-from tillroll.operators.changes import is_usable
+from tillroll.operators.changes import MESSAGE_COLUMNS, is_usable
 from tillroll.operators.cleaning import orders_from_lines
 from tillroll.sources.store import Batch, Table
 from tillroll.streaming.base import StreamJob
@@ -31,7 +31,7 @@ class RedeliveryFilter(StreamJob):
 
 
 class ChangeMerger(StreamJob):
-    """Keeps an orders table current from the feed.
+    """Keeps an orders table current from the feed. Without :meth:`start_from`, the table starts empty.
 
     The ledger remembers cancels too, so an older change that arrives later cannot bring a line back.
     """
@@ -50,6 +50,8 @@ class ChangeMerger(StreamJob):
         return orders_from_lines(stream)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        if not self.orders.exists():
+            store_by_month(rows.drop(*MESSAGE_COLUMNS).limit(0), self.orders.path)
         if not self.orders.has(batch):
             result = apply_changes(self.orders, admit_newer(self.ledger, rows, batch), batch)
             result = replace(result, ignored_messages=rows.where(~is_usable()).count())
