@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.samples import awkward_tables, write_tables
+from tillroll.operators import joins
 from tillroll.session import build_session
+from tillroll.sources.database import CONNECTION_VARIABLE
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,40 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_real_database(monkeypatch):
+    """No test may replace a table in a database that the developer has configured."""
+    monkeypatch.delenv(CONNECTION_VARIABLE, raising=False)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes settings of the session for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
+
+
+@pytest.fixture
+def large_joins(monkeypatch):
+    """Runs a test as if every join side were too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 10)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Runs a test as it is, and again with ``large_joins``."""
+    if request.param == "shuffled":
+        request.getfixturevalue("large_joins")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

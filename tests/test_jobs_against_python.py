@@ -1,12 +1,13 @@
 """The jobs on CSV text and archives, which SQL cannot state, return what plain Python makes of each file."""
 
 import re
+from collections import defaultdict
 
 import pytest
 
 from tests import plain_python as plain
-from tests.compare import assert_rows
-from tillroll.plans import loading, quality, streams
+from tests.compare import assert_rows, duck
+from tillroll.plans import loading, quality, sql, streams
 
 
 @pytest.fixture(params=["delivered", "awkward", "empty"])
@@ -39,6 +40,13 @@ def test_csv_files_to_orders_table(spark, folder, exports):
     assert_rows(loading.csv_files_to_orders_table(spark, folder), expected)
 
 
+def test_current_files_to_orders_table(spark, folder, exports):
+    decisions = duck(folder).execute(sql.statement("latest_file_deliveries")).fetchall()
+    current = [key for key, _, decision, _ in decisions if decision == "load"]
+    expected = [(key, *order) for key in current for order in exports[key].orders()]
+    assert_rows(loading.current_files_to_orders_table(spark, folder), expected)
+
+
 def test_stream_load_csv_files(spark, folder, exports):
     expected = [
         (
@@ -63,6 +71,16 @@ def test_normalise_headers(spark, folder, exports):
     assert_rows(quality.normalise_headers(spark, folder), expected)
 
 
+def test_export_layouts(spark, folder, exports):
+    arrivals = defaultdict(list)
+    for row in plain.table_rows(folder, "order_files"):
+        export = exports[row["file_id"]]
+        arrivals[tuple(export.names), export.accepted].append(row["received_at"])
+    expected = [(",".join(names), sound, len(at), min(at), max(at)) for (names, sound), at in arrivals.items()]
+    layouts = quality.export_layouts(spark, folder)
+    assert_rows(layouts.withColumn("fault", layouts.fault.isNull()), expected)
+
+
 def test_validate_csv_files(spark, folder, exports):
     expected = [
         (

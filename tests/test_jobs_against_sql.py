@@ -6,13 +6,11 @@ from tests.compare import assert_rows, duck
 from tillroll.jobs.reporting import standard_reports
 from tillroll.plans import sql
 from tillroll.plans.catalogue import all_jobs
-from tillroll.sources.database import CONNECTION_VARIABLE
 
 
 @pytest.mark.parametrize("tables", ["delivered", "awkward", "empty"])
 @pytest.mark.parametrize("name", sql.names())
-def test_job_returns_what_its_statement_says(spark, request, monkeypatch, name, tables):
-    monkeypatch.delenv(CONNECTION_VARIABLE, raising=False)
+def test_job_returns_what_its_statement_says(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     expected = duck(folder).execute(sql.statement(name))
 

@@ -1,15 +1,15 @@
-"""Dirt in typed order lines that would distort the reports: repeats, misspelt labels and wrong prices."""
+"""Dirt in typed order lines that would distort the reports: repeats, wrong or misspelt labels and wrong prices."""
 
 import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analyses.measures import having
+from tillroll.analyses.measures import having, line_totals
 from tillroll.functions.money import as_double
-from tillroll.operators.joins import KeyFacts
+from tillroll.operators.joins import KeyFacts, broadcast_if_small, checkpoint_sized
 from tillroll.operators.ordering import sort_key
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.workspace import checkpoint
@@ -69,6 +69,30 @@ def spelling_variants(lines: DataFrame, *, columns: Sequence[str] = LABEL_COLUMN
     return variants.select("column_name", "spelling", "line_count", "preferred")
 
 
+def with_preferred_spellings(lines: DataFrame, *, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """The lines with each of their :func:`spelling_variants` replaced by the most common one."""
+    misspelt = checkpoint(spelling_variants(lines, columns=columns).where(F.col("spelling") != F.col("preferred")))
+    for name in columns:
+        corrections, size = checkpoint_sized(misspelt.where(F.col("column_name") == name))
+        if size:
+            joined = lines.join(broadcast_if_small(corrections, size), F.col(name) == F.col("spelling"), "left")
+            lines = joined.withColumn(name, F.coalesce("preferred", name)).select(lines.columns)
+    return lines
+
+
+def misfiled_products(orders: DataFrame, *, group: str = "category") -> DataFrame:
+    """Sales booked under another group than most of the product's lines, differences of case and padding aside."""
+    most_lines_first = Window.partitionBy("product_id").orderBy(F.desc("lines"), group)
+    filed = line_totals(having(orders, "product_id", group), "product_id", group).select(
+        "product_id",
+        group,
+        F.first(group).over(most_lines_first).alias(f"usual_{group}"),
+        F.col("lines").alias("line_count"),
+        as_double("sales").alias("total_sales"),
+    )
+    return filed.where(F.lower(F.trim(group)) != F.lower(F.trim(f"usual_{group}")))
+
+
 def price_outliers(lines: DataFrame, *, factor: int = 3) -> DataFrame:
     """Lines whose list price is off by more than ``factor`` from the exact median price of their product."""
     priced = having(lines, "product_id").where(F.col("list_price") > 0)

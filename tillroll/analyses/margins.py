@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analyses.measures import amounts_as_doubles, having, line_totals
-from tillroll.functions.money import as_double, comparable_ratio, line_sum, percent, ratio
+from tillroll.analyses.measures import amounts_as_doubles, having, line_totals, order_year
+from tillroll.functions.money import as_double, comparable_ratio, line_sum, line_sum_or_zero, percent, ratio
 from tillroll.operators.joins import KeyFacts
 from tillroll.workspace import checkpoint
 
@@ -99,3 +99,19 @@ def ship_mode_margin_gap(orders: DataFrame) -> DataFrame:
             percent(F.sum("expected_profit"), F.sum("sales")).alias("expected_margin_pct"),
         )
     )
+
+
+def refund_rates(lines: DataFrame, *, group: str = "sub_category") -> DataFrame:
+    """How much of each group's yearly sales is paid back. A refund is a line with a negative list price."""
+    sold, refunded = F.col("list_price") > 0, F.col("list_price") < 0
+    years = (
+        having(lines, "sale_price")
+        .groupBy(group, order_year())
+        .agg(
+            F.count_if(sold).alias("sold_lines"),
+            F.count_if(refunded).alias("refund_lines"),
+            line_sum_or_zero(F.when(sold, F.col("sale_price"))).alias("gross_sales"),
+            line_sum_or_zero(F.when(refunded, -F.col("sale_price"))).alias("refunds"),
+        )
+    )
+    return years.withColumn("refund_pct", percent("refunds", "gross_sales")).transform(amounts_as_doubles)

@@ -31,8 +31,9 @@ def leaves_line() -> Column:
     return F.col("change_kind") != "cancel"
 
 
-def latest_per_line(changes: DataFrame) -> DataFrame:
-    return first_per_group(changes, group_by=["line_id"], order_by=[F.desc(name) for name in CHANGE_ORDER])
+def latest_per_line(changes: DataFrame, *within: str) -> DataFrame:
+    """The latest change of each line, overall or for each value of the columns ``within``."""
+    return first_per_group(changes, group_by=["line_id", *within], order_by=[F.desc(name) for name in CHANGE_ORDER])
 
 
 def winning_changes(feed: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import split_fields, split_records
+from tillroll.functions.csv_text import header_record, split_fields, split_records
 from tillroll.functions.dates import DAY_FIRST, MONTH_FIRST, YEAR_FIRST, read_date_as
 from tillroll.functions.money import or_zero
 from tillroll.functions.text import NULL_MARKERS, clean_header, is_integer, is_number, without_marker
 from tillroll.operators.cleaning import REQUIRED_COLUMNS
 from tillroll.operators.frames import computed_once
 from tillroll.operators.joins import KeyFacts
+from tillroll.operators.ranking import first_per_group
 from tillroll.sources.exports import Exports
 from tillroll.workspace import checkpoint
 
@@ -195,7 +196,23 @@ def date_formats(
     )
 
 
-def current_deliveries(deliveries: DataFrame) -> DataFrame:
+def header_layouts(deliveries: DataFrame) -> DataFrame:
+    """Each list of clean headers in use, when it was first and last delivered, and its ``fault``, if any."""
+    files = _with_names(deliveries.select("received_at", header_record(F.col("csv_text")).alias("header_text")))
+    return files.groupBy(F.array_join("names", ",").alias("layout"), _header_fault().alias("fault")).agg(
+        F.count("*").alias("file_count"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )
+
+
+def current_file_ids(deliveries: DataFrame) -> DataFrame:
+    """The ``file_id`` of the latest delivery of each export, found without reading any text."""
+    latest_first = [F.desc("received_at"), F.desc("file_id")]
+    return first_per_group(deliveries, group_by=["file_name"], order_by=latest_first).select("file_id")
+
+
+def delivery_decisions(deliveries: DataFrame) -> DataFrame:
     """Whether each delivery of an export is the one to ``load``, a ``duplicate`` of it, or ``superseded``.
 
     Contents are compared by their SHA-256, so that no text is shuffled.

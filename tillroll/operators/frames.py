@@ -19,6 +19,12 @@ def nested_as_json(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.to_json(named(name)) for name in nested})
 
 
+def spread_over_cores(stored: DataFrame, key: str) -> DataFrame:
+    """Share out rows that are costly to process if their files give fewer tasks than there are cores."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session runs a shuffled stage with."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -65,7 +65,7 @@ class Slices:
         self._so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
         halvings = (min(task_count(stored.sparkSession) * _SLICES_PER_TASK, MAX_SLICES) - 1).bit_length()
-        rows = stored.withColumn(_GROUP, sort_key(*group_by)).withColumn(_KEY, sort_key(_GROUP, *order_by))
+        rows = computed_once(stored, **{_GROUP: sort_key(*group_by)}).withColumn(_KEY, sort_key(_GROUP, *order_by))
         starts = _sample_boundaries(rows.select(_KEY), row_count, 2**halvings)
         key_type = rows.schema[_KEY].dataType.toNullable()
 

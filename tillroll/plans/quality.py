@@ -11,7 +11,7 @@ from tillroll.operators import exports, quality
 from tillroll.operators.free_dates import recover_dates
 from tillroll.sources.exports import Exports, exports_in_column
 from tillroll.sources.store import Table
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_priced_lines, read_table
 from tillroll.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,11 @@ def normalise_headers(spark: SparkSession, data: str) -> DataFrame:
     return exports.header_columns(_delivered_exports(spark, data)).drop("accepted")
 
 
+def export_layouts(spark: SparkSession, data: str) -> DataFrame:
+    """The header layouts in use and since when, to see when a shop changed its export and whether that loads."""
+    return exports.header_layouts(read_table(spark, data, "order_files"))
+
+
 def validate_csv_files(spark: SparkSession, data: str) -> DataFrame:
     """Each export's shape, ragged records and missing columns, and whether a load would accept it."""
     return exports.validate(_delivered_exports(spark, data))
@@ -61,7 +66,7 @@ def infer_file_date_format(spark: SparkSession, data: str, output: str | None =
 
 def latest_file_deliveries(spark: SparkSession, data: str) -> DataFrame:
     """Which delivery of each export to load, so that one sent again does not double the orders."""
-    return exports.current_deliveries(read_table(spark, data, "order_files"))
+    return exports.delivery_decisions(read_table(spark, data, "order_files"))
 
 
 def run_report(spark: SparkSession, data: str) -> DataFrame:
@@ -115,6 +120,18 @@ def label_spelling_variants(spark: SparkSession, data: str) -> DataFrame:
     return audits.spelling_variants(read_table(spark, data, "order_lines"))
 
 
+def standardise_labels(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Store and return the lines with every label in its usual spelling, so that report groups no longer split."""
+    repaired = Table(spark, f"{output or new_folder(spark, 'labels')}/standardised_lines")
+    repaired.replace(audits.with_preferred_spellings(read_table(spark, data, "order_lines")))
+    return repaired.read()
+
+
+def misfiled_products(spark: SparkSession, data: str) -> DataFrame:
+    """Sales booked under another category than the product's usual one, which distort the category reports."""
+    return audits.misfiled_products(read_priced_lines(spark, data))
+
+
 def price_outliers(spark: SparkSession, data: str) -> DataFrame:
     """Lines priced at more than three times, or less than a third of, their product's median."""
     return audits.price_outliers(read_table(spark, data, "order_lines"))

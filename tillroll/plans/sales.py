@@ -59,3 +59,8 @@ def discount_band_margins(spark: SparkSession, data: str) -> DataFrame:
 def ship_mode_margin_gap(spark: SparkSession, data: str) -> DataFrame:
     """Each ship mode's margin beside the one that the products it carries would explain."""
     return margins.ship_mode_margin_gap(read_priced_lines(spark, data))
+
+
+def refund_rates(spark: SparkSession, data: str) -> DataFrame:
+    """Gross sales and refunds by sub-category and year, which the other reports show only netted."""
+    return margins.refund_rates(read_priced_lines(spark, data))

@@ -5,10 +5,11 @@ A table that ``output`` holds already is updated; otherwise it starts as ``order
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.analyses import restatements
 from tillroll.jobs import updates
 from tillroll.operators.changes import version_history
 from tillroll.sources.store import Batch, Table
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_priced_lines, read_table
 from tillroll.workspace import new_folder
 
 
@@ -38,6 +39,11 @@ def refresh_changed_months(spark: SparkSession, data: str, output: str | None =
     return updates.restate_months(_stored_by_month(spark, data, output), read_table(spark, data, "order_feed"))
 
 
+def monthly_restatements(spark: SparkSession, data: str) -> DataFrame:
+    """How each month of changes moved each month's lines and sales, to tell when a month's figures are final."""
+    return restatements.monthly_restatements(read_priced_lines(spark, data), read_table(spark, data, "order_feed"))
+
+
 def incremental_product_totals(
     spark: SparkSession, data: str, output: str | None = None, *, batches: int = 2
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import BadInputError
-from tillroll.operators.frames import task_count
+from tillroll.operators.frames import spread_over_cores, task_count
 from tillroll.sources.files import HadoopFiles
 from tillroll.sources.task_files import create_file, for_each_file, landed_name, list_files, open_file
 from tillroll.workspace import checkpoint, send_with_tasks
@@ -97,7 +97,7 @@ def unpack_archives(
     root = HadoopFiles(archives.sparkSession, landing).make_root()
     unpack = partial(_unpack, key=key, member=member, landing=root)
     adds = "status string, csv_path string, csv_size bigint, csv_sha256 string"
-    unpacked = checkpoint(for_each_file(archives, unpack, adds, drops=["zip_bytes"]))
+    unpacked = checkpoint(for_each_file(spread_over_cores(archives, key), unpack, adds, drops=["zip_bytes"]))
     if fail_fast and (bad := unpacked.where(F.col("status") != "ok").orderBy(key).first()):
         name = f" ({bad.file_name})" if "file_name" in bad else ""
         raise BadInputError(f"archive {bad[key]}{name} cannot be unpacked: {bad.status}")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import after_header, header_record, split_pieces
-from tillroll.operators.frames import computed_once
+from tillroll.operators.frames import computed_once, spread_over_cores
 from tillroll.sources.csv_ranges import PIECE_BYTES, locate_pieces, read_pieces
 from tillroll.sources.files import HadoopFiles
 from tillroll.sources.task_files import create_file, for_each_file, landed_name
+from tillroll.workspace import checkpoint
 
 # Text up to this size is parsed where it is read; longer text is cut into pieces and spread.
 LONG_TEXT_BYTES = 2**20
@@ -58,16 +59,17 @@ def exports_in_files(listing: DataFrame, *, key: str, piece_bytes: int = PIECE_B
     return Exports(key, files, read_pieces(located).select(key, "header_text", "piece_start", "body"))
 
 
-def land_exports(deliveries: DataFrame, folder: str, *, key: str = "file_id", text: str = "csv_text") -> int:
-    """Write each delivery to ``<folder>/<key>.csv``, null as an empty file, and return their number."""
+def land_exports(deliveries: DataFrame, folder: str, *, key: str = "file_id", text: str = "csv_text") -> DataFrame:
+    """Write each delivery to ``<folder>/<key>.csv``, null as an empty file, and list their ``path`` and ``size``."""
     root = HadoopFiles(deliveries.sparkSession, folder).make_root()
 
     def land(row: dict) -> dict:
-        with create_file(f"{root}/{landed_name(row[key])}") as file:
-            return {"size": file.write(row["content"] or b"")}
+        path = f"{root}/{landed_name(row[key])}"
+        with create_file(path) as file:
+            return {"path": path, "size": file.write(row["content"] or b"")}
 
-    contents = deliveries.select(key, F.col(text).cast("binary").alias("content"))
-    return for_each_file(contents, land, "size bigint", drops=["content"]).count()
+    contents = spread_over_cores(deliveries.select(key, F.col(text).cast("binary").alias("content")), key)
+    return checkpoint(for_each_file(contents, land, "path string, size bigint", drops=["content"]))
 
 
 def read_uniform_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
