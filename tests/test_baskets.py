@@ -50,6 +50,12 @@ def test_a_basket_of_the_whole_catalogue_is_counted_without_listing_its_pairs(sp
     assert_rows(baskets.frequent_pairs(), [("1", "2", 3)])
 
 
+def test_baskets_of_many_copies_do_not_take_the_place_of_the_truly_wide_one(spark):
+    everything = spark.range(200_000).select(F.lit(-1).alias("basket"), F.col("id").cast("string").alias("item"))
+    copies = spark.range(900_000).select((F.col("id") % 3).alias("basket"), F.expr("string(id % 2) AS item"))
+    assert_rows(Baskets(everything.unionByName(copies), 3).frequent_pairs(), [("0", "1", 4)])
+
+
 def test_components_follow_long_chains_stars_and_rings(spark, either_join):
     nodes = random.Random(7).sample(range(1000), 90)
     chain, star, ring = nodes[:50], nodes[50:80], nodes[80:]

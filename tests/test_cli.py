@@ -6,11 +6,12 @@ from contextlib import closing
 import pyarrow.parquet as pq
 
 from tests.compare import assert_rows, rows_of
-from tests.samples import HEADER, arrow_table, line, message, priced, zipped
+from tests.samples import HEADER, arrow_table, day, line, message, priced, zipped
 from tillroll.cli import main
 from tillroll.jobs.reporting import read_report
 from tillroll.jobs.scripts import run_script
 from tillroll.plans.catalogue import all_jobs
+from tillroll.sources.database import CONNECTION_VARIABLE
 from tillroll.streaming.boards import DailySales
 
 EXPORT = f"{HEADER},Product Id\n2022-04-01,10,20,5,kettle\n03/04/2023,30,0,5,kettle\n2023-04-05,1,0,0,?\n"
@@ -32,6 +33,24 @@ def test_an_archive_is_loaded_reported_on_and_queried(spark, tmp_path, capsys):
         assert connection.execute("SELECT count(*), count(product_id) FROM df_orders").fetchone() == (3, 2)
 
 
+def test_reports_can_be_made_from_a_database_that_another_tool_filled(spark, tmp_path, monkeypatch):
+    labels = ", ".join(f"{name} TEXT" for name in ("product_id", "region", "category", "sub_category", "ship_mode"))
+    with closing(sqlite3.connect(tmp_path / "old.db")) as connection:
+        connection.executescript(
+            f"""
+            CREATE TABLE sales (customer_id BIGINT, order_date DATETIME, sale_price FLOAT, profit FLOAT, {labels});
+            INSERT INTO sales (customer_id, order_date, sale_price, profit)
+            VALUES (7, '2023-03-01 00:00:00.000000', 0.1, NULL), (7, '2022-01-31 00:00:00.000000', 0.2, 2);
+            """
+        )
+    monkeypatch.setenv(CONNECTION_VARIABLE, f"sqlite:///{tmp_path}/old.db")
+
+    assert main(["report", str(tmp_path), "--database", "--table", "sales"]) == 0
+
+    best = read_report(spark, f"{tmp_path}/reports", "rfm_top_customers")
+    assert_rows(best, [(7, day("2023-03-01"), 2, 0.3, 2.0, 1, 1, 1)])
+
+
 def test_a_missing_source_gives_a_message_and_a_failing_status(spark, tmp_path, caplog):
     assert main(["load", str(tmp_path / "absent.csv"), str(tmp_path)]) == 1
     assert "absent.csv" in caplog.text and "Traceback" not in caplog.text

@@ -69,7 +69,7 @@ def test_without_customers_the_other_seven_reports_are_still_written(spark, tmp_
     lines = frame(spark, "order_lines", [line(price, product_id=str(price)) for price in (1, 3, 2)])
     table = load.load_lines(lines.drop("customer_id"), LoadConfig(str(tmp_path)))
     with pytest.raises(StageError, match="rfm_top_customers.*customer_id"):
-        reporting.write_reports(table, str(tmp_path), ReportConfig(top_products=2, base_year=2020))
+        reporting.write_reports(table.read(), str(tmp_path), ReportConfig(top_products=2, base_year=2020))
 
     written = [name for name in reporting.standard_reports() if Table(spark, f"{tmp_path}/{name}").exists()]
     assert len(written) == 7

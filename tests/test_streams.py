@@ -1,5 +1,6 @@
 """Streams reach the same result whatever the order of arrival, and when stopped in the middle of a batch."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -99,3 +100,13 @@ def test_a_refund_takes_a_product_off_the_board(spark, tmp_path, deliver):
     assert_rows(job.read().select("product_id"), [("a",)])
     deliver(job, arrow_table("order_lines", [line(-9, product_id="a")]))
     assert_rows(job.read().select("product_id"), [("b",)])
+
+
+def test_a_file_written_long_before_it_arrives_is_still_taken(spark, tmp_path, deliver):
+    job = QualityMonitor(spark, str(tmp_path))
+    deliver(job, arrow_table("order_feed", [message(1, "new", 7, minute=1)]))
+    late = tmp_path / "inbox" / "late.parquet"
+    pq.write_table(arrow_table("order_feed", [message(2, "new", 8, minute=1)]), late)
+    os.utime(late, (1e9, 1e9))
+    deliver(job)
+    assert job.read().count() == 2

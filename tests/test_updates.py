@@ -1,5 +1,6 @@
 """Applying the feed in batches: what is reported, what is rewritten, and what a repeat or a stop does."""
 
+import datetime
 from decimal import Decimal
 
 import pytest
@@ -77,3 +78,11 @@ def test_totals_count_a_repeated_or_stopped_batch_once(tmp_path, either_join, li
     for batch in (first, second, (feed, Batch("the whole feed again", 0))):
         resumed.apply(*batch)
     assert_rows(resumed.read(), [("a", 3, 25.0, 25.0), ("d", 1, None, None)])
+
+
+def test_batches_hold_every_message_once_however_far_off_a_clock_is(spark):
+    moments = [datetime.datetime.min, datetime.datetime(1969, 12, 31, 23, 59), datetime.datetime.max]
+    feed = frame(spark, "order_feed", [{"message_id": at, "received_at": when} for at, when in enumerate(moments)])
+    batches = updates.batches_of_days(feed, 6)
+    assert list(batches) == sorted(batches)
+    assert [row.message_id for batch in batches.values() for row in batch.collect()] == [0, 1, 2]

@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analyses.measures import amounts_as_doubles, having, in_year
+from tillroll.analyses.measures import amounts_as_doubles, having, in_year, line_totals
 from tillroll.config import BASE_YEAR, COMPARE_YEAR
 from tillroll.functions.dates import in_years, month_label, month_number
-from tillroll.functions.money import as_double, line_sum, line_sum_or_zero, percent, ratio, sum_or_zero
-from tillroll.operators.series import with_gaps_filled
+from tillroll.functions.money import as_double, line_sum, line_sum_or_zero, or_zero, percent, ratio, sum_or_zero
 from tillroll.workspace import checkpoint_measured
 
 # Saturday and Sunday, counting from Monday as 0.
 WEEKEND = (5, 6)
 
 
+def _sales_of_every_month(orders: DataFrame, group: str) -> DataFrame:
+    """A row for each group and each month from the table's first to its last."""
+    totals = line_totals(having(orders, "order_date"), group, month_number("order_date").alias("month"))
+    sales, span = checkpoint_measured(totals.select(group, "month", "sales"), first=F.min("month"), last=F.max("month"))
+    months = F.sequence(F.lit(span["first"]).cast("int"), F.lit(span["last"]).cast("int"))
+    blanks = sales.select(group).distinct().withColumn("month", F.explode(months))
+    padded = sales.unionByName(blanks, allowMissingColumns=True)
+    return padded.groupBy(group, "month").agg(sum_or_zero("sales").alias("monthly_sales"))
+
+
 def month_over_month(orders: DataFrame, *, group: str = "sub_category") -> DataFrame:
     """Each group's monthly sales against the month before and the same month a year before."""
-    months = (
-        having(orders, "order_date")
-        .groupBy(group, month_number("order_date").alias("month"))
-        .agg(line_sum("sale_price").alias("monthly_sales"))
-    )
     by_month = Window.partitionBy(group).orderBy("month")
-    compared = with_gaps_filled(months, group=group, period="month", value="monthly_sales").select(
+    compared = _sales_of_every_month(orders, group).select(
         group,
         month_label(F.col("month")).alias("year_month"),
         "monthly_sales",
@@ -39,20 +43,29 @@ def month_over_month(orders: DataFrame, *, group: str = "sub_category") -> DataF
 def volume_anomalies(
     orders: DataFrame, *, group: str = "region", weeks: int = 8, factor: int = 2, least_usual: int = 2
 ) -> DataFrame:
-    """Days with far more or fewer lines than the median of the same weekday in the weeks before."""
-    days = (
-        having(orders, "order_date")
-        .groupBy(group, F.unix_date("order_date").alias("day"))
-        .agg(F.count("*").alias("line_count"))
+    """Days with far more or fewer lines than the median of the same weekday in the weeks before.
+
+    Each day with lines hands its count to the days that look back on it, so empty stretches cost nothing.
+    """
+    days, span = checkpoint_measured(
+        having(orders, "order_date").groupBy(group, "order_date").agg(F.count("*").alias("lines")),
+        first=F.unix_date(F.min("order_date")) + 7 * weeks,
+        last=F.unix_date(F.max("order_date")),
+    )
+    own = F.col("days_later") == 0
+    judged = (
+        days.withColumn("days_later", F.explode(F.lit(list(range(0, 7 * weeks + 1, 7)))))
+        .groupBy(group, F.date_add("order_date", "days_later").alias("order_date"))
+        .agg(
+            sum_or_zero(F.when(own, F.col("lines"))).alias("line_count"),
+            F.sort_array(F.collect_list(F.when(~own, F.col("lines"))), asc=False).alias("earlier"),
+        )
+        .where(F.unix_date("order_date").between(span["first"], span["last"]))
     )
-    weeks_before = Window.partitionBy(group, F.pmod("day", F.lit(7))).orderBy("day").rowsBetween(-weeks, -1)
-    middle = F.get("earlier", (weeks - 1) // 2) + F.get("earlier", weeks // 2)
+    middle = or_zero(F.get("earlier", (weeks - 1) // 2)) + or_zero(F.get("earlier", weeks // 2))
     count, usual = F.col("line_count"), F.col("usual_count")
     return (
-        with_gaps_filled(days, group=group, period="day", value="line_count")
-        .withColumn("earlier", F.sort_array(F.collect_list("line_count").over(weeks_before)))
-        .where(F.size("earlier") == weeks)
-        .select(group, F.date_from_unix_date("day").alias("order_date"), count, (middle / 2).alias("usual_count"))
+        judged.select(group, "order_date", count, (middle / 2).alias("usual_count"))
         .withColumn("anomaly", F.when(count > usual * factor, "high").when(count * factor < usual, "low"))
         .where((usual >= least_usual) & F.col("anomaly").isNotNull())
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import tillroll
 from tillroll.config import ORDERS_TABLE, LoadConfig, ReadingRules, ReportConfig
@@ -29,6 +29,7 @@ from tillroll.streaming.base import read_inbox
 from tillroll.streaming.boards import CustomerMetrics, DailySales, ProductBoard
 from tillroll.streaming.changes import ChangeMerger, RedeliveryFilter
 from tillroll.streaming.ingest import ExportLoader, QualityMonitor
+from tillroll.workspace import write_through
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +61,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         configured_database(spark, options.target).replace(loaded.orders.read(), options.table)
 
 
+def _orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if not options.database:
+        return load.orders_table(spark, LoadConfig(options.target, options.table)).read()
+    # The database is read once, so that all statements see the same rows.
+    stored = configured_database(spark, options.target).read(spark, options.table)
+    return write_through(stored.withColumn("order_date", stored["order_date"].cast("date")), "orders")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     config = ReportConfig(**{field.name: getattr(options, field.name) for field in dataclasses.fields(ReportConfig)})
-    folder = f"{options.target}/reports"
-    reporting.write_reports(load.orders_table(spark, LoadConfig(options.target, options.table)), folder, config)
+    folder = f"{options.target}/{reporting.REPORTS}"
+    reporting.write_reports(_orders(spark, options), folder, config)
     for name in reporting.standard_reports():
         print(name)
         reporting.read_report(spark, folder, name).show(options.show, truncate=False)
@@ -71,8 +80,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     script = Path(options.script).read_text(encoding="utf-8") if options.script else sys.stdin.read()
-    orders = load.orders_table(spark, LoadConfig(options.target, options.table)).read()
-    for result in run_script(orders, script, view=options.table):
+    for result in run_script(_orders(spark, options), script, view=options.table):
         result.show(options.show, truncate=False)
 
 
@@ -117,19 +125,20 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--fail-fast", action="store_true", help="stop at bad input instead of listing it")
     command.add_argument("--database", action="store_true", help=f"also load the database in {CONNECTION_VARIABLE}")
 
-    command = commands.add_parser("report", help="write and print the eight standard reports")
+    loaded = argparse.ArgumentParser(add_help=False)
+    loaded.add_argument("target", help="the folder that was loaded")
+    loaded.add_argument("--table", default=ORDERS_TABLE, help="the name of the orders table")
+    loaded.add_argument("--database", action="store_true", help=f"read it from the database in {CONNECTION_VARIABLE}")
+
+    command = commands.add_parser("report", parents=[loaded], help="write and print the eight standard reports")
     command.set_defaults(action=_report)
-    command.add_argument("target", help="the folder that was loaded")
-    command.add_argument("--table", default=ORDERS_TABLE, help="the name of the orders table")
     for field in dataclasses.fields(ReportConfig):
         flag = f"--{field.name.replace('_', '-')}"
         command.add_argument(flag, type=int, default=field.default, metavar="N", help="default: %(default)s")
 
-    command = commands.add_parser("sql", help="run a script of SQL statements against the orders table")
+    command = commands.add_parser("sql", parents=[loaded], help="run SQL statements against the orders table")
     command.set_defaults(action=_sql)
-    command.add_argument("target", help="the folder that was loaded")
     command.add_argument("script", nargs="?", help="a file of statements; standard input by default")
-    command.add_argument("--table", default=ORDERS_TABLE, help="the name of the orders table")
 
     commands.add_parser("jobs", help="list the ready-made jobs")
 

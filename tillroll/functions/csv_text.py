@@ -10,8 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_QUOTED = f'"{_IN_QUOTES}"'
+_FIELD = f"(?:{_QUOTED})?+[^,]*+"
+# Runs of plain text, quoted fields, and the quotes and carriage returns that neither start nor end anything.
+_RECORD = rf'(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n))*+'
 _BLANK_LINES = r"(?:\r?\n)*+"
 _NEXT_RECORD = rf"{_BLANK_LINES}(?!\z)({_RECORD})"
 _BYTE_ORDER_MARK = r"\x{FEFF}"

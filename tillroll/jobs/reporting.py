@@ -17,6 +17,8 @@ from tillroll.sources.store import Batch, Table
 
 log = logging.getLogger(__name__)
 
+# The sub-folder of a load's target that holds the reports.
+REPORTS = "reports"
 # A folder of files has no order, so each stored row says where it belongs: sort by this column.
 POSITION = "position"
 # ``monotonically_increasing_id`` counts within a partition in this many bits and puts its number above them.
@@ -60,20 +62,22 @@ def write_report(report: DataFrame, folder: str, name: str, run: Batch | None =
     )
 
 
-def write_reports(table: Table, folder: str, config: ReportConfig = DEFAULT_REPORTS, run: Batch | None = None) -> None:
-    """Replace each report in ``folder``, all from the same state of the table.
+def write_reports(
+    orders: DataFrame, folder: str, config: ReportConfig = DEFAULT_REPORTS, run: Batch | None = None
+) -> None:
+    """Replace each report in ``folder``. As one ``Table.read()`` never changes, all see the same ``orders``.
 
     A report that fails, say for lack of a column, does not keep the others from being written. Those that
     this ``run`` wrote before a stop are not computed again.
     """
-    orders = table.read()
+    spark = orders.sparkSession
 
     def write(name: str, report: Report) -> None:
-        if not Table(table.spark, f"{folder}/{name}").has(run):
+        if not Table(spark, f"{folder}/{name}").has(run):
             with stage(f"report {name}"):
                 write_report(report.build(orders), folder, name, run)
 
-    side_by_side(table.spark, {name: partial(write, name, report) for name, report in standard_reports(config).items()})
+    side_by_side(spark, {name: partial(write, name, report) for name, report in standard_reports(config).items()})
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -122,6 +126,6 @@ def records_to_reports(
     else:
         with stage("transform and load"):
             load_records(raw, config, run)
-    folder = f"{config.target}/reports"
-    write_reports(orders_table(spark, config), folder, report_config, run)
+    folder = f"{config.target}/{REPORTS}"
+    write_reports(orders_table(spark, config).read(), folder, report_config, run)
     return folder

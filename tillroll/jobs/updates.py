@@ -123,24 +123,21 @@ def restate_months(table: Table, feed: DataFrame) -> DataFrame:
 
 
 def batches_of_days(feed: DataFrame, count: int) -> dict[int, DataFrame]:
-    """The feed cut into at most ``count`` runs of whole days of arrival, by the ordinal of their last day.
+    """The feed cut into at most ``count`` runs of whole days of arrival, by the number of their last day.
 
     A feed that has grown since it was last applied thus yields higher numbers exactly for its new days.
     """
     arrival = F.col("received_at")
-    first, last = feed.agg(F.min(arrival).cast("date"), F.max(arrival).cast("date")).first()
+    day = F.unix_date(arrival.cast("date"))
+    first, last = feed.agg(F.min(day), F.max(day)).first()
     if first is None:
         return {}
-    days = (last - first).days + 1
-    cuts = sorted({days * cut // count for cut in range(count + 1)})
+    cuts = sorted({first + (last + 1 - first) * cut // count for cut in range(count + 1)})
 
-    def midnight(offset: int) -> Column:
-        return F.date_add(F.lit(first), offset).cast("timestamp_ntz")
+    def arrived_before(cut: int) -> Column:
+        return arrival < F.date_from_unix_date(F.lit(cut)).cast("timestamp_ntz")
 
-    return {
-        first.toordinal() + end - 1: feed.where((arrival >= midnight(start)) & (arrival < midnight(end)))
-        for start, end in pairwise(cuts)
-    }
+    return {end - 1: feed.where(arrived_before(end) & ~arrived_before(start)) for start, end in pairwise(cuts)}
 
 
 class StoredTotals:

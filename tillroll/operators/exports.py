@@ -51,6 +51,16 @@ def _has_surplus() -> Column:
     return F.size("fields") > F.col("width")
 
 
+def _place_of(name: Column | str) -> Column:
+    """The number of the field under this clean header, counted from 1; null if there is none."""
+    place = F.array_position("names", name).cast("int")
+    return F.when(place > 0, place)
+
+
+def _field_at(place: Column | str) -> Column:
+    return F.try_element_at("fields", place)
+
+
 def _accepted_pieces(exports: Exports) -> DataFrame:
     return _with_names(exports.pieces).where(_header_fault().isNull())
 
@@ -94,16 +104,12 @@ def aligned_records(
     go into a map, which is null for files that have none.
     """
     wanted = F.lit(list(columns))
-    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    places = F.transform(wanted, _place_of)
     pieces = computed_once(_accepted_pieces(exports), places=places, others=F.array_except("names", wanted))
-    fields = [F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(columns)]
+    fields = [_field_at(F.col("places")[at]).alias(name) for at, name in enumerate(columns)]
     if keep_others:
-
-        def value(name: Column) -> Column:
-            return without_marker(F.get("fields", F.array_position("names", name).cast("int") - 1), markers)
-
-        others = F.map_from_arrays("others", F.transform("others", value))
-        fields.append(F.when(F.size("others") > 0, others).alias(OTHER_FIELDS))
+        values = F.transform("others", lambda name: without_marker(_field_at(_place_of(name)), markers))
+        fields.append(F.when(F.size("others") > 0, F.map_from_arrays("others", values)).alias(OTHER_FIELDS))
     return _split(pieces).where(~_has_surplus()).select(exports.key, *fields)
 
 
@@ -146,7 +152,7 @@ def column_types(exports: Exports, *, markers: Sequence[str] = NULL_MARKERS) ->
     kinds = ["integer", "float", "text"]
     kind = F.when(value.isNull(), 1).when(~is_number(value), 2).when(is_integer(value), 0).otherwise(1)
     return (
-        cells.withColumn("value", without_marker(F.try_element_at("fields", F.col("column_no")), markers))
+        cells.withColumn("value", without_marker(_field_at("column_no"), markers))
         .groupBy(exports.key, F.col("column_no").cast("bigint").alias("column_no"))
         .agg(
             F.get(F.lit(kinds), F.max(kind)).alias("inferred_type"),
@@ -168,8 +174,8 @@ def date_formats(
     """
     one_date_column = F.size("names") - F.size(F.array_remove("names", "order_date")) == 1
     pieces = _with_names(exports.pieces).where(one_date_column)
-    records = _split(computed_once(pieces, place=F.array_position("names", "order_date").cast("int") - 1))
-    values = computed_once(records.where(~_has_surplus()), text=without_marker(F.get("fields", "place"), markers))
+    records = _split(computed_once(pieces, place=_place_of("order_date")))
+    values = computed_once(records.where(~_has_surplus()), text=without_marker(_field_at("place"), markers))
     days = {f"day_{at}": read_date_as(F.col("text"), date_format) for at, date_format in enumerate(formats)}
     first_fit = F.coalesce(*(F.when(F.col(day).isNotNull(), at) for at, day in enumerate(days)))
     results = (

@@ -33,19 +33,15 @@ class Baskets:
         self._pair = [*scope, "first", "second"]
 
         seen = Observation()
-        sizes = rows.groupBy(*self._basket).agg(F.count("*").alias("size"))
-        wide, wide_bytes = checkpoint_sized(
-            sizes.observe(seen, F.count("*").alias("baskets")).where(F.col("size") > width)
-        )
+        baskets = rows.groupBy(*self._basket).count().observe(seen, F.count("*").alias("baskets"))
+        wide, wide_bytes = checkpoint_sized(baskets.where(F.col("count") > width))
         self.count: int = seen.get["baskets"]
 
         self._wide, self._wide_bytes = None, 0
         if wide_bytes:
             wide = broadcast_if_small(wide, wide_bytes)
-            widest_first = Window.partitionBy(*scope, "item").orderBy(F.desc("size"), "basket")
-            held = F.row_number().over(widest_first) <= min(min_count - 1, _MOST_HELD_BACK)
-            members = rows.select(*self._basket, "item").join(wide, self._basket).distinct()
-            self._wide, self._wide_bytes = checkpoint_sized(members.withColumn("held", held))
+            members = rows.select(*self._basket, "item").join(wide, self._basket, "left_semi")
+            self._wide, self._wide_bytes = checkpoint_sized(self._holding_back(members, wide_bytes))
             rows = rows.join(wide, self._basket, "left_anti")
         self._narrow = checkpoint(
             rows.groupBy(*self._basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
@@ -72,7 +68,16 @@ class Baskets:
         found = self._listed_pairs().join(broadcast_if_small(pairs, pair_bytes), self._pair, "left_semi")
         return found if self._wide is None else found.unionByName(self._held_back_pairs(pairs))
 
+    def _holding_back(self, members: DataFrame, basket_bytes: int) -> DataFrame:
+        """Each item of the wide baskets once, with its basket's ``size`` and whether it is ``held`` back."""
+        members = checkpoint(members.distinct())
+        sizes = members.groupBy(*self._basket).agg(F.count("*").alias("size"))
+        widest_first = Window.partitionBy(*self._scope, "item").orderBy(F.desc("size"), "basket")
+        held = F.row_number().over(widest_first) <= min(self._min_count - 1, _MOST_HELD_BACK)
+        return members.join(broadcast_if_small(sizes, basket_bytes), self._basket).withColumn("held", held)
+
     def _listed_pairs(self) -> DataFrame:
+        """One row per basket and pair of its items, unless either item holds that basket back."""
         later_items = F.slice("items", F.col("at") + 2, F.size("items"))
         pairs = self._narrow.select("*", F.posexplode("items").alias("at", "first")).select(
             *self._basket, "first", F.explode(later_items).alias("second")
@@ -98,6 +103,8 @@ class Baskets:
         )
 
     def _held_back_pairs(self, pairs: DataFrame) -> DataFrame:
+        """One row for each of the ``pairs`` and each basket with both items that :meth:`_listed_pairs` left out."""
+
         def members(role: str, *held: bool) -> DataFrame:
             chosen = self._wide.where(F.col("held").isin(*held)).select(*self._basket, F.col("item").alias(role))
             return broadcast_if_small(chosen, self._wide_bytes)

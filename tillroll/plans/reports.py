@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analyses import reports
-from tillroll.config import LoadConfig
+from tillroll.config import DEFAULT_REPORTS, LoadConfig, ReportConfig
 from tillroll.jobs import load, reporting
 from tillroll.sources.tables import read_priced_lines, read_table
 from tillroll.workspace import new_folder
@@ -49,15 +49,24 @@ def rfm_top_customers(spark: SparkSession, data: str) -> DataFrame:
     return reports.top_customers(read_priced_lines(spark, data))
 
 
-def analysis_batch(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def analysis_batch(
+    spark: SparkSession, data: str, output: str | None = None, *, parameters: ReportConfig = DEFAULT_REPORTS
+) -> DataFrame:
     """Store the lines as the orders table, write all eight reports from it, and list their rows."""
     config = LoadConfig(output or new_folder(spark, "analysis"))
-    folder = f"{config.target}/reports"
-    reporting.write_reports(load.load_lines(read_table(spark, data, "order_lines"), config), folder)
+    orders = load.load_lines(read_table(spark, data, "order_lines"), config).read()
+    folder = f"{config.target}/{reporting.REPORTS}"
+    reporting.write_reports(orders, folder, parameters)
     return reporting.overview(spark, folder)
 
 
-def raw_orders_to_reports(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Clean and store the text records, write all eight reports from them, and list the reports' rows."""
+def raw_orders_to_reports(
+    spark: SparkSession, data: str, output: str | None = None, *, run_id: str | None = None
+) -> DataFrame:
+    """Clean and store the text records, write all eight reports from them, and list the reports' rows.
+
+    Started again with the same ``output`` and ``run_id``, it skips the stages that were completed.
+    """
     config = LoadConfig(output or new_folder(spark, "run"))
-    return reporting.overview(spark, reporting.records_to_reports(read_table(spark, data, "raw_orders"), config))
+    folder = reporting.records_to_reports(read_table(spark, data, "raw_orders"), config, run_id=run_id)
+    return reporting.overview(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import after_header, header_record, split_pieces
-from tillroll.operators.frames import computed_once, spread_over_cores
+from tillroll.operators.frames import computed_once, spread_over_cores, task_count
 from tillroll.sources.csv_ranges import PIECE_BYTES, locate_pieces, read_pieces
 from tillroll.sources.files import HadoopFiles
 from tillroll.sources.task_files import create_file, for_each_file, landed_name
@@ -45,8 +45,12 @@ def exports_in_column(
     is_long = F.octet_length(whole) > long_text_bytes
     short = files.where(~is_long).select(key, "header_text", F.lit(0).alias("at"), after_header(whole).alias("body"))
     runs = F.posexplode(split_pieces(after_header(whole), records_per_piece)).alias("at", "body")
-    spread = files.where(is_long).select(key, "header_text", runs).repartition(key, "at")
-    pieces = short.unionByName(spread).withColumn("piece_start", F.col("at").cast("bigint") * records_per_piece)
+    long = files.where(is_long).select(key, "header_text", runs)
+    pieces = (
+        spread_over_cores(short, key)
+        .unionByName(long.repartition(task_count(deliveries.sparkSession), key, "at"))
+        .withColumn("piece_start", F.col("at").cast("bigint") * records_per_piece)
+    )
     no_problem = F.lit(None).cast("string").alias("problem")
     return Exports(key, files.select(key, "header_text", no_problem), pieces.drop("at"))
 

@@ -4,7 +4,7 @@ Overwriting a folder in place loses the table if the job stops midway, and canno
 that reads the same table. So every write goes to a new sub-folder, and a small version file then names the
 sub-folders that make up the table::
 
-    df_orders/write_id=v1-5f3a/year_month=202403/part-00000.parquet
+    df_orders/write-id=v1-5f3a/year_month=202403/part-00000.parquet
     df_orders/_versions/0000000001.json
 
 Readers see the table before or after a write, never in between, and nothing is ever deleted:
@@ -26,6 +26,8 @@ from tillroll.sources.files import HadoopFiles
 
 log = logging.getLogger(__name__)
 
+# Spark reads a write's folder as one more partition column. The hyphen keeps it apart from every clean name.
+_WRITE = "write-id="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -49,7 +51,7 @@ class _Version:
         return self.kept + self.added
 
     def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+        return batch is not None and batch.writer in self.batches and self.batches[batch.writer] >= batch.number
 
 
 class Table:
@@ -111,7 +113,7 @@ class Table:
     ) -> int:
         """Put ``rows`` in place of the partitions with these values, also those for which there are none.
 
-        ``staying`` are rows read from those partitions. They lie by partition already and are not shuffled.
+        ``staying`` are rows read from those partitions. They were gathered once and are not shuffled again.
         """
         current = self._describe()
         replaced = set(self._folders_of(current, values))
@@ -125,7 +127,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions or unfinished writes use."""
-        writes = [name for name in self._files.names(".") if name.startswith("write_id=")]
+        writes = [name for name in self._files.names(".") if name.startswith(_WRITE)]
         written = {f"{self.path}/{leaf}" for write in writes for leaf in self._leaves(write)}
         return sorted(written - set(self.folders()))
 
@@ -174,7 +176,7 @@ class Table:
             log.info("%s already holds batch %d", self.path, batch.number)
             return 0
         number = current.number + 1
-        folder = f"write_id=v{number}-{uuid.uuid4().hex[:12]}"
+        folder = f"{_WRITE}v{number}-{uuid.uuid4().hex[:12]}"
         seen = Observation()
         writer = rows.observe(seen, F.count("*").alias("rows")).write.format(self.file_format)
         writer.options(**self._write_options).partitionBy(*self.partition_by).save(f"{self.path}/{folder}")

@@ -54,7 +54,11 @@ class StreamJob(ABC):
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    # By default Spark silently skips a file that is a week older than the newest, as a late delivery may be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, schema: str, inbox: str, *, batches: int = 3) -> DataFrame:
