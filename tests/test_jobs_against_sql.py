@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_rows, duck
@@ -8,13 +10,21 @@ from tillroll.plans import sql
 from tillroll.plans.catalogue import all_jobs
 
 
-@pytest.mark.parametrize("tables", ["delivered", "awkward", "empty"])
-@pytest.mark.parametrize("name", sql.names())
-def test_job_returns_what_its_statement_says(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+def compare(spark, name: str, folder: str) -> None:
     expected = duck(folder).execute(sql.statement(name))
-
     result = all_jobs()[name](spark, folder)
-
     assert result.columns == [column[0] for column in expected.description]
     assert_rows(result, expected.fetchall(), ordered=name in standard_reports())
+
+
+@pytest.fixture(scope="module", params=sql.names())
+def comparisons(request, spark, delivered, awkward, empty):
+    """One job's comparisons. They run side by side, because each alone leaves most cores idle."""
+    folders = {"delivered": delivered, "awkward": awkward, "empty": empty}
+    with ThreadPoolExecutor() as pool:
+        yield {tables: pool.submit(compare, spark, request.param, folder) for tables, folder in folders.items()}
+
+
+@pytest.mark.parametrize("tables", ["delivered", "awkward", "empty"])
+def test_job_returns_what_its_statement_says(comparisons, tables):
+    comparisons[tables].result()

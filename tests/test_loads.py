@@ -94,6 +94,15 @@ def test_fail_fast_stops_before_the_table_changes(spark, config, content, compla
     assert table.version() == 1
 
 
+def test_a_delivery_with_nothing_to_load_does_not_empty_the_table(spark, tmp_path, config):
+    table = load.load_lines(frame(spark, "order_lines", [line()]), config)
+    with pytest.raises(FileNotFoundError, match="no .csv file"):
+        load.load_csv_files(spark, str(tmp_path), config)
+    with pytest.raises(StageError, match="no export can be loaded.*corrupt"):
+        load.load_archives(archives(spark, b"no archive"), config)
+    assert table.version() == 1
+
+
 def test_a_load_can_be_stopped_and_repeated(spark, config):
     config = replace(config, table_name="sales", table_format="orc", csv_member="week.csv", fail_fast=True)
     delivered = archives(spark, *[zipped(("week.csv", SOUND.encode()))] * 2)

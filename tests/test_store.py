@@ -48,7 +48,8 @@ def test_each_batch_of_a_writer_is_taken_once_even_after_compaction(spark, tmp_p
     table = Table(spark, str(tmp_path))
     batches = [Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1)]
     assert [table.append(spark.range(3), batch) for batch in batches] == [3, 0, 3, 3]
-    table.replace(table.read())
+    table.compact()
+    assert table.read_last_write().isEmpty()
     assert table.append(spark.range(3), Batch("a", 1)) == 0
     assert (table.read().count(), len(table.folders())) == (9, 1)
 

@@ -9,7 +9,7 @@ from tests.compare import assert_rows
 from tests.faults import stopped_before
 from tests.samples import frame, line, message
 from tillroll.jobs import updates
-from tillroll.sources.store import Batch, Table
+from tillroll.sources.store import Table
 
 
 @pytest.fixture
@@ -68,15 +68,15 @@ def test_a_merge_rewrites_touched_months_only_and_survives_a_stop(tmp_path, eith
 
 
 def test_totals_count_a_repeated_or_stopped_batch_once(tmp_path, either_join, lines, feed):
-    first, second = ((messages, Batch("feed", number)) for number, messages in updates.batches_of_days(feed, 2).items())
+    first, second = updates.batches_of_days(feed, 2)
     totals = updates.StoredTotals(lines, str(tmp_path))
-    totals.apply(*first)
+    totals.apply(first)
     with stopped_before("totals", version=3):
-        totals.apply(*second)
+        totals.apply(second)
 
     resumed = updates.StoredTotals(lines, str(tmp_path))
-    for batch in (first, second, (feed, Batch("the whole feed again", 0))):
-        resumed.apply(*batch)
+    for batch in (first, second, feed):
+        resumed.apply(batch)
     assert_rows(resumed.read(), [("a", 3, 25.0, 25.0), ("d", 1, None, None)])
 
 
@@ -84,5 +84,12 @@ def test_batches_hold_every_message_once_however_far_off_a_clock_is(spark):
     moments = [datetime.datetime.min, datetime.datetime(1969, 12, 31, 23, 59), datetime.datetime.max]
     feed = frame(spark, "order_feed", [{"message_id": at, "received_at": when} for at, when in enumerate(moments)])
     batches = updates.batches_of_days(feed, 6)
-    assert list(batches) == sorted(batches)
-    assert [row.message_id for batch in batches.values() for row in batch.collect()] == [0, 1, 2]
+    assert [row.message_id for batch in batches for row in batch.collect()] == [0, 1, 2]
+
+
+def test_totals_recover_a_stopped_batch_even_if_another_comes_next(tmp_path, lines, feed):
+    with stopped_before("totals", version=2):
+        updates.StoredTotals(lines, str(tmp_path)).apply(feed.where("message_id <= 2"))
+    resumed = updates.StoredTotals(lines, str(tmp_path))
+    resumed.apply(feed)
+    assert_rows(resumed.read(), [("a", 3, 25.0, 25.0), ("d", 1, None, None)])

@@ -27,7 +27,9 @@ REPLACED = "replaced"
 CHANGE_MONTH = "change_month"
 
 
-def admit_newer(ledger: Table, messages: DataFrame, batch: Batch, *, remember: Sequence[str] = ()) -> DataFrame:
+def admit_newer(
+    ledger: Table, messages: DataFrame, batch: Batch | None = None, *, remember: Sequence[str] = ()
+) -> DataFrame:
     """Append to the ledger, and return, the batch's winning changes that are newer than all it holds.
 
     Each carries in ``replaced`` the kind and the ``remember`` columns of the change that it supersedes, null for

@@ -24,7 +24,7 @@ from tillroll.operators.changes import (
 from tillroll.operators.cleaning import with_amounts
 from tillroll.operators.ranking import first_per_group
 from tillroll.sources.store import Batch, Table
-from tillroll.workspace import checkpoint, checkpoint_measured
+from tillroll.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -76,22 +76,35 @@ def append_new_lines(table: Table, feed: DataFrame) -> AppendResult:
     return result
 
 
+def _effect_of(departures: DataFrame, arrivals: DataFrame) -> MergeResult:
+    """Count the lines and find the months of the rows that leave and enter a table, in one pass."""
+    leaves, left, arrived = F.col("leaves"), F.col("left"), F.col("arrived")
+    lines_and_months = (
+        departures.withColumn("leaves", F.lit(True))
+        .unionByName(arrivals.withColumn("leaves", F.lit(False)))
+        .groupingSets([["line_id"], [MONTH]], "line_id", MONTH)
+        .agg(F.bool_or(leaves).alias("left"), F.bool_or(~leaves).alias("arrived"))
+    )
+    is_line = F.col("line_id").isNotNull()
+    inserted, replaced, removed, months = lines_and_months.agg(
+        F.count_if(is_line & ~left),
+        F.count_if(is_line & left & arrived),
+        F.count_if(is_line & ~arrived),
+        # The struct keeps the month of undated rows in the list.
+        F.sort_array(F.collect_list(F.when(~is_line, F.struct(MONTH))))[MONTH],
+    ).first()
+    return MergeResult(inserted, replaced, removed, tuple(months))
+
+
 def apply_changes(table: Table, changes: DataFrame, batch: Batch | None = None) -> MergeResult:
     """Apply stored changes, one per line, to a :func:`monthly_table`, rewriting only the months they touch."""
     named = NamedLines(changes)
     stored = table.read()
     arrivals = _with_month(changes.where(leaves_line())).select(*stored.columns)
-    moves = named.among(stored).select("line_id", MONTH, F.lit(True).alias("leaves"))
-    moves = moves.unionByName(arrivals.select("line_id", MONTH, F.lit(False).alias("leaves")))
-    # The struct keeps the month of undated rows in the set.
-    moves, seen = checkpoint_measured(moves, months=F.sort_array(F.collect_set(F.struct(MONTH)))[MONTH])
-    if months := tuple(seen["months"]):
+    result = _effect_of(named.among(stored), arrivals)
+    if months := result.touched_months:
         table.replace_partitions(months, arrivals, batch, staying=named.apart_from(table.read_partitions(months)))
-
-    leaves, left, arrived = F.col("leaves"), F.col("left"), F.col("arrived")
-    lines = moves.groupBy("line_id").agg(F.bool_or(leaves).alias("left"), F.bool_or(~leaves).alias("arrived"))
-    counts = lines.agg(F.count_if(~left), F.count_if(left & arrived), F.count_if(~arrived)).first()
-    return MergeResult(*counts, months)
+    return result
 
 
 def merge_changes(table: Table, feed: DataFrame) -> MergeResult:
@@ -122,11 +135,8 @@ def restate_months(table: Table, feed: DataFrame) -> DataFrame:
     )
 
 
-def batches_of_days(feed: DataFrame, count: int) -> dict[int, DataFrame]:
-    """The feed cut into at most ``count`` runs of whole days of arrival, by the number of their last day.
-
-    A feed that has grown since it was last applied thus yields higher numbers exactly for its new days.
-    """
+def batches_of_days(feed: DataFrame, count: int) -> list[DataFrame]:
+    """The feed cut into at most ``count`` runs of whole days of arrival."""
     arrival = F.col("received_at")
     day = F.unix_date(arrival.cast("date"))
     first, last = feed.agg(F.min(day), F.max(day)).first()
@@ -137,7 +147,7 @@ def batches_of_days(feed: DataFrame, count: int) -> dict[int, DataFrame]:
     def arrived_before(cut: int) -> Column:
         return arrival < F.date_from_unix_date(F.lit(cut)).cast("timestamp_ntz")
 
-    return {end - 1: feed.where(arrived_before(end) & ~arrived_before(start)) for start, end in pairwise(cuts)}
+    return [feed.where(arrived_before(end) & ~arrived_before(start)) for start, end in pairwise(cuts)]
 
 
 class StoredTotals:
@@ -155,13 +165,21 @@ class StoredTotals:
         if not self.table.exists():
             self.table.replace(add_up(as_totals(self._base, keys), keys))
 
-    def apply(self, messages: DataFrame, batch: Batch) -> None:
-        """Apply one batch. After a stop, apply the same batch again first; it still counts once."""
-        if self.table.has(batch):
-            return
+    def apply(self, messages: DataFrame) -> None:
+        """Apply one batch. Batches may overlap, repeat or come in any order; each change still counts once."""
+        # An earlier run may have stopped between writing the ledger and the totals.
+        self._follow_ledger()
         counted = [*self._keys, "sale_price", "profit"]
         narrow = with_amounts(messages).select("line_id", *CHANGE_ORDER, "change_kind", *counted)
-        admitted = admit_newer(self._ledger, narrow, batch, remember=counted)
+        admit_newer(self._ledger, narrow, remember=counted)
+        self._follow_ledger()
+
+    def _follow_ledger(self) -> None:
+        """Add the effect of the ledger's last write, unless the totals have it."""
+        batch = Batch("ledger", self._ledger.version())
+        if not self._ledger.exists() or self.table.has(batch):
+            return
+        admitted = self._ledger.read_last_write()
         superseded = NamedLines(admitted.where(F.col(REPLACED).isNull())).among(self._base)
         effect = effect_on_totals(admitted, self._keys).unionByName(as_totals(superseded, self._keys, sign=-1))
         self.table.replace(add_up(self.table.read().unionByName(effect), self._keys), batch)

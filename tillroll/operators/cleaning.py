@@ -38,7 +38,8 @@ def with_clean_names(frame: DataFrame) -> DataFrame:
     unusable = [header for header, name in mapping if not name or names.count(name) > 1]
     if unusable:
         raise BadInputError(f"headers that are empty or collide once cleaned: {unusable}")
-    log.info("header mapping: %s", dict(mapping))
+    if names != frame.columns:
+        log.info("header mapping: %s", dict(mapping))
     return frame.toDF(*names)
 
 

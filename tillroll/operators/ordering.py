@@ -21,7 +21,9 @@ from tillroll.workspace import checkpoint_counted
 
 # Bounds the sample and the broadcast summaries, whatever the size of the data.
 MAX_SLICES = 32_768
+_FEWEST_SLICES = 32
 _SLICES_PER_TASK = 4
+_ROWS_WORTH_A_SLICE = 50_000
 _SAMPLES_PER_SLICE = 16
 
 _GROUP, _KEY, _SLICE = "_group", "_key", "_slice"
@@ -38,6 +40,12 @@ def descending(number: Column) -> tuple[Column, Column]:
     return number.isNull(), -number
 
 
+def _halvings(row_count: int, tasks: int) -> int:
+    """How often the order is halved: until each task has a few slices, unless they would be tiny."""
+    slices = min(tasks * _SLICES_PER_TASK, row_count // _ROWS_WORTH_A_SLICE, MAX_SLICES)
+    return (max(slices, _FEWEST_SLICES) - 1).bit_length()
+
+
 def _sample_boundaries(keys: DataFrame, row_count: int, slices: int) -> list[str]:
     """The key at which each slice starts, as JSON."""
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
@@ -64,7 +72,7 @@ class Slices:
         self._within = Window.partitionBy(*group_by, _SLICE).orderBy(*order_by)
         self._so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-        halvings = (min(task_count(stored.sparkSession) * _SLICES_PER_TASK, MAX_SLICES) - 1).bit_length()
+        halvings = _halvings(row_count, task_count(stored.sparkSession))
         rows = computed_once(stored, **{_GROUP: sort_key(*group_by)}).withColumn(_KEY, sort_key(_GROUP, *order_by))
         starts = _sample_boundaries(rows.select(_KEY), row_count, 2**halvings)
         key_type = rows.schema[_KEY].dataType.toNullable()

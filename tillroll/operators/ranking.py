@@ -1,7 +1,8 @@
 """The leading rows of each group.
 
 The filter stands directly on the ranking window, which lets Spark cut every input partition down to its own
-leaders before the shuffle. A group that holds most of the rows therefore never reaches one task whole.
+leaders before the shuffle. However large a group is, only those leaders and the rows that tie with them meet in
+one task.
 """
 
 from collections.abc import Sequence

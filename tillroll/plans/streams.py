@@ -12,15 +12,15 @@ from tillroll.streaming.ingest import ExportLoader, QualityMonitor
 from tillroll.workspace import new_folder
 
 
-def _backfill(job: StreamJob, spark: SparkSession, data: str, table: str) -> DataFrame:
-    job.catch_up(replay(spark, table_path(data, table), SCHEMAS[table], f"{job.folder}/inbox"))
+def _backfill(job: StreamJob, spark: SparkSession, data: str) -> DataFrame:
+    job.catch_up(replay(spark, table_path(data, job.source), SCHEMAS[job.source], f"{job.folder}/inbox"))
     return job.read()
 
 
 def stream_load_csv_files(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Load each CSV export once as it arrives, and sum up by export what the orders table holds."""
     job = ExportLoader(spark, output or new_folder(spark, "stream"))
-    by_export = _backfill(job, spark, data, "order_files").groupBy("file_id")
+    by_export = _backfill(job, spark, data).groupBy("file_id")
     return by_export.agg(
         F.count("*").alias("row_count"),
         F.count("order_date").alias("dated_rows"),
@@ -31,31 +31,31 @@ def stream_load_csv_files(spark: SparkSession, data: str, output: str | None = N
 
 def stream_quality_monitor(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Unusable, late, incomplete and negative messages of the feed by hour of arrival."""
-    return _backfill(QualityMonitor(spark, output or new_folder(spark, "stream")), spark, data, "order_feed")
+    return _backfill(QualityMonitor(spark, output or new_folder(spark, "stream")), spark, data)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The feed as a log that holds each change once."""
-    return _backfill(RedeliveryFilter(spark, output or new_folder(spark, "stream")), spark, data, "order_feed")
+    return _backfill(RedeliveryFilter(spark, output or new_folder(spark, "stream")), spark, data)
 
 
 def stream_merge_changes(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The orders table, kept current from the feed after every batch."""
     job = ChangeMerger(spark, output or new_folder(spark, "stream"))
     job.start_from(read_table(spark, data, "order_lines"))
-    return _backfill(job, spark, data, "order_feed")
+    return _backfill(job, spark, data)
 
 
 def stream_daily_sales(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Booked sales and profit by region and day of booking."""
-    return _backfill(DailySales(spark, output or new_folder(spark, "stream")), spark, data, "order_feed")
+    return _backfill(DailySales(spark, output or new_folder(spark, "stream")), spark, data)
 
 
 def stream_top_products_by_region(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """A live board of each region's five best sellers, ties kept."""
-    return _backfill(ProductBoard(spark, output or new_folder(spark, "stream")), spark, data, "order_lines")
+    return _backfill(ProductBoard(spark, output or new_folder(spark, "stream")), spark, data)
 
 
 def stream_customer_metrics(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Each customer's recency, frequency and spending, with amended and cancelled lines taken back."""
-    return _backfill(CustomerMetrics(spark, output or new_folder(spark, "stream")), spark, data, "order_feed")
+    return _backfill(CustomerMetrics(spark, output or new_folder(spark, "stream")), spark, data)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analyses import restatements
 from tillroll.jobs import updates
 from tillroll.operators.changes import version_history
-from tillroll.sources.store import Batch, Table
+from tillroll.sources.store import Table
 from tillroll.sources.tables import read_priced_lines, read_table
 from tillroll.workspace import new_folder
 
@@ -49,8 +49,8 @@ def incremental_product_totals(
 ) -> DataFrame:
     """Store each product's totals, update them from the feed in batches of whole days, and return them."""
     totals = updates.StoredTotals(read_table(spark, data, "order_lines"), output or new_folder(spark, "totals"))
-    for last_day, messages in updates.batches_of_days(read_table(spark, data, "order_feed"), batches).items():
-        totals.apply(messages, Batch("days of order_feed", last_day))
+    for messages in updates.batches_of_days(read_table(spark, data, "order_feed"), batches):
+        totals.apply(messages)
     return totals.read()
 
 

@@ -40,6 +40,8 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
+    """A version file: the folders ``kept`` from before, those ``added``, and each writer's latest batch."""
+
     number: int = 0
     file_format: str | None = None
     schema: dict | None = None
@@ -121,6 +123,10 @@ class Table:
         rows = self._gathered(self._conform(rows, current))
         return self._write(rows if staying is None else staying.unionByName(rows), current, kept, batch)
 
+    def compact(self) -> int:
+        """Rewrite the small files of many batches into one folder. No row counts as added by this write."""
+        return self._write(self._gathered(self.read()), self._describe(), [], None, adds=False)
+
     def folders(self) -> list[str]:
         """The folders that hold the table's files now, for tools that read them directly."""
         return [f"{self.path}/{folder}" for folder in self._describe().folders()]
@@ -142,6 +148,7 @@ class Table:
         return [folder for folder in version.folders() if folder.split("/")[1] in names]
 
     def _leaves(self, folder: str, depth: int | None = None) -> list[str]:
+        """The partition folders ``depth`` levels below, or as deep as they go."""
         if depth == 0:
             return [folder]
         below = [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
@@ -171,7 +178,10 @@ class Table:
             raise ValueError(f"the rows have the columns {rows.columns}, but the table has {schema.names}")
         return rows.to(schema)
 
-    def _write(self, rows: DataFrame, current: _Version, kept: list[str], batch: Batch | None) -> int:
+    def _write(
+        self, rows: DataFrame, current: _Version, kept: list[str], batch: Batch | None, *, adds: bool = True
+    ) -> int:
+        """Write ``rows`` to a new folder, then publish it together with the ``kept`` ones."""
         if current.has(batch):
             log.info("%s already holds batch %d", self.path, batch.number)
             return 0
@@ -183,6 +193,8 @@ class Table:
         written = seen.get["rows"]
 
         added = self._leaves(folder, len(self.partition_by)) if written or not kept else []
+        if not adds:
+            kept, added = kept + added, []
         batches = {**current.batches, batch.writer: batch.number} if batch else current.batches
         version = _Version(number, self.file_format, rows.schema.toNullable().jsonValue(), kept, added, batches)
         self._files.create_text(f"_versions/{number:010d}.json", json.dumps(asdict(version)))

@@ -69,6 +69,8 @@ def list_files(spark: SparkSession, source: str, suffix: str) -> DataFrame:
             for name, size in sizes.items()
             if name.lower().endswith(suffix)
         ]
+    if not found:
+        raise FileNotFoundError(f"there is no {suffix} file in {root}")
     schema = pa.schema([("name", pa.string()), ("path", pa.string()), ("size", pa.int64())])
     return spark.createDataFrame(pa.Table.from_pylist(found, schema))
 
