@@ -174,6 +174,13 @@ def test_predictions_are_the_same_without_the_predicted_period(spark, delivered,
     assert_rows(model(lines, period).select(predicted), rows_of(blind.select(predicted)))
 
 
+@pytest.mark.parametrize("job", [predictions.impute_cost_price, predictions.recommend_products])
+def test_predictions_are_the_same_for_a_catalogue_too_large_to_broadcast(spark, awkward, request, job):
+    expected = rows_of(job(spark, awkward))
+    request.getfixturevalue("large_joins")
+    assert_rows(job(spark, awkward), expected)
+
+
 def test_estimated_costs_ignore_the_costs_of_the_period_and_of_undated_lines(spark, delivered):
     lines = read_priced_lines(spark, delivered)
     period = Period.latest(lines)

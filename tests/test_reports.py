@@ -10,6 +10,7 @@ from tillroll.config import LoadConfig, ReportConfig
 from tillroll.errors import StageError
 from tillroll.jobs import load, reporting
 from tillroll.sources.store import Table
+from tillroll.sources.tables import read_priced_lines
 
 
 def test_top_products_count_lines_and_put_unpriced_products_last(spark):
@@ -65,6 +66,13 @@ def test_the_best_customer_scores_one_four_four(spark):
     assert (best[0], best[-3:]) == (4, (1, 4, 4))
 
 
+def test_reports_written_from_shared_totals_equal_those_made_from_the_lines(spark, awkward, tmp_path):
+    orders = read_priced_lines(spark, awkward)
+    reporting.write_reports(orders, str(tmp_path))
+    for name, report in reporting.standard_reports().items():
+        assert_rows(reporting.read_report(spark, str(tmp_path), name), rows_of(report.build(orders)), ordered=True)
+
+
 def test_without_customers_the_other_seven_reports_are_still_written(spark, tmp_path):
     lines = frame(spark, "order_lines", [line(price, product_id=str(price)) for price in (1, 3, 2)])
     table = load.load_lines(lines.drop("customer_id"), LoadConfig(str(tmp_path)))
@@ -90,7 +98,8 @@ def test_a_stopped_run_goes_on_where_it_stopped(spark, tmp_path):
         with stopped_before(table):
             reporting.records_to_reports(raw, config, run_id="week 1")
 
-    folder = reporting.records_to_reports(raw, config, run_id="week 1")
+    for _ in range(2):
+        folder = reporting.records_to_reports(raw, config, run_id="week 1")
 
     assert load.orders_table(spark, config).read().count() == 2
     assert load.side_table(spark, config, load.SUMMARY).version() == 1

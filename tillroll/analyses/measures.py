@@ -8,7 +8,13 @@ from tillroll.functions.money import as_double, line_sum
 
 
 def line_totals(orders: DataFrame, *group_by: Column | str) -> DataFrame:
-    """``lines``, ``priced_lines``, ``sales`` and ``profit`` by group. Spark skips those that go unused."""
+    """``lines``, ``priced_lines``, ``sales`` and ``profit`` by group. Spark skips those that go unused.
+
+    In place of single lines, ``orders`` may be such totals of finer groups, so that analyses can share a scan.
+    """
+    if "sale_price" not in orders.columns and "priced_lines" in orders.columns:
+        measures = ("lines", "priced_lines", "sales", "profit")
+        return orders.groupBy(*group_by).agg(*(F.sum(name).alias(name) for name in measures))
     return orders.groupBy(*group_by).agg(
         F.count("*").alias("lines"),
         F.count("sale_price").alias("priced_lines"),

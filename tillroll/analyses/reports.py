@@ -1,4 +1,7 @@
-"""The eight standard reports on the orders table. Each is sorted, with every tie broken by its labels."""
+"""The eight standard reports on the orders table. Each is sorted, with every tie broken by its labels.
+
+All but the customer report start from ``line_totals``, so they also take totals by their columns in place of lines.
+"""
 
 from collections.abc import Sequence
 
@@ -6,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analyses.customers import customer_totals, rfm_orderings
-from tillroll.analyses.measures import amounts_as_doubles, in_year, line_totals
+from tillroll.analyses.measures import amounts_as_doubles, line_totals, order_year
 from tillroll.config import BASE_YEAR, COMPARE_YEAR
 from tillroll.functions.dates import in_years, month_label, month_number
-from tillroll.functions.money import line_sum_or_zero, rounded_percent, rounded_ratio
+from tillroll.functions.money import rounded_percent, rounded_ratio, sum_or_zero
 from tillroll.operators.quantiles import leaders_with_tiles
 from tillroll.operators.ranking import first_per_group, top_ranks_per_group
 
@@ -49,21 +52,29 @@ def top_products_by_group(orders: DataFrame, *, group: str = "region", ranks: in
     return leaders.orderBy(group, "sales_rank", "product_id")
 
 
-def monthly_growth(
-    orders: DataFrame, *, base_year: int = BASE_YEAR, compare_year: int = COMPARE_YEAR
-) -> DataFrame:
-    """The sales of each calendar month in one year beside the same month of another."""
-    base, compared = f"sales_{base_year}", f"sales_{compare_year}"
-    months = (
-        orders.where(in_years("order_date", [base_year, compare_year]))
-        .groupBy(F.month("order_date").cast("bigint").alias("order_month"))
-        .agg(
-            line_sum_or_zero(in_year(base_year, "sale_price")).alias(base),
-            line_sum_or_zero(in_year(compare_year, "sale_price")).alias(compared),
+def _years_side_by_side(orders: DataFrame, group: str, years: Sequence[int]) -> DataFrame:
+    """Each group's ``sales_<year>`` and ``profit_<year>``, 0 for a year in which it has none."""
+    yearly = line_totals(orders.where(in_years("order_date", years)), group, order_year())
+    return yearly.groupBy(group).agg(
+        *(
+            sum_or_zero(F.when(F.col("order_year") == year, F.col(measure))).alias(f"{measure}_{year}")
+            for measure in ("sales", "profit")
+            for year in years
         )
     )
-    growth = F.col(compared) - F.col(base)
-    report = months.withColumns({"growth_absolute": growth, "growth_pct": rounded_percent(growth, base)})
+
+
+def monthly_growth(orders: DataFrame, *, base_year: int = BASE_YEAR, compare_year: int = COMPARE_YEAR) -> DataFrame:
+    """The sales of each calendar month in one year beside the same month of another."""
+    by_month = orders.withColumn("order_month", F.month("order_date").cast("bigint"))
+    base, compared = F.col(f"sales_{base_year}"), F.col(f"sales_{compare_year}")
+    report = _years_side_by_side(by_month, "order_month", (base_year, compare_year)).select(
+        "order_month",
+        base,
+        compared,
+        (compared - base).alias("growth_absolute"),
+        rounded_percent(compared - base, base).alias("growth_pct"),
+    )
     return report.orderBy("order_month").transform(amounts_as_doubles)
 
 
@@ -106,16 +117,8 @@ def profit_growth(
 ) -> DataFrame:
     """Each group's change in profit, relative to the size of the base so that a shrinking loss is growth."""
     years = (base_year, compare_year)
-    groups = (
-        orders.where(in_years("order_date", years))
-        .groupBy(group)
-        .agg(
-            *(line_sum_or_zero(in_year(year, "profit")).alias(f"profit_{year}") for year in years),
-            *(line_sum_or_zero(in_year(year, "sale_price")).alias(f"sales_{year}") for year in years),
-        )
-    )
     base, compared = (F.col(f"profit_{year}") for year in years)
-    report = groups.select(
+    report = _years_side_by_side(orders, group, years).select(
         group,
         base,
         compared,

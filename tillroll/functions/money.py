@@ -38,8 +38,8 @@ def sum_or_zero(value: Column | str) -> Column:
 def line_sum(amount: Column | str) -> Column:
     """The exact sum of an amount of single lines, null without values.
 
-    Spark sums decimals of this size as objects, which costs more than reading them. So whole tenths and the
-    millionths that remain are summed as integers instead, with room for 9e13 lines and 9e17 in money per group.
+    Spark sums decimals of this size as objects, which is slow. So whole tenths and the millionths that remain are
+    summed as integers instead, with room for 9e13 lines and 9e17 in money per group. For totals, use a plain sum.
     """
     millionths = (_column(amount).cast(LINE_AMOUNT) * 1_000_000).cast("bigint")
     tenths, rest = F.sum(F.call_function("div", millionths, F.lit(100_000))), F.sum(millionths % 100_000)

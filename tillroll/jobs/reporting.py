@@ -1,6 +1,7 @@
 """Writing the eight standard reports from the stored orders table, and the whole flow that leads to them."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analyses import reports
+from tillroll.analyses.measures import line_totals
 from tillroll.config import DEFAULT_REPORTS, LoadConfig, ReportConfig
 from tillroll.jobs.load import SUMMARY, load_records, orders_table, side_table
 from tillroll.jobs.stages import side_by_side, stage
 from tillroll.operators.cleaning import REQUIRED_COLUMNS, require_columns, with_clean_names
 from tillroll.sources.store import Batch, Table
+from tillroll.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -23,35 +26,38 @@ REPORTS = "reports"
 POSITION = "position"
 # ``monotonically_increasing_id`` counts within a partition in this many bits and puts its number above them.
 _COUNTER_BITS = 33
+_BY_PRODUCT = ("region", "product_id")
+_BY_DAY = ("order_date", "category", "sub_category", "ship_mode")
 
 
 class Report(NamedTuple):
-    """How a report is made, and the two columns that stand for its rows in the overview."""
+    """How a report is made, and the two columns that stand for its rows in the overview.
+
+    It is built from totals by the columns in ``grain``, which it shares with other reports, or else from the lines.
+    """
 
     build: Callable[[DataFrame], DataFrame]
     label: str
     amount: str
+    grain: tuple[str, ...] = ()
 
 
 def standard_reports(config: ReportConfig = DEFAULT_REPORTS) -> dict[str, Report]:
     years = {"base_year": config.base_year, "compare_year": config.compare_year}
+    top_products = partial(reports.top_products, count=config.top_products)
+    top_by_region = partial(reports.top_products_by_group, ranks=config.top_per_region)
+    monthly_growth = partial(reports.monthly_growth, **years)
+    profit_growth = partial(reports.profit_growth, **years)
+    top_customers = partial(reports.top_customers, count=config.top_customers, groups=config.score_groups)
     return {
-        "top_products": Report(partial(reports.top_products, count=config.top_products), "product_id", "total_revenue"),
-        "top_products_by_region": Report(
-            partial(reports.top_products_by_group, ranks=config.top_per_region), "product_id", "total_sales"
-        ),
-        "monthly_growth": Report(partial(reports.monthly_growth, **years), "order_month", "growth_absolute"),
-        "peak_month_by_category": Report(reports.peak_month, "category", "peak_sales"),
-        "profit_growth_by_sub_category": Report(
-            partial(reports.profit_growth, **years), "sub_category", "profit_growth_absolute"
-        ),
-        "weekday_seasonality": Report(reports.weekday_seasonality, "day_name", "total_profit"),
-        "ship_mode_performance": Report(reports.ship_mode_performance, "ship_mode", "total_profit"),
-        "rfm_top_customers": Report(
-            partial(reports.top_customers, count=config.top_customers, groups=config.score_groups),
-            "customer_id",
-            "total_spent",
-        ),
+        "top_products": Report(top_products, "product_id", "total_revenue", _BY_PRODUCT),
+        "top_products_by_region": Report(top_by_region, "product_id", "total_sales", _BY_PRODUCT),
+        "monthly_growth": Report(monthly_growth, "order_month", "growth_absolute", _BY_DAY),
+        "peak_month_by_category": Report(reports.peak_month, "category", "peak_sales", _BY_DAY),
+        "profit_growth_by_sub_category": Report(profit_growth, "sub_category", "profit_growth_absolute", _BY_DAY),
+        "weekday_seasonality": Report(reports.weekday_seasonality, "day_name", "total_profit", _BY_DAY),
+        "ship_mode_performance": Report(reports.ship_mode_performance, "ship_mode", "total_profit", _BY_DAY),
+        "rfm_top_customers": Report(top_customers, "customer_id", "total_spent"),
     }
 
 
@@ -65,19 +71,29 @@ def write_report(report: DataFrame, folder: str, name: str, run: Batch | None =
 def write_reports(
     orders: DataFrame, folder: str, config: ReportConfig = DEFAULT_REPORTS, run: Batch | None = None
 ) -> None:
-    """Replace each report in ``folder``. As one ``Table.read()`` never changes, all see the same ``orders``.
+    """Replace each report in ``folder``, with three scans of ``orders`` for all eight.
 
-    A report that fails, say for lack of a column, does not keep the others from being written. Those that
-    this ``run`` wrote before a stop are not computed again.
+    What ``Table.read`` returned never changes, so all reports see the same rows. One that fails, say for lack of a
+    column, does not keep the others from being written. Those that this ``run`` wrote before a stop are skipped.
     """
     spark = orders.sparkSession
-
-    def write(name: str, report: Report) -> None:
+    due = defaultdict(dict)
+    for name, report in standard_reports(config).items():
         if not Table(spark, f"{folder}/{name}").has(run):
-            with stage(f"report {name}"):
-                write_report(report.build(orders), folder, name, run)
+            due[report.grain][name] = report
+
+    def write(name: str, report: Report, source: DataFrame) -> None:
+        with stage(f"report {name}"):
+            write_report(report.build(source), folder, name, run)
+
+    def write_all_of(grain: tuple[str, ...]) -> None:
+        source = orders
+        if present := [name for name in grain if name in orders.columns]:
+            with stage(f"totals by {', '.join(present)}"):
+                source = checkpoint(line_totals(orders, *present))
+        side_by_side(spark, {name: partial(write, name, report, source) for name, report in due[grain].items()})
 
-    side_by_side(spark, {name: partial(write, name, report) for name, report in standard_reports(config).items()})
+    side_by_side(spark, {grain: partial(write_all_of, grain) for grain in due})
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillroll.errors import StageError
 
 log = logging.getLogger(__name__)
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
@@ -31,11 +32,11 @@ def stage(name: str) -> Iterator[None]:
     log.info("stage '%s' took %.1f s", name, time.monotonic() - started)
 
 
-def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def side_by_side(spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent steps at once, so that one's last tasks leave no cores idle.
 
     Every step runs to its end even if another fails; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
     return {name: step.result() for name, step in running.items()}

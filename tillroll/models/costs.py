@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.analyses.measures import having
 from tillroll.functions.money import as_double, ratio
 from tillroll.models.periods import Period
-from tillroll.operators.joins import broadcast_if_small, checkpoint_sized, size_of
-from tillroll.workspace import checkpoint, checkpoint_measured
+from tillroll.operators.joins import KeyFacts, broadcast_if_small, checkpoint_sized
+from tillroll.workspace import checkpoint
 
 # A list price this many times above or below the product's usual one is taken for a typing error.
 _TYPO_FACTOR = 3
@@ -35,20 +35,20 @@ def with_estimated_cost(lines: DataFrame, training: DataFrame) -> DataFrame:
         prices.join(usual, "product_id", "left")
         .where(F.col("product_id").isNull() | _near_usual_price())
         .groupBy("product_id", "usual")
-        .agg(ratio(F.sum("cost"), F.sum(F.col("list_price") * F.col("lines"))).alias("product_share"))
-    )
-    products, learned = checkpoint_measured(
-        products, size=size_of(products), share=F.coalesce(F.percentile_approx("product_share", 0.5), F.lit(1.0))
-    )
-    groups = products.groupBy(F.col("usual.sub_category").alias("sub_category")).agg(
-        F.percentile_approx("product_share", 0.5).alias("group_share")
+        .agg(
+            F.sum("lines").alias("lines_seen"),
+            ratio(F.sum("cost"), F.sum(F.col("list_price") * F.col("lines"))).alias("product_share"),
+        )
     )
+    median = F.percentile_approx("product_share", 0.5)
+    learned = KeyFacts(products, ["product_id"], weight="lines_seen", share=F.coalesce(median, F.lit(1.0)))
+    groups = learned.rows.groupBy(F.col("usual.sub_category").alias("sub_category")).agg(median.alias("group_share"))
 
     mistyped = ~_near_usual_price() & (F.col("usual.lines") > 1)
     price = F.when(mistyped, F.col("usual.list_price")).otherwise(F.col("list_price"))
-    share = F.coalesce("product_share", "group_share", F.lit(learned["share"]))
+    share = F.coalesce("product_share", "group_share", F.lit(learned.measured["share"]))
     return (
-        lines.join(broadcast_if_small(products, learned["size"]), "product_id", "left")
+        learned.join_to(lines, keep_unmatched=True)
         .join(broadcast_if_small(*checkpoint_sized(having(groups, "sub_category"))), "sub_category", "left")
         .select(*lines.columns, (as_double(price) * share).alias("estimated_cost"))
     )

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tillroll.analyses.measures import having
 from tillroll.functions.money import ratio
 from tillroll.models.periods import Period
-from tillroll.operators.joins import broadcast_if_small, checkpoint_sized, size_of
+from tillroll.operators.joins import KeyFacts, broadcast_if_small, checkpoint_sized
 from tillroll.operators.ordering import Slices
-from tillroll.workspace import checkpoint, checkpoint_measured
+from tillroll.workspace import checkpoint
 
 # Everyone's taste counts as this many purchases of the customer's own.
 _COMMON_TASTE_WEIGHT = 5.0
@@ -33,67 +33,75 @@ def _shelves_of_product() -> Column:
     return F.explode(F.array(*(F.struct(name.alias("name"), F.lit(whole).alias("whole")) for name, whole in lists)))
 
 
-def _catalogue(purchases: DataFrame, period: Period) -> DataFrame:
+def _catalogue(purchases: DataFrame, period: Period) -> KeyFacts:
     """Each product's usual ``sub_category`` and its ``popularity``: its buyers, the recent ones weighing more."""
     recency = 1 / (1 + F.datediff(period.first_day(), "last_bought") / _HALF_WEIGHT_DAYS)
-    return (
+    products = (
         purchases.groupBy("product_id", "sub_category")
-        .agg(F.sum(recency.cast("decimal(9,8)")).alias("buyers"))
+        .agg(F.count("*").alias("purchases"), F.sum(recency.cast("decimal(9,8)")).alias("buyers"))
         .groupBy("product_id")
         .agg(
             F.max(F.struct("buyers", "sub_category"))["sub_category"].alias("sub_category"),
             F.sum("buyers").alias("popularity"),
+            F.sum("purchases").alias("purchases"),
         )
     )
+    return KeyFacts(products, ["product_id"], weight="purchases", count=F.count("*"), popularity=F.sum("popularity"))
 
 
-def recommend_products(lines: DataFrame, period: Period, *, offers: int = 10) -> DataFrame:
-    """For each customer before the period, the best products that they had not bought by then."""
-    purchases = checkpoint(
-        having(lines, "customer_id", "product_id")
-        .where(period.is_history())
-        .groupBy("customer_id", "product_id", "sub_category")
-        .agg(F.max("order_date").alias("last_bought"))
-    )
-    products = _catalogue(purchases, period)
-    products, whole = checkpoint_measured(
-        products, count=F.count("*"), size=size_of(products), popularity=F.sum("popularity")
-    )
-    listed = products.select(_shelves_of_product().alias("shelf"), "product_id", "popularity")
-    best_sellers = Slices(listed, 2 * whole["count"], group_by=["shelf"], order_by=[-F.col("popularity"), "product_id"])
-    ranked = best_sellers.with_running_totals({"rank": F.lit(1)})
+def _best_sellers(catalogue: KeyFacts) -> DataFrame:
+    """Each shelf's products by ``rank``, with their share of that shelf's popularity and of all."""
+    listed = catalogue.rows.select(_shelves_of_product().alias("shelf"), "product_id", "popularity")
+    best_first = [-F.col("popularity"), "product_id"]
+    in_order = Slices(listed, 2 * catalogue.measured["count"], group_by=["shelf"], order_by=best_first)
     shelves = listed.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
-    in_head = F.col("rank") <= _HEAD_RANKS
-    ranked = checkpoint(
-        ranked.join(shelves, "shelf").select(
-            "shelf",
-            "rank",
-            "product_id",
-            ratio("popularity", "shelf_popularity").alias("shelf_share"),
-            ratio("popularity", F.lit(whole["popularity"])).alias("overall_share"),
-        )
+    ranked = in_order.with_running_totals({"rank": F.lit(1)}).join(shelves, "shelf")
+    return ranked.select(
+        "shelf",
+        "rank",
+        "product_id",
+        ratio("popularity", "shelf_popularity").alias("shelf_share"),
+        ratio("popularity", F.lit(catalogue.measured["popularity"])).alias("overall_share"),
     )
 
-    visits = checkpoint(
-        purchases.select("customer_id", "product_id")
-        .join(broadcast_if_small(products, whole["size"]), "product_id")
+
+def _visits(purchases: DataFrame, catalogue: KeyFacts) -> DataFrame:
+    """How much each customer ``bought`` from each of their shelves, and in all."""
+    return (
+        catalogue.join_to(purchases.select("customer_id", "product_id"))
         .select("customer_id", _shelves_of_product().alias("shelf"))
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("bought"))
         .withColumn("bought_in_all", F.max("bought").over(Window.partitionBy("customer_id")))
     )
+
+
+def _scored_candidates(visits: DataFrame, ranked: DataFrame, offers: int) -> DataFrame:
+    """The head of each visited shelf, deep enough to hold ``offers`` products that the customer has not bought."""
+    in_head = F.col("rank") <= _HEAD_RANKS
     wanted = visits.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("bought") + offers)))
     head = wanted.join(broadcast_if_small(*checkpoint_sized(ranked.where(in_head))), ["shelf", "rank"])
     tail = wanted.where(F.col("bought") + offers > _HEAD_RANKS).join(ranked.where(~in_head), ["shelf", "rank"])
+
     own_taste = F.when(F.col("shelf.whole"), 0).otherwise(F.col("bought") * F.col("shelf_share"))
     common_taste = _COMMON_TASTE_WEIGHT * F.col("overall_share")
     score = (own_taste + common_taste) / (F.col("bought_in_all") + _COMMON_TASTE_WEIGHT)
+    return head.unionByName(tail).groupBy("customer_id", "product_id").agg(F.max(score).alias("score"))
 
+
+def recommend_products(lines: DataFrame, period: Period, *, offers: int = 10) -> DataFrame:
+    """For each customer before the period, the best products that they had not bought by then."""
+    purchases = checkpoint(
+        having(lines, "customer_id", "product_id")
+        .where(period.is_history())
+        .groupBy("customer_id", "product_id", "sub_category")
+        .agg(F.max("order_date").alias("last_bought"))
+    )
+    catalogue = _catalogue(purchases, period)
+    visits, ranked = checkpoint(_visits(purchases, catalogue)), checkpoint(_best_sellers(catalogue))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        head.unionByName(tail)
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
+        _scored_candidates(visits, ranked, offers)
         .join(purchases, ["customer_id", "product_id"], "left_anti")
         .withColumn("offer_rank", F.row_number().over(best_first))
         .where(F.col("offer_rank") <= offers)

@@ -1,6 +1,8 @@
 """Joins that neither broadcast a side of unknown size nor send all rows of a hot key to one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,5 +64,8 @@ class KeyFacts:
         if fits_broadcast(self.measured["size"]):
             return rows.join(F.broadcast(self.rows), self._keys, how)
         hot = F.broadcast(self.rows.where(F.col(self._weight) > self.measured["weight"] // HOT_KEYS))
-        others = rows.join(hot, self._keys, "left_anti").join(self.rows, self._keys, how)
-        return others.unionByName(rows.join(hot, self._keys))
+        # Rows without a key match nothing, and there may be as many of them as of a hot key.
+        keyless = reduce(or_, (F.col(name).isNull() for name in self._keys))
+        in_place = rows.join(hot, self._keys, how).where(keyless | F.col(self._weight).isNotNull())
+        shuffled = rows.where(~keyless).join(hot, self._keys, "left_anti").join(self.rows, self._keys, how)
+        return shuffled.unionByName(in_place)
