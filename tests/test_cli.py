@@ -20,14 +20,21 @@ EXPORT = f"{HEADER},Product Id\n2022-04-01,10,20,5,kettle\n03/04/2023,30,0,5,ket
 def test_an_archive_is_loaded_reported_on_and_queried(spark, tmp_path, capsys):
     archive, script, target = tmp_path / "orders.zip", tmp_path / "total.sql", str(tmp_path / "shop")
     archive.write_bytes(zipped(("orders.csv", EXPORT.encode())))
-    script.write_text("SELECT concat('profit: ', round(sum(profit))) FROM df_orders")
+    script.write_text(
+        """
+        SELECT concat('profit: ', round(sum(profit))), sum(profit) / min(discount) FROM df_orders;
+        SELECT CASE strftime('%m', order_date) WHEN '04' THEN 'spring' END
+        FROM df_orders GROUP BY strftime('%m', order_date);
+        """
+    )
 
     assert main(["load", str(archive), target, "--day-first", "--null-marker", "?", "--database"]) == 0
     assert main(["report", target, "--top-products", "1"]) == 0
     assert main(["sql", target, str(script)]) == 0
 
     printed = capsys.readouterr().out
-    assert "kettle" in printed and "profit: 29" in printed
+    assert "kettle" in printed and "profit: 29" in printed and "spring" in printed
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
     assert_rows(read_report(spark, f"{target}/reports", "monthly_growth"), [(4, 8.0, 31.0, 23.0, 287.5)])
     with closing(sqlite3.connect(f"{target}/orders.db")) as connection:
         assert connection.execute("SELECT count(*), count(product_id) FROM df_orders").fetchone() == (3, 2)

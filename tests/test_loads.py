@@ -154,11 +154,11 @@ def test_long_text_is_spread_without_losing_a_record_or_their_order(spark):
     assert_rows(date_formats(exports).select("date_format", "unreadable_count"), [(DAY_FIRST, 0)])
 
 
-def test_a_folder_is_loaded_with_its_sub_folders_and_empty_files(spark, tmp_path, config):
+def test_a_folder_is_loaded_with_its_sub_folders_and_empty_files_but_not_its_hidden_ones(spark, tmp_path, config):
     source = tmp_path / "in box"
-    (source / "2023").mkdir(parents=True)
-    files = {"a 1%.csv": SOUND.encode(), "2023/B.CSV": SOUND.encode(), "c.csv": b"", "d.csv": b"\xff", "e.txt": b"x"}
-    for name, content in files.items():
+    sound = dict.fromkeys(["a 1%.csv", "2023/B.CSV", "2023/.B.csv", "_temporary/a.csv", "e.txt"], SOUND.encode())
+    for name, content in {**sound, "c.csv": b"", "d.csv": b"\xff"}.items():
+        (source / name).parent.mkdir(exist_ok=True)
         (source / name).write_bytes(content)
     orders = load.load_csv_files(spark, str(source), config).orders.read()
     assert_rows(orders.select("source_file"), [("a 1%.csv",), ("2023/B.CSV",)])

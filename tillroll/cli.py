@@ -80,7 +80,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     script = Path(options.script).read_text(encoding="utf-8") if options.script else sys.stdin.read()
-    for result in run_script(_orders(spark, options), script, view=options.table):
+    # Scripts written for SQLite expect a division by zero to give null.
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    for result in run_script(_orders(lenient, options), script, view=options.table):
         result.show(options.show, truncate=False)
 
 

@@ -49,5 +49,9 @@ class ReportConfig:
     top_customers: int = 20
     score_groups: int = 4
 
+    def __post_init__(self) -> None:
+        if self.base_year == self.compare_year:
+            raise ValueError(f"growth needs two different years, not {self.base_year} twice")
+
 
 DEFAULT_REPORTS = ReportConfig()

@@ -21,9 +21,12 @@ class HadoopFiles:
         self._system.mkdirs(self._path(self.root))
         return self.root
 
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._at(name))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a sub-folder, none if it does not exist."""
-        if not self._system.exists(self._at(folder)):
+        if not self.exists(folder):
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(folder)))
 
@@ -42,5 +45,5 @@ class HadoopFiles:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._at(name)) or not self._system.rename(draft, self._at(name)):
+        if self.exists(name) or not self._system.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.root}/{name} was written by another job meanwhile")

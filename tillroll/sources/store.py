@@ -56,6 +56,10 @@ class _Version:
         return batch is not None and batch.writer in self.batches and self.batches[batch.writer] >= batch.number
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
 class Table:
     """A table in the folder ``path``, optionally in sub-folders by columns that hold numbers or digits."""
 
@@ -74,11 +78,17 @@ class Table:
         self._write_options = write_options or {}
         self._files = HadoopFiles(spark, path)
         self.path = self._files.root
+        self._latest_seen = 0
 
     def version(self) -> int:
         """The number of completed writes; 0 while the table does not exist."""
-        names = [name for name in self._files.names("_versions") if name.endswith(".json")]
-        return int(names[-1].removesuffix(".json")) if names else 0
+        if not self._latest_seen:
+            names = [name for name in self._files.names("_versions") if name.endswith(".json")]
+            self._latest_seen = int(names[-1].removesuffix(".json")) if names else 0
+        # A stream asks in every batch, so its ever longer list of versions is read only once.
+        while self._files.exists(_version_file(self._latest_seen + 1)):
+            self._latest_seen += 1
+        return self._latest_seen
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -141,7 +151,7 @@ class Table:
         number = self.version() if version is None else version
         if number == 0:
             return _Version()
-        return _Version(**json.loads(self._files.read_text(f"_versions/{number:010d}.json")))
+        return _Version(**json.loads(self._files.read_text(_version_file(number))))
 
     def _folders_of(self, version: _Version, values: Iterable) -> list[str]:
         names = {f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
@@ -197,6 +207,6 @@ class Table:
             kept, added = kept + added, []
         batches = {**current.batches, batch.writer: batch.number} if batch else current.batches
         version = _Version(number, self.file_format, rows.schema.toNullable().jsonValue(), kept, added, batches)
-        self._files.create_text(f"_versions/{number:010d}.json", json.dumps(asdict(version)))
+        self._files.create_text(_version_file(number), json.dumps(asdict(version)))
         log.info("wrote %d rows to %s", written, self.path)
         return written

@@ -55,7 +55,10 @@ def landed_name(key: object) -> str:
 
 
 def list_files(spark: SparkSession, source: str, suffix: str) -> DataFrame:
-    """``name``, ``path`` and ``size`` of one file or of a folder's files, the empty ones included."""
+    """``name``, ``path`` and ``size`` of one file or of a folder's files, the empty ones included.
+
+    As in Spark, names that start with a dot or an underscore are hidden: they mark unfinished copies.
+    """
     root = HadoopFiles(spark, source).root
     system, path = _locate(root)
     top = system.get_file_info(path)
@@ -67,7 +70,7 @@ def list_files(spark: SparkSession, source: str, suffix: str) -> DataFrame:
         found = [
             {"name": name, "path": f"{root}/{name}", "size": size}
             for name, size in sizes.items()
-            if name.lower().endswith(suffix)
+            if name.lower().endswith(suffix) and not any(part.startswith((".", "_")) for part in name.split("/"))
         ]
     if not found:
         raise FileNotFoundError(f"there is no {suffix} file in {root}")
