@@ -94,6 +94,19 @@ def test_fail_fast_stops_before_the_table_changes(spark, config, content, compla
     assert table.version() == 1
 
 
+def test_only_large_exports_are_landed_and_several_tasks_load_each(spark, tmp_path, config):
+    note = "two\nlines" * 1000
+    large = f"{HEADER},Note\n" + f'2023-01-02,10,20,5,"{note}"\n' * 2000
+    delivered = archives(spark, archived(large), archived(SOUND), zipped(("orders.csv", large.encode() + b"\xff")))
+
+    orders = load.load_archives(delivered, config).orders.read()
+
+    assert_rows(orders.groupBy("archive_id", "profit").count(), [(0, Decimal(3), 2000), (1, Decimal(3), 1)])
+    assert_rows(listed(spark, config, load.REJECTED), [(2, "not UTF-8")])
+    assert {file.name for file in tmp_path.glob("target/landing/*")} == {"0.csv", "2.csv"}
+    assert orders.where("archive_id = 0").selectExpr("input_file_name()").distinct().count() > 1
+
+
 def test_a_delivery_with_nothing_to_load_does_not_empty_the_table(spark, tmp_path, config):
     table = load.load_lines(frame(spark, "order_lines", [line()]), config)
     with pytest.raises(FileNotFoundError, match="no .csv file"):

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import task_count
-from tillroll.operators.joins import broadcast_if_small, checkpoint_sized
-from tillroll.workspace import checkpoint
+from tillroll.operators.joins import broadcast_if_small, checkpoint_sized, size_of
+from tillroll.workspace import checkpoint, checkpoint_measured
 
 NARROW_WIDTH = 256
 # Holding back fewer baskets than allowed is still exact, and bounds the look-ups per pair.
@@ -34,14 +34,16 @@ class Baskets:
 
         seen = Observation()
         baskets = rows.groupBy(*self._basket).count().observe(seen, F.count("*").alias("baskets"))
-        wide, wide_bytes = checkpoint_sized(baskets.where(F.col("count") > width))
+        wide = baskets.where(F.col("count") > width)
+        wide, of_wide = checkpoint_measured(wide, count=F.count("*"), size=size_of(wide))
         self.count: int = seen.get["baskets"]
+        self._wide_count = of_wide["count"]
 
         self._wide, self._wide_bytes = None, 0
-        if wide_bytes:
-            wide = broadcast_if_small(wide, wide_bytes)
+        if self._wide_count:
+            wide = broadcast_if_small(wide, of_wide["size"])
             members = rows.select(*self._basket, "item").join(wide, self._basket, "left_semi")
-            self._wide, self._wide_bytes = checkpoint_sized(self._holding_back(members, wide_bytes))
+            self._wide, self._wide_bytes = checkpoint_sized(self._holding_back(members, of_wide["size"]))
             rows = rows.join(wide, self._basket, "left_anti")
         self._narrow = checkpoint(
             rows.groupBy(*self._basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
@@ -58,7 +60,7 @@ class Baskets:
         """Every ``first`` < ``second`` that at least ``min_count`` ``baskets`` hold together."""
         pairs = self._listed_pairs().groupBy(*self._pair).agg(F.count("*").alias("baskets"))
         if self._wide is not None:
-            pairs = checkpoint(pairs)
+            pairs = checkpoint(pairs.where(F.col("baskets") + self._wide_count >= self._min_count))
             looked_up = self._held_back_pairs(pairs).select(*self._pair, F.lit(1).alias("baskets"))
             pairs = pairs.unionByName(looked_up).groupBy(*self._pair).agg(F.sum("baskets").alias("baskets"))
         return pairs.where(F.col("baskets") >= self._min_count)

@@ -50,23 +50,33 @@ def _chunks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, in_memory: bool)
             yield chunk
 
 
-def _land_member(archive: zipfile.ZipFile, name: str, path: str, in_memory: bool) -> dict:
+def _export_chunks(archive: zipfile.ZipFile, name: str, in_memory: bool) -> tuple[int, Iterator[bytes]] | None:
+    """The size and content of the last member of this name, after all others have passed their checksums."""
     wanted = next((member for member in reversed(archive.infolist()) if member.orig_filename == name), None)
     for member in archive.infolist():
         if member is not wanted:
             for _ in _chunks(archive, member, in_memory):
                 pass
-    if wanted is None:
-        return {"status": "no_csv"}
+    return None if wanted is None else (wanted.file_size, _chunks(archive, wanted, in_memory))
+
+
+def _land(chunks: Iterator[bytes], path: str) -> dict:
     digest, size = hashlib.sha256(), 0
     with create_file(path) as file:
-        for chunk in _chunks(archive, wanted, in_memory):
+        for chunk in chunks:
             digest.update(chunk)
             size += file.write(chunk)
     return {"status": "ok", "csv_path": path, "csv_size": size, "csv_sha256": digest.hexdigest()}
 
 
-def _unpack(row: dict, key: str, member: str, landing: str) -> dict:
+def _as_text(chunks: Iterator[bytes]) -> dict:
+    try:
+        return {"status": "ok", "csv_text": b"".join(chunks).decode()}
+    except UnicodeDecodeError:
+        return {"status": "not_utf8"}
+
+
+def _unpack(row: dict, key: str, member: str, landing: str, land_from_bytes: int) -> dict:
     in_memory = "zip_bytes" in row
     if in_memory and row["zip_bytes"] is None:
         return {"status": "missing"}
@@ -74,7 +84,10 @@ def _unpack(row: dict, key: str, member: str, landing: str) -> dict:
         try:
             with _reading(in_memory):
                 archive = zipfile.ZipFile(source)
-            return _land_member(archive, member, f"{landing}/{landed_name(row[key])}", in_memory)
+            if (export := _export_chunks(archive, member, in_memory)) is None:
+                return {"status": "no_csv"}
+            size, chunks = export
+            return _land(chunks, f"{landing}/{landed_name(row[key])}") if size >= land_from_bytes else _as_text(chunks)
         except zipfile.BadZipFile:
             return {"status": "corrupt"}
 
@@ -86,17 +99,24 @@ def archives_in_folder(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unpack_archives(
-    archives: DataFrame, landing: str, *, key: str = "archive_id", member: str = "orders.csv", fail_fast: bool = False
+    archives: DataFrame,
+    landing: str,
+    *,
+    key: str = "archive_id",
+    member: str = "orders.csv",
+    fail_fast: bool = False,
+    land_from_bytes: int = 0,
 ) -> DataFrame:
     """Land the ``member`` of each sound archive as ``<key>.csv``, byte for byte, and say how each one fared.
 
     Archives come as a column ``zip_bytes`` or as files named by ``zip_path``. Members are streamed, so they may
     be of any size. The result adds ``status`` (``ok``, ``missing``, ``corrupt`` or ``no_csv``) and, for ``ok``,
-    ``csv_path``, ``csv_size`` and ``csv_sha256``.
+    ``csv_path``, ``csv_size`` and ``csv_sha256``. A member smaller than ``land_from_bytes`` gets no file: it is
+    returned as ``csv_text`` instead, or has the status ``not_utf8``.
     """
     root = HadoopFiles(archives.sparkSession, landing).make_root()
-    unpack = partial(_unpack, key=key, member=member, landing=root)
-    adds = "status string, csv_path string, csv_size bigint, csv_sha256 string"
+    unpack = partial(_unpack, key=key, member=member, landing=root, land_from_bytes=land_from_bytes)
+    adds = "status string, csv_path string, csv_size bigint, csv_sha256 string, csv_text string"
     unpacked = checkpoint(for_each_file(spread_over_cores(archives, key), unpack, adds, drops=["zip_bytes"]))
     if fail_fast and (bad := unpacked.where(F.col("status") != "ok").orderBy(key).first()):
         name = f" ({bad.file_name})" if "file_name" in bad else ""

@@ -20,6 +20,8 @@ send_with_tasks(__name__)
 
 PIECE_BYTES = 4 * 2**20
 _PIECES_PER_TASK = 64
+# Opening a file takes about as long as parsing this much of it.
+_OPEN_COST_BYTES = 2**17
 
 _QUOTE_RUN = re.compile(rb'"+')
 _TO_CLOSING_QUOTE = rb'(?:[^"]++|"")*+"'
@@ -90,7 +92,7 @@ def _read_piece(row: dict) -> dict:
 
 def locate_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One row per byte range of each ``path`` and ``size``, with the piece that starts in it, if any."""
-    total_bytes = files.agg(F.sum("size")).first()[0] or 0
+    total_bytes = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(total_bytes / (PIECE_BYTES * _PIECES_PER_TASK)))
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))

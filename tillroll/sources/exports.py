@@ -30,6 +30,25 @@ class Exports:
     files: DataFrame
     pieces: DataFrame
 
+    def union(self, other: "Exports") -> "Exports":
+        return Exports(self.key, self.files.unionByName(other.files), self.pieces.unionByName(other.pieces))
+
+
+def _with_header(deliveries: DataFrame, text: str) -> DataFrame:
+    return computed_once(deliveries, header_text=header_record(F.col(text)))
+
+
+def _headers(deliveries: DataFrame, key: str, text: str) -> DataFrame:
+    return _with_header(deliveries, text).select(key, "header_text", F.lit(None).cast("string").alias("problem"))
+
+
+def short_exports(deliveries: DataFrame, *, key: str = "file_id", text: str = "csv_text") -> Exports:
+    """The exports whose whole text stands in a column and is known to be short. Each is one piece."""
+    pieces = _with_header(spread_over_cores(deliveries.select(key, text), key), text).select(
+        key, "header_text", F.lit(0).cast("bigint").alias("piece_start"), after_header(F.col(text)).alias("body")
+    )
+    return Exports(key, _headers(deliveries, key, text), pieces)
+
 
 def exports_in_column(
     deliveries: DataFrame,
@@ -39,20 +58,17 @@ def exports_in_column(
     long_text_bytes: int = LONG_TEXT_BYTES,
     records_per_piece: int = RECORDS_PER_PIECE,
 ) -> Exports:
-    """The exports whose whole text stands in a column."""
-    whole = F.col(text)
-    files = computed_once(deliveries.select(key, text), header_text=header_record(whole))
-    is_long = F.octet_length(whole) > long_text_bytes
-    short = files.where(~is_long).select(key, "header_text", F.lit(0).alias("at"), after_header(whole).alias("body"))
-    runs = F.posexplode(split_pieces(after_header(whole), records_per_piece)).alias("at", "body")
-    long = files.where(is_long).select(key, "header_text", runs)
-    pieces = (
-        spread_over_cores(short, key)
-        .unionByName(long.repartition(task_count(deliveries.sparkSession), key, "at"))
-        .withColumn("piece_start", F.col("at").cast("bigint") * records_per_piece)
+    """The exports whose whole text, of any length, stands in a column."""
+    is_long = F.octet_length(text) > long_text_bytes
+    short = short_exports(deliveries.where(~is_long), key=key, text=text)
+    runs = F.posexplode(split_pieces(after_header(F.col(text)), records_per_piece)).alias("at", "body")
+    long = (
+        _with_header(deliveries.where(is_long), text)
+        .select(key, "header_text", runs)
+        .select(key, "header_text", (F.col("at") * records_per_piece).alias("piece_start"), "body")
+        .repartition(task_count(deliveries.sparkSession), key, "piece_start")
     )
-    no_problem = F.lit(None).cast("string").alias("problem")
-    return Exports(key, files.select(key, "header_text", no_problem), pieces.drop("at"))
+    return Exports(key, _headers(deliveries, key, text), short.pieces.unionByName(long))
 
 
 def exports_in_files(listing: DataFrame, *, key: str, piece_bytes: int = PIECE_BYTES) -> Exports:
