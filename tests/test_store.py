@@ -74,6 +74,15 @@ def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, tmp_pat
     assert_rows(table.read_partitions([None], version=1), [(4, None)])
 
 
+def test_a_table_opened_by_its_path_alone_keeps_its_layout(spark, tmp_path):
+    Table(spark, str(tmp_path), file_format="orc", partition_by=["month"]).replace(months(spark, (1, "01"), (2, "02")))
+    table = Table(spark, str(tmp_path))
+    table.append(months(spark, (3, "01")))
+    table.compact()
+    assert_rows(table.read_partitions(["01"]), [(1, "01"), (3, "01")])
+    assert [name.rpartition(".")[2] for name in table.read().inputFiles()] == ["orc", "orc"]
+
+
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     files = HadoopFiles(spark, str(tmp_path))
     files.create_text("1.json", "first")

@@ -55,6 +55,7 @@ def as_double(value: Column | str) -> Column:
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
+    """An unrounded quotient, as a double."""
     return F.try_divide(as_double(dividend), as_double(divisor))
 
 

@@ -43,6 +43,7 @@ class Report(NamedTuple):
 
 
 def standard_reports(config: ReportConfig = DEFAULT_REPORTS) -> dict[str, Report]:
+    """The eight reports by the names of their tables."""
     years = {"base_year": config.base_year, "compare_year": config.compare_year}
     top_products = partial(reports.top_products, count=config.top_products)
     top_by_region = partial(reports.top_products_by_group, ranks=config.top_per_region)

@@ -58,6 +58,7 @@ def monthly_table(spark: SparkSession, path: str) -> Table:
 
 
 def store_by_month(lines: DataFrame, path: str) -> Table:
+    """Replace the :func:`monthly_table` at ``path`` by these lines."""
     table = monthly_table(lines.sparkSession, path)
     table.replace(_with_month(lines))
     return table

@@ -32,6 +32,7 @@ class Baskets:
         self._basket = [*scope, "basket"]
         self._pair = [*scope, "first", "second"]
 
+        # Counting rows, repeats included, finds the baskets that may be wide without gathering any.
         seen = Observation()
         baskets = rows.groupBy(*self._basket).count().observe(seen, F.count("*").alias("baskets"))
         wide = baskets.where(F.col("count") > width)
@@ -45,9 +46,7 @@ class Baskets:
             members = rows.select(*self._basket, "item").join(wide, self._basket, "left_semi")
             self._wide, self._wide_bytes = checkpoint_sized(self._holding_back(members, of_wide["size"]))
             rows = rows.join(wide, self._basket, "left_anti")
-        self._narrow = checkpoint(
-            rows.groupBy(*self._basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
-        )
+        self._narrow = checkpoint(rows.groupBy(*self._basket).agg(F.sort_array(F.collect_set("item")).alias("items")))
 
     def item_counts(self) -> DataFrame:
         """The number of ``baskets`` that hold each ``item``."""
@@ -60,6 +59,7 @@ class Baskets:
         """Every ``first`` < ``second`` that at least ``min_count`` ``baskets`` hold together."""
         pairs = self._listed_pairs().groupBy(*self._pair).agg(F.count("*").alias("baskets"))
         if self._wide is not None:
+            # A pair that all wide baskets together could not make frequent is not looked up.
             pairs = checkpoint(pairs.where(F.col("baskets") + self._wide_count >= self._min_count))
             looked_up = self._held_back_pairs(pairs).select(*self._pair, F.lit(1).alias("baskets"))
             pairs = pairs.unionByName(looked_up).groupBy(*self._pair).agg(F.sum("baskets").alias("baskets"))

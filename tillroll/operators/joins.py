@@ -37,6 +37,7 @@ def checkpoint_sized(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def fits_broadcast(size: int) -> bool:
+    """Whether so many bytes may be sent to every executor."""
     return size <= BROADCAST_BYTES
 
 

@@ -14,6 +14,7 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
+    """A statement with all that it uses written out."""
     file = files(__name__) / f"{name}.sql"
     text = (file if file.is_file() else files(__name__) / "parts" / file.name).read_text(encoding="utf-8")
     return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{statement(used[1])})", text)

@@ -11,7 +11,8 @@ states AS (
     FROM latest WHERE change_kind <> 'cancel'
 ),
 totals AS (
-    SELECT strftime(order_date, '%Y%m') AS year_month, change_month AS state, count(*) AS lines, sum(sale_price) AS sales
+    SELECT strftime(order_date, '%Y%m') AS year_month, change_month AS state,
+           count(*) AS lines, sum(sale_price) AS sales
     FROM (WITH order_lines AS (FROM states) FROM $priced_lines)
     GROUP BY ALL
 ),

@@ -15,7 +15,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,10 +40,11 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
-    """A version file: the folders ``kept`` from before, those ``added``, and each writer's latest batch."""
+    """A version file: the layout, the folders ``kept`` from before, those ``added``, and each writer's last batch."""
 
+    file_format: str
+    partition_by: list[str]
     number: int = 0
-    file_format: str | None = None
     schema: dict | None = None
     kept: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
@@ -52,16 +53,33 @@ class _Version:
     def folders(self) -> list[str]:
         return self.kept + self.added
 
+    def folders_of(self, values: Iterable) -> list[str]:
+        """The folders for these values of the first partition column."""
+        names = {f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
+        return [folder for folder in self.folders() if folder.split("/")[1] in names]
+
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and batch.writer in self.batches and self.batches[batch.writer] >= batch.number
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """New rows in the table's columns, each partition gathered into few files or, if large, split over tasks."""
+        if self.schema is not None:
+            schema = StructType.fromJson(self.schema)
+            if set(rows.columns) != set(schema.names):
+                raise ValueError(f"the rows have the columns {rows.columns}, but the table has {schema.names}")
+            rows = rows.to(schema)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
 class Table:
-    """A table in the folder ``path``, optionally in sub-folders by columns that hold numbers or digits."""
+    """A table in the folder ``path``, optionally in sub-folders by columns that hold numbers or digits.
+
+    ``file_format`` and ``partition_by`` apply when it is created or replaced. Otherwise it keeps its layout.
+    """
 
     def __init__(
         self,
@@ -72,13 +90,12 @@ class Table:
         partition_by: Sequence[str] = (),
         write_options: Mapping[str, object] | None = None,
     ):
-        self.spark = spark
-        self.file_format = file_format
-        self.partition_by = tuple(partition_by)
+        self._spark = spark
+        self._blank = _Version(file_format, list(partition_by))
         self._write_options = write_options or {}
         self._files = HadoopFiles(spark, path)
-        self.path = self._files.root
         self._latest_seen = 0
+        self.path = self._files.root
 
     def version(self) -> int:
         """The number of completed writes; 0 while the table does not exist."""
@@ -94,6 +111,7 @@ class Table:
         return self.version() > 0
 
     def has(self, batch: Batch | None) -> bool:
+        """Whether the table has taken this batch or a later one of the same writer."""
         return self._describe().has(batch)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -109,16 +127,18 @@ class Table:
     def read_partitions(self, values: Iterable, version: int | None = None) -> DataFrame:
         """The rows with these values of the first partition column; no other folder is even listed."""
         described = self._describe(version)
-        return self._load(described, self._folders_of(described, values))
+        return self._load(described, described.folders_of(values))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Replace the table's rows and schema, and return the number of rows written."""
-        return self._write(self._gathered(rows), self._describe(), [], batch)
+        current = self._describe()
+        emptied = replace(self._blank, number=current.number, batches=current.batches)
+        return self._write(emptied.arranged(rows), emptied, [], batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, leaving the stored files as they are, and return their number."""
         current = self._describe()
-        return self._write(self._gathered(self._conform(rows, current)), current, current.folders(), batch)
+        return self._write(current.arranged(rows), current, current.folders(), batch)
 
     def replace_partitions(
         self, values: Iterable, rows: DataFrame, batch: Batch | None = None, *, staying: DataFrame | None = None
@@ -128,14 +148,15 @@ class Table:
         ``staying`` are rows read from those partitions. They were gathered once and are not shuffled again.
         """
         current = self._describe()
-        replaced = set(self._folders_of(current, values))
+        replaced = set(current.folders_of(values))
         kept = [folder for folder in current.folders() if folder not in replaced]
-        rows = self._gathered(self._conform(rows, current))
+        rows = current.arranged(rows)
         return self._write(rows if staying is None else staying.unionByName(rows), current, kept, batch)
 
     def compact(self) -> int:
-        """Rewrite the small files of many batches into one folder. No row counts as added by this write."""
-        return self._write(self._gathered(self.read()), self._describe(), [], None, adds=False)
+        """Rewrite the small files of many batches into few. No row counts as added by this write."""
+        current = self._describe()
+        return self._write(current.arranged(self.read()), current, [], None, adds=False)
 
     def folders(self) -> list[str]:
         """The folders that hold the table's files now, for tools that read them directly."""
@@ -149,13 +170,7 @@ class Table:
 
     def _describe(self, version: int | None = None) -> _Version:
         number = self.version() if version is None else version
-        if number == 0:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(_version_file(number))))
-
-    def _folders_of(self, version: _Version, values: Iterable) -> list[str]:
-        names = {f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
-        return [folder for folder in version.folders() if folder.split("/")[1] in names]
+        return _Version(**json.loads(self._files.read_text(_version_file(number)))) if number else self._blank
 
     def _leaves(self, folder: str, depth: int | None = None) -> list[str]:
         """The partition folders ``depth`` levels below, or as deep as they go."""
@@ -171,23 +186,10 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(version.schema)
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(version.file_format).schema(schema).option("basePath", self.path)
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.format(version.file_format).schema(schema).option("basePath", self.path)
         return reader.load([f"{self.path}/{folder}" for folder in folders]).to(schema)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files, splitting one that is too large for a task."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    @staticmethod
-    def _conform(rows: DataFrame, version: _Version) -> DataFrame:
-        if version.schema is None:
-            return rows
-        schema = StructType.fromJson(version.schema)
-        if set(rows.columns) != set(schema.names):
-            raise ValueError(f"the rows have the columns {rows.columns}, but the table has {schema.names}")
-        return rows.to(schema)
-
     def _write(
         self, rows: DataFrame, current: _Version, kept: list[str], batch: Batch | None, *, adds: bool = True
     ) -> int:
@@ -198,15 +200,19 @@ class Table:
         number = current.number + 1
         folder = f"{_WRITE}v{number}-{uuid.uuid4().hex[:12]}"
         seen = Observation()
-        writer = rows.observe(seen, F.count("*").alias("rows")).write.format(self.file_format)
-        writer.options(**self._write_options).partitionBy(*self.partition_by).save(f"{self.path}/{folder}")
+        writer = rows.observe(seen, F.count("*").alias("rows")).write.format(current.file_format)
+        writer.options(**self._write_options).partitionBy(*current.partition_by).save(f"{self.path}/{folder}")
         written = seen.get["rows"]
 
-        added = self._leaves(folder, len(self.partition_by)) if written or not kept else []
-        if not adds:
-            kept, added = kept + added, []
-        batches = {**current.batches, batch.writer: batch.number} if batch else current.batches
-        version = _Version(number, self.file_format, rows.schema.toNullable().jsonValue(), kept, added, batches)
+        new = self._leaves(folder, len(current.partition_by)) if written or not kept else []
+        version = replace(
+            current,
+            number=number,
+            schema=rows.schema.toNullable().jsonValue(),
+            kept=kept if adds else kept + new,
+            added=new if adds else [],
+            batches={**current.batches, batch.writer: batch.number} if batch else current.batches,
+        )
         self._files.create_text(_version_file(number), json.dumps(asdict(version)))
         log.info("wrote %d rows to %s", written, self.path)
         return written

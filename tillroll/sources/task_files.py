@@ -30,6 +30,7 @@ def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def open_file(uri: str) -> BinaryIO:
+    """Open a file for reading at any position."""
     system, path = _locate(uri)
     return io.BufferedReader(system.open_input_file(path), buffer_size=2**16)
 
