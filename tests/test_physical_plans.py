@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, duck
+from tillroll.analyses import customers
+from tillroll.operators import ranking
 from tillroll.plans import sql
 from tillroll.plans.catalogue import all_jobs
 
@@ -27,10 +30,21 @@ def test_top_products_read_four_columns_shuffle_once_and_sort_nothing(plan_of):
     assert plan.count("Exchange") == 1 and "TakeOrderedAndProject" in plan
 
 
-def test_each_task_cuts_a_region_down_to_its_leaders_before_the_shuffle(plan_of):
+def test_each_task_cuts_a_region_down_to_its_leaders_before_the_shuffle(plan_of, monkeypatch):
+    # The checkpoint would hide the part of the plan before it.
+    monkeypatch.setattr(ranking, "checkpoint", lambda frame: frame)
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_products_by_region"))
 
 
+def test_rows_that_all_tie_are_ranked_without_meeting_in_one_task(spark, settings, either_join):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tied = spark.range(50_000).withColumn("region", F.col("id") < 0)
+    ranked = ranking.top_ranks_per_group(tied, "rank", group_by=["region"], member="id", greatest=tied.id < 0, ranks=1)
+    tasks = dict(ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("rank") == 1)).collect())
+    assert sum(tasks.values()) == 50_000
+    assert max(tasks.values()) < 50_000 / 3
+
+
 @pytest.mark.parametrize("name", ["monthly_growth", "profit_growth_by_sub_category", "sales_growth_bridge"])
 def test_the_years_reach_the_file_scan(plan_of, name):
     assert "GreaterThanOrEqual(order_date,2022-01-01)" in plan_of(name).partition("PushedFilters")[2]
@@ -52,9 +66,16 @@ def test_orderings_of_a_whole_table_use_no_window_in_a_single_task(plan_of, name
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
+def test_order_history_is_the_same_when_days_are_joined_in_several_runs(spark, awkward, monkeypatch):
+    monkeypatch.setattr(customers, "_ORDERS_PER_RUN", 2)
+    name = "customer_order_history"
+    assert_rows(all_jobs()[name](spark, awkward), duck(awkward).execute(sql.statement(name)).fetchall())
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "top_products_by_region",
         "latest_file_deliveries",
         "repeated_lines",
         "price_outliers",

@@ -17,6 +17,8 @@ from tillroll.operators.quantiles import with_tiles
 from tillroll.workspace import checkpoint
 
 RFM_SCORES = ("recency_quartile", "frequency_quartile", "monetary_quartile")
+# A customer's orders of one day are joined in runs of this many, so that a huge day is shared by many tasks.
+_ORDERS_PER_RUN = 10_000
 
 
 def customer_totals(orders: DataFrame) -> DataFrame:
@@ -148,14 +150,22 @@ def order_history(orders: DataFrame, *, lookback_days: int = 365) -> DataFrame:
     numbered = in_order.with_running_totals({"order_no": F.lit(1), "spent_to_date": F.col("order_value")})
     by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
     prior = f"orders_prior_{lookback_days}d"
+
+    def run_of(order_no: str) -> Column:
+        return F.floor(F.col(order_no) / _ORDERS_PER_RUN)
+
     days = (
         in_order.stored.groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("orders"), F.min("order_id").alias("first_order"))
+        .agg(F.count("*").alias("orders"))
         .withColumn("gap", F.datediff("order_date", F.lag("order_date").over(by_day)))
         .withColumn(prior, or_zero(F.sum("orders").over(by_day.rangeBetween(-lookback_days, -1))))
+        .withColumn("last_no", F.sum("orders").over(by_day))
+        .withColumn("first_no", F.col("last_no") - F.col("orders") + 1)
+        .withColumn("run", F.explode(F.sequence(run_of("first_no"), run_of("last_no"))))
     )
-    gap = F.when(F.col("order_id") == F.col("first_order"), F.col("gap")).otherwise(0)
-    history = numbered.join(days, ["customer_id", "order_date"]).select(
+    with_days = numbered.withColumn("run", run_of("order_no")).join(days, ["customer_id", "order_date", "run"])
+    gap = F.when(F.col("order_no") == F.col("first_no"), F.col("gap")).otherwise(0)
+    history = with_days.select(
         "customer_id",
         "order_id",
         "order_date",

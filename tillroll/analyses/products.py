@@ -43,7 +43,8 @@ def profit_movers(
         changes,
         "change_rank",
         group_by=["sub_category", "direction"],
-        order_by=[F.abs("profit_change").desc()],
+        member="product_id",
+        greatest=F.abs("profit_change"),
         ranks=ranks,
     )
     return amounts_as_doubles(movers)

@@ -35,7 +35,9 @@ def top_products(orders: DataFrame, *, count: int = 10) -> DataFrame:
 
 def leading_products(totals: DataFrame, *, group: str = "region", ranks: int = 5) -> DataFrame:
     """The best sellers of each group, unsorted, out of :func:`line_totals` by group and product."""
-    leaders = top_ranks_per_group(totals, "sales_rank", group_by=[group], order_by=[F.desc("sales")], ranks=ranks)
+    leaders = top_ranks_per_group(
+        totals, "sales_rank", group_by=[group], member="product_id", greatest=F.col("sales"), ranks=ranks
+    )
     return leaders.select(
         group,
         "product_id",

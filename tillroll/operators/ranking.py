@@ -1,8 +1,7 @@
 """The leading rows of each group.
 
-The filter stands directly on the ranking window, which lets Spark cut every input partition down to its own
-leaders before the shuffle. However large a group is, only those leaders and the rows that tie with them meet in
-one task.
+Each filter stands directly on its ranking window, which lets Spark cut every input partition down to its own
+leaders before the shuffle. A group that holds most of the rows therefore never reaches one task whole.
 """
 
 from collections.abc import Sequence
@@ -10,14 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.frames import task_count
+from tillroll.operators.joins import KeyFacts
+from tillroll.workspace import checkpoint
+
 
 def top_ranks_per_group(
-    frame: DataFrame, rank: str, *, group_by: Sequence[str], order_by: Sequence[Column], ranks: int
+    frame: DataFrame, rank: str, *, group_by: Sequence[str], member: str, greatest: Column, ranks: int
 ) -> DataFrame:
-    """The rows whose dense rank, added as ``rank``, is at most ``ranks``. Rows that tie all stay."""
-    dense_rank = F.dense_rank().over(Window.partitionBy(*group_by).orderBy(*order_by))
-    leaders = frame.withColumn(rank, dense_rank).where(F.col(rank) <= ranks)
-    return leaders.withColumn(rank, F.col(rank).cast("bigint"))
+    """The rows whose dense rank by ``greatest``, added as ``rank``, is at most ``ranks``. Null ranks last.
+
+    Rows that tie all stay, and there may be any number of them. So each group is first narrowed down in parts, by
+    a hash of its ``member``, and only the distinct values that remain are ranked together.
+    """
+
+    def leading(rows: DataFrame, *part: Column) -> DataFrame:
+        dense_rank = F.dense_rank().over(Window.partitionBy(*group_by, *part).orderBy(F.desc("_value")))
+        return rows.withColumn(rank, dense_rank).where(F.col(rank) <= ranks)
+
+    part = F.pmod(F.xxhash64(member), F.lit(4 * task_count(frame.sparkSession)))
+    candidates = checkpoint(leading(frame.withColumn("_value", greatest), part).drop(rank))
+    levels = leading(candidates.groupBy(*group_by, "_value").agg(F.count("*").alias("_tied")))
+
+    # As a struct, a level with nulls in it joins like any other.
+    level = F.struct(*group_by, "_value").alias("_level")
+    ranked = KeyFacts(levels.select(level, rank, "_tied"), ["_level"], weight="_tied")
+    return ranked.join_to(candidates.select("*", level)).select(*frame.columns, F.col(rank).cast("bigint"))
 
 
 def first_per_group(frame: DataFrame, *, group_by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
