@@ -7,7 +7,6 @@ order. One Viterbi fold therefore serves both. A character on its own costs noth
 """
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,27 +16,43 @@ from tillroll.llm.piece_model import PLACES
 _NO_MORE_MERGES = 2**62
 
 
-def _edges(words: DataFrame, pieces: pa.Table) -> DataFrame:
-    """Each stretch of each word, from ``start`` to before ``end``, that is a piece."""
-    longest = pc.max(pc.utf8_length(pieces["piece"])).as_py() or 2
+def _edges(words: DataFrame, piece_table: pa.Table) -> DataFrame:
+    """Each stretch of each word, from ``start`` to before ``end``, that is a piece.
+
+    From each place, only the lengths are tried that some piece with the same first three characters has.
+    """
+    pieces = words.sparkSession.createDataFrame(piece_table)
+    lengths = pieces.groupBy(F.left("piece", F.lit(3)).alias("beginning")).agg(
+        F.array_union(F.lit([2]), F.collect_set(F.length("piece"))).alias("lengths")
+    )
     return (
-        words.where(F.length("word") > 1)
-        .select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 2)).alias("start"))
-        .withColumn("rest", F.substring("word", F.col("start") + 1, F.lit(longest)))
-        .select("*", F.explode(F.sequence(F.lit(2), F.length("rest"))).alias("length"))
-        .withColumn("piece", F.substring("rest", F.lit(1), "length"))
-        .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), "piece")
+        words.withColumn("size", F.length("word"))
+        .where("size > 1")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 2)))
+        .withColumn("beginning", F.substring("word", F.col("start") + 1, 3))
+        .join(F.broadcast(lengths), "beginning", "left")
+        .withColumn("length", F.explode(F.coalesce("lengths", F.lit([2]))))
+        .where("start + length <= size")
+        .withColumn("piece", F.substring("word", F.col("start") + 1, "length"))
+        .join(F.broadcast(pieces), "piece")
         .select(*words.columns, (F.col("start") + F.col("length")).alias("end"), "start", "cost", "merges")
     )
 
 
 def _relax(best: Column, edge: Column) -> Column:
-    """Update ``best``, the best path to each place so far, with an edge that ends no earlier than those before."""
-    before, incumbent = F.get(best, F.least(edge["start"], F.size(best) - 1)), F.element_at(best, -1)
-    merges = F.concat(before["merges"], F.transform(edge["merges"], lambda merge: merge + edge["start"]))
+    """Update ``best``, the best path to each place so far, with an edge that ends no earlier than those before.
+
+    Spark interprets this for every edge, and appends far faster than it concatenates.
+    """
+    before, incumbent = F.get(best, F.least(edge["start"], F.size(best) - 1)), F.get(best, F.size(best) - 1)
+    merges = F.aggregate(edge["merges"], before["merges"], lambda own, new: F.array_append(own, new + edge["start"]))
     challenger = F.struct((before["cost"] + edge["cost"]).alias("cost"), F.sort_array(merges).alias("merges"))
-    skipped = F.array_repeat(incumbent, edge["end"] - F.size(best))
-    return F.concat(F.slice(best, 1, edge["end"]), skipped, F.array(F.least(incumbent, challenger)))
+    earlier = (
+        F.when(edge["end"] == F.size(best), best)
+        .when(edge["end"] < F.size(best), F.slice(best, 1, edge["end"]))
+        .otherwise(F.concat(best, F.array_repeat(incumbent, edge["end"] - F.size(best))))
+    )
+    return F.array_append(earlier, F.least(incumbent, challenger))
 
 
 def best_paths(words: DataFrame, pieces: pa.Table) -> DataFrame:
