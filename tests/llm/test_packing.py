@@ -62,7 +62,7 @@ def test_a_piece_beyond_the_window_is_refused():
 def test_odd_rows_get_the_ids_of_the_tokenizer(spark, name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 100)
     path = tokens.tokenizer_file(name)
-    rows = [*corpus.odd_rows(), (20, "a<|endoftext|>b <|ENDOFTEXT|> it 's ΟΔΟΣ \u0301x 12")]
+    rows = [*corpus.odd_rows(), (20, "a<|endoftext|>b <|ENDOFTEXT|> it 's ΟΔΟΣ \u0301x 12 Word, WORD!! don't? Été.")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows)).coalesce(2)
     pieces = tokens.token_pieces(docs, path, end_id=1, window=10**6).collect()
     found = Counter((piece["doc_id"], *np.frombuffer(piece["ids"], "<u4").tolist()) for piece in pieces)

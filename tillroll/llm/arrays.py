@@ -75,10 +75,10 @@ def rows_as_lists(rows: np.ndarray) -> pa.ListArray:
     return as_lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
-    """Runs of whole rows with about ``SLICE_BYTES`` of text each."""
+def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole rows with about ``size`` bytes of text each."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    bounds = equal_runs(starts // SLICE_BYTES).tolist()
+    bounds = equal_runs(starts // size).tolist()
     return map(slice, bounds, bounds[1:])
 
 

@@ -5,6 +5,7 @@ and training code reads them as they are.
 """
 
 import os
+import string
 from collections.abc import Iterator
 from itertools import chain, islice
 from pathlib import Path
@@ -24,6 +25,9 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
 
 _WORDS_AT_ONCE = 10_000
+_TEXT_AT_ONCE = 6 * 2**20
+# The punctuation that may trail a word. An apostrophe could belong to it.
+_MARKS = string.punctuation.replace("'", "")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,7 +39,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, each different word is encoded only once."""
+    """Encodes texts. If the tokenizer drops white space, each different word is encoded only once.
+
+    If it also ignores case and parts letters from punctuation, ``Word``, ``word,`` and ``word.`` count as one word.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -44,6 +51,10 @@ class _Encoder:
         self._known: dict[bytes, bytes] = {}
         probe = " It's a\ttest,\r\n\vof  ({white\f12 34 space}) . "
         self._by_word = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
+        stem, marks = self._encode(["word"])[0], [*_MARKS, _MARKS]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._by_stem = self._encode([f"WoRd{mark}" for mark in marks]) == [stem + ids for ids in self._encode(marks)]
+        self._by_stem &= not any(token.rstrip(_MARKS).isalpha() for token in added)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -51,7 +62,9 @@ class _Encoder:
         values = as_binary(data, bounds_of(list(map(len, ids))) * ID_TYPE.itemsize)
         return values.to_numpy(zero_copy_only=False).tolist()
 
-    def _encode_words(self, words: list[bytes]) -> pa.BinaryArray:
+    def _encode_words(self, column: pa.StringArray) -> pa.BinaryArray:
+        numbered = column.cast(pa.binary()).dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, words))
         unknown = [at for at, known in enumerate(ids) if known is None]
         for first in range(0, len(unknown), _WORDS_AT_ONCE):
@@ -59,14 +72,23 @@ class _Encoder:
             for at, encoded in zip(places, self._encode([words[at].decode() for at in places])):
                 ids[at] = encoded
         self._known.update((words[at], ids[at]) for at in islice(unknown, REMEMBERED_WORDS - len(self._known)))
-        return pa.array(ids, pa.binary())
+        return pa.array(ids, pa.binary()).take(numbered.indices)
+
+    def _encode_stems(self, words: pa.StringArray) -> pa.BinaryArray:
+        numbered = words.dictionary_encode()
+        stems = pc.ascii_rtrim(numbered.dictionary, _MARKS)
+        stems = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), numbered.dictionary)
+        data, bounds = bytes_of(numbered.dictionary)
+        sizes = np.diff(bounds) - pc.binary_length(stems).to_numpy()
+        marks = as_binary(data[ranges(bounds[1:] - sizes, sizes)], bounds_of(sizes)).view(pa.string())
+        ids = pc.binary_join_element_wise(self._encode_words(stems), self._encode_words(marks), b"")
+        return ids.take(numbered.indices)
 
     def ids_of(self, texts: pa.StringArray) -> pa.BinaryArray:
         if not self._by_word:
             return pa.array(self._encode(texts.to_pylist()), pa.binary())
         split = pc.ascii_split_whitespace(texts)
-        words = split.values.cast(pa.binary()).dictionary_encode()
-        ids = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+        ids = self._encode_stems(split.values) if self._by_stem else self._encode_words(split.values)
         return pc.binary_join(as_lists(ids, split.offsets), b"")
 
 
@@ -94,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, window: i
         for batch in batches:
             if "encoder" not in shared.value:
                 shared.value["encoder"] = _Encoder(shared.value["definition"])
-            yield from (cut(batch[rows], shared.value["encoder"]) for rows in text_slices(batch["text"]))
+            yield from (cut(batch[rows], shared.value["encoder"]) for rows in text_slices(batch["text"], _TEXT_AT_ONCE))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(encode, "doc_id long, start long, length long, doc_tokens long, ids binary")
