@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tillroll.operators.components import least_connected
 from tillroll.operators.itemsets import Baskets, frequent_itemsets
-from tillroll.operators.joins import KeyFacts
+from tillroll.operators.joins import KeyFacts, checkpoint_sized
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +70,10 @@ def test_key_facts_join_like_a_plain_join(spark, either_join, how):
     facts = rows.groupBy("key").count().where("count > 1")
     joined = KeyFacts(facts, ["key"], weight="count").join_to(rows, keep_unmatched=how == "left")
     assert_rows(joined, rows_of(rows.join(facts, "key", how)))
+
+
+@pytest.mark.parametrize(
+    "value", ["binary(repeat('x', 9000))", "array_repeat(struct(1, 2), 500)", "map(1, array(repeat('x', 9000), NULL))"]
+)
+def test_the_size_of_a_join_side_includes_binary_and_nested_values(spark, value):
+    assert 9000 < checkpoint_sized(spark.range(2).selectExpr(f"if(id = 0, {value}, NULL) AS value"))[1] < 30_000

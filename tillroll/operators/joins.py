@@ -6,9 +6,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillroll.functions.money import sum_or_zero
+from tillroll.functions.money import or_zero, sum_or_zero
 from tillroll.workspace import checkpoint_measured
 
 # The most that is sent to every executor.
@@ -23,11 +23,26 @@ def fixed_size(rows: int, columns: int) -> int:
     return rows * (columns + 1) * _FIELD_BYTES
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    """About the bytes of a value, however deeply it nests; a plain number if they do not depend on the value."""
+    if isinstance(kind, StringType | BinaryType):
+        return or_zero(F.octet_length(value).cast("long")) + _FIELD_BYTES
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), _FIELD_BYTES)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("long")
+        elements = F.aggregate(value, nothing, lambda total, element: total + _bytes_of(element, kind.elementType))
+        return or_zero(elements) + _FIELD_BYTES
+    return _FIELD_BYTES
+
+
 def size_of(frame: DataFrame) -> Column:
     """An aggregate for the bytes that the frame's rows take in memory; 0 only if there are none."""
-    texts = [frame[field.name] for field in frame.schema if isinstance(field.dataType, StringType | StructType)]
-    text_bytes = F.octet_length(F.concat_ws("", *(text.cast("string") for text in texts)))
-    return sum_or_zero(text_bytes + fixed_size(1, len(frame.columns)))
+    fields = (_bytes_of(frame[field.name], field.dataType) for field in frame.schema)
+    return sum_or_zero(F.lit(sum(fields, _FIELD_BYTES)))
 
 
 def checkpoint_sized(frame: DataFrame) -> tuple[DataFrame, int]:
