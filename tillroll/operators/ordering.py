@@ -40,9 +40,9 @@ def descending(number: Column) -> tuple[Column, Column]:
     return number.isNull(), -number
 
 
-def _halvings(row_count: int, tasks: int) -> int:
+def _halvings(worthwhile: int, tasks: int) -> int:
     """How often the order is halved: until each task has a few slices, unless they would be tiny."""
-    slices = min(tasks * _SLICES_PER_TASK, row_count // _ROWS_WORTH_A_SLICE, MAX_SLICES)
+    slices = min(tasks * _SLICES_PER_TASK, worthwhile, MAX_SLICES)
     return (max(slices, _FEWEST_SLICES) - 1).bit_length()
 
 
@@ -63,16 +63,25 @@ def _sum_of_earlier_slices(name: str) -> Column:
 
 
 class Slices:
-    """The ``stored`` rows, about ``row_count`` of them, cut into slices of their order. See :func:`in_slices`."""
+    """The ``stored`` rows, about ``row_count`` of them, cut into slices of their order. See :func:`in_slices`.
+
+    Lower ``rows_worth_a_slice`` for rows that are large.
+    """
 
     def __init__(
-        self, stored: DataFrame, row_count: int, *, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
+        self,
+        stored: DataFrame,
+        row_count: int,
+        *,
+        order_by: Sequence[Column | str],
+        group_by: Sequence[str] = (),
+        rows_worth_a_slice: int = _ROWS_WORTH_A_SLICE,
     ):
         self.stored = stored
         self._within = Window.partitionBy(*group_by, _SLICE).orderBy(*order_by)
         self._so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-        halvings = _halvings(row_count, task_count(stored.sparkSession))
+        halvings = _halvings(row_count // rows_worth_a_slice, task_count(stored.sparkSession))
         rows = computed_once(stored, **{_GROUP: sort_key(*group_by)}).withColumn(_KEY, sort_key(_GROUP, *order_by))
         starts = _sample_boundaries(rows.select(_KEY), row_count, 2**halvings)
         key_type = rows.schema[_KEY].dataType.toNullable()
