@@ -25,6 +25,8 @@ from tillroll.workspace import checkpoint
 
 _INDEX_BITS = 63
 _MOST_BITS = 16
+# A row may hold a whole document.
+_SLICE_ROWS = 50
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
@@ -112,7 +114,7 @@ def assign_shards(
         placed = rows.withColumn("curve", curve(F.array(*_levels(rows, seen["rows"], dimensions, bits))))
         placed = Scratch(frame.sparkSession, "curve").store(placed)
 
-    slices = Slices(placed, seen["rows"], order_by=["curve", "contents", "serial"])
+    slices = Slices(placed, seen["rows"], order_by=["curve", "contents", "serial"], rows_worth_a_slice=_SLICE_ROWS)
     middle = "CAST(2 * through - weight AS DECIMAL(20, 0))"
     cut = slices.with_running_totals({"position": F.lit(1), "through": F.col("weight")}).withColumn(
         "shard", F.expr(f"INT({middle} * {shards} DIV {2 * (seen['weight'] or 1)})")
