@@ -114,7 +114,10 @@ def _against_pivots(members: DataFrame) -> DataFrame:
 
 
 def _across_classes(members: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Face all probing texts of each group with all listed ones, except within the group's largest class."""
+    """Face all probing texts of each group with all listed ones, except within the group's largest class.
+
+    Groups with the same largest class become one, so that a large class travels once for all who come near it.
+    """
     rooted = scratch.store(
         members.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
             "root", F.coalesce("root", "text_id")
@@ -125,7 +128,7 @@ def _across_classes(members: DataFrame, classes: DataFrame, scratch: Scratch) ->
         .count()
         .groupBy("leader")
         .agg(
-            F.max_by("root", F.struct("count", "root")).alias("largest"),
+            F.max_by("root", F.struct("count", -F.col("root"))).alias("largest"),
             F.sum("count").alias("size"),
             F.count("*").alias("classes"),
         )
@@ -136,9 +139,10 @@ def _across_classes(members: DataFrame, classes: DataFrame, scratch: Scratch) ->
     probed_from_inside = (
         F.when(F.col("probes"), F.array(inside)).when(inside, F.lit([False])).otherwise(F.lit([False, True]))
     )
-    return rows.withColumn("from_inside", F.explode(probed_from_inside)).selectExpr(
-        "2 * leader + INT(from_inside) AS group", "text_id", "share", "probes AS is_left"
+    faced = rows.withColumn("from_inside", F.explode(probed_from_inside)).selectExpr(
+        "2 * largest + INT(from_inside) AS group", "text_id", "share", "probes AS is_left"
     )
+    return scratch.store(faced.distinct())
 
 
 def _classes(candidates: _Candidates, similarity: Similarity, scratch: Scratch) -> DataFrame:
