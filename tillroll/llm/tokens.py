@@ -7,7 +7,7 @@ and training code reads them as they are.
 import os
 import string
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, ranges, text_slices
+from tillroll.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, ranges, text_slices, whole
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
-# The words whose ids a worker remembers, at about 150 bytes each.
+# A worker stops learning the ids of words once it knows this many, at about 40 bytes each.
 REMEMBERED_WORDS = 1_000_000
 
-_WORDS_AT_ONCE = 10_000
-_TEXT_AT_ONCE = 6 * 2**20
+_WORDS_AT_ONCE = 4096
+_TEXT_AT_ONCE = 4 * 2**20
 # The punctuation that may trail a word. An apostrophe could belong to it.
 _MARKS = string.punctuation.replace("'", "")
 
@@ -48,31 +48,38 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+        def parts_alike(text: str, *parts: str) -> bool:
+            together, *apart = self._encode(pa.array([text, *parts])).to_pylist()
+            return together == b"".join(apart)
+
         probe = " It's a\ttest,\r\n\vof  ({white\f12 34 space}) . "
-        self._by_word = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
-        stem, marks = self._encode(["word"])[0], [*_MARKS, _MARKS]
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._by_stem = self._encode([f"WoRd{mark}" for mark in marks]) == [stem + ids for ids in self._encode(marks)]
+        self._by_word = parts_alike(probe, *probe.split())
+        self._by_stem = all(parts_alike(f"WoRd{marks}", "word", marks) for marks in [*_MARKS, _MARKS])
         self._by_stem &= not any(token.rstrip(_MARKS).isalpha() for token in added)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        values = as_binary(data, bounds_of(list(map(len, ids))) * ID_TYPE.itemsize)
-        return values.to_numpy(zero_copy_only=False).tolist()
+    def _encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        encoded = []
+        for first in range(0, len(texts), _WORDS_AT_ONCE):
+            some = texts[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            bounds = bounds_of(list(map(len, ids))) * ID_TYPE.itemsize
+            encoded.append(as_binary(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds))
+        return whole(pa.chunked_array(encoded, pa.binary()))
 
     def _encode_words(self, column: pa.StringArray) -> pa.BinaryArray:
-        numbered = column.cast(pa.binary()).dictionary_encode()
-        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        unknown = [at for at, known in enumerate(ids) if known is None]
-        for first in range(0, len(unknown), _WORDS_AT_ONCE):
-            places = unknown[first : first + _WORDS_AT_ONCE]
-            for at, encoded in zip(places, self._encode([words[at].decode() for at in places])):
-                ids[at] = encoded
-        self._known.update((words[at], ids[at]) for at in islice(unknown, REMEMBERED_WORDS - len(self._known)))
-        return pa.array(ids, pa.binary()).take(numbered.indices)
+        numbered = column.dictionary_encode()
+        places = pc.index_in(self._known["word"], numbered.dictionary)
+        known_ids, places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(numbered.dictionary)), places)
+        words = numbered.dictionary.take(unknown)
+        new = pa.table({"word": words, "ids": self._encode(words)})
+        if len(new) and len(self._known) < REMEMBERED_WORDS:
+            self._known = pa.concat_tables([self._known, new])
+        ids = pa.concat_arrays([whole(known_ids), whole(new["ids"])])
+        return ids.take(np.argsort(np.concatenate([places, unknown]))).take(numbered.indices)
 
     def _encode_stems(self, words: pa.StringArray) -> pa.BinaryArray:
         numbered = words.dictionary_encode()
@@ -81,8 +88,9 @@ class _Encoder:
         data, bounds = bytes_of(numbered.dictionary)
         sizes = np.diff(bounds) - pc.binary_length(stems).to_numpy()
         marks = as_binary(data[ranges(bounds[1:] - sizes, sizes)], bounds_of(sizes)).view(pa.string())
-        ids = pc.binary_join_element_wise(self._encode_words(stems), self._encode_words(marks), b"")
-        return ids.take(numbered.indices)
+        marks = marks.dictionary_encode()
+        mark_ids = self._encode(marks.dictionary).take(marks.indices)
+        return pc.binary_join_element_wise(self._encode_words(stems), mark_ids, b"").take(numbered.indices)
 
     def ids_of(self, texts: pa.StringArray) -> pa.BinaryArray:
         if not self._by_word:
@@ -117,6 +125,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, window: i
             if "encoder" not in shared.value:
                 shared.value["encoder"] = _Encoder(shared.value["definition"])
             yield from (cut(batch[rows], shared.value["encoder"]) for rows in text_slices(batch["text"], _TEXT_AT_ONCE))
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(encode, "doc_id long, start long, length long, doc_tokens long, ids binary")
