@@ -94,27 +94,40 @@ def test_fail_fast_stops_before_the_table_changes(spark, config, content, compla
     assert table.version() == 1
 
 
-def test_only_large_exports_are_landed_and_several_tasks_load_each(spark, tmp_path, config):
+def test_small_and_large_archives_fare_alike_and_several_tasks_split_a_large_one(spark, tmp_path, config):
     note = "two\nlines" * 1000
     large = f"{HEADER},Note\n" + f'2023-01-02,10,20,5,"{note}"\n' * 2000
-    delivered = archives(spark, archived(large), archived(SOUND), zipped(("orders.csv", large.encode() + b"\xff")))
+    not_text = (zipped(("orders.csv", text.encode() + b"\xff")) for text in (large, SOUND))
+    delivered = archives(spark, archived(large), archived(SOUND), *not_text)
 
     orders = load.load_archives(delivered, config).orders.read()
 
     assert_rows(orders.groupBy("archive_id", "profit").count(), [(0, Decimal(3), 2000), (1, Decimal(3), 1)])
-    assert_rows(listed(spark, config, load.REJECTED), [(2, "not UTF-8")])
-    assert {file.name for file in tmp_path.glob("target/landing/*")} == {"0.csv", "2.csv"}
+    assert_rows(listed(spark, config, load.REJECTED), [(2, "not UTF-8"), (3, "not UTF-8")])
+    assert not (tmp_path / "target" / load.LANDING).exists()
     assert orders.where("archive_id = 0").selectExpr("input_file_name()").distinct().count() > 1
 
 
-def test_a_delivery_with_nothing_to_load_does_not_empty_the_table(spark, tmp_path, config):
+def test_a_delivery_with_nothing_to_load_is_listed_and_empties_the_table_unless_forbidden(spark, tmp_path, config):
     table = load.load_lines(frame(spark, "order_lines", [line()]), config)
     with pytest.raises(FileNotFoundError, match="no .csv file"):
         load.load_csv_files(spark, str(tmp_path), config)
     with pytest.raises(StageError, match="no export can be loaded.*corrupt"):
-        load.load_archives(archives(spark, b"no archive"), config)
+        load.load_archives(archives(spark, b"no archive"), replace(config, never_empty=True))
     assert table.version() == 1
 
+    load.load_archives(archives(spark, b"no archive"), config)
+    assert table.read().isEmpty()
+    assert_rows(listed(spark, config, load.REJECTED), [(0, "archive: corrupt")])
+
+
+def test_extracting_fails_fast_at_damage_but_not_at_an_archive_without_an_export(spark, tmp_path):
+    data = write_tables(tmp_path, order_archives=[{"archive_id": 1, "zip_bytes": zipped(("other.txt", b""))}])
+    assert loading.extract_archives(spark, data, fail_fast=True).first().status == "no_csv"
+    write_tables(tmp_path, order_archives=[{"archive_id": 2}])
+    with pytest.raises(BadInputError, match="archive 2"):
+        loading.extract_archives(spark, data, fail_fast=True)
+
 
 def test_a_load_can_be_stopped_and_repeated(spark, config):
     config = replace(config, table_name="sales", table_format="orc", csv_member="week.csv", fail_fast=True)
@@ -178,12 +191,42 @@ def test_a_folder_is_loaded_with_its_sub_folders_and_empty_files_but_not_its_hid
     assert_rows(listed(spark, config, load.REJECTED), [("c.csv", "empty file"), ("d.csv", "not UTF-8")])
 
 
-def test_further_headers_beyond_the_most_common_are_kept_in_a_map(spark, config, monkeypatch):
-    monkeypatch.setattr(load, "MAX_FURTHER_COLUMNS", 1)
+@pytest.mark.parametrize("name", ["csv_files", "current_files", "archives"])
+def test_every_further_header_gets_a_column(spark, tmp_path, config, name):
+    further = [f"extra_{at:03d}" for at in range(250)]
+    text = f"{HEADER},{','.join(further)}\n,,,,{','.join(further).upper()}"
+    tables = {"order_files": [{"file_id": 1, "csv_text": text}]}
+    data = write_tables(tmp_path, **tables, order_archives=[{"archive_id": 1, "zip_bytes": archived(text)}])
+    getattr(loading, f"{name}_to_orders_table")(spark, data, config.target)
+    assert_rows(load.orders_table(spark, config).read().select(further), [tuple(map(str.upper, further))])
+
+
+def test_a_header_named_like_the_key_is_kept_in_a_map_and_too_many_are_refused(spark, config, monkeypatch):
     texts = [f"{HEADER},{header}\n,,,,{value}" for header, value in [("Till", 1), ("till", 2), ("File Id", 3)]]
-    orders = load.load_exports(exports_in_column(deliveries(spark, *texts)), config).orders.read()
+    exports = exports_in_column(deliveries(spark, *texts))
     expected = [(0, "1", None), (1, "2", None), (2, None, {"file_id": "3"})]
-    assert_rows(orders.select("file_id", "till", "other_fields"), expected)
+    assert_rows(load.load_exports(exports, config).orders.read().select("file_id", "till", "other_fields"), expected)
+    monkeypatch.setattr(load, "MAX_COLUMNS", 1)
+    with pytest.raises(BadInputError, match="too many"):
+        load.load_exports(exports, config)
+
+
+def test_superseded_deliveries_are_not_landed(spark, tmp_path, config):
+    load.load_deliveries(deliveries(spark, SOUND, SOUND), config, current_only=True)
+    assert [file.name for file in tmp_path.glob("target/landing/*")] == ["1.csv"]
+
+
+def test_each_export_can_have_its_own_date_format(spark, config):
+    written = [
+        ["2023-04-03", "2023-04-25"],
+        ["03/04/2023", "25/04/2023"],
+        ["04/03/2023", "04/25/2023"],
+        ["3 April 2023", '"April 25, 2023"'],
+    ]
+    texts = [f"{HEADER},Date\n" + "".join(f"{date},1,0,0,own\n" for date in own) for own in written]
+    loaded = load.load_deliveries(deliveries(spark, *texts), replace(config, infer_dates=True))
+    expected = [(day("2023-04-03"), "own", 4), (day("2023-04-25"), "own", 4)]
+    assert_rows(loaded.orders.read().groupBy("order_date", "date").count(), expected)
 
 
 def test_compressed_files_with_one_header_load_by_the_configured_rules(spark, tmp_path, config):

@@ -27,7 +27,9 @@ class LoadConfig:
     """Where a load writes and how it treats its input.
 
     ``target`` is a folder: the orders table and the load's other outputs each get a sub-folder of it. With
-    ``fail_fast``, bad input stops the load before any table changes; without it, bad input is listed.
+    ``fail_fast``, bad input stops the load before any table changes; without it, bad input is listed. With
+    ``never_empty``, so does a delivery of which not one export can be loaded. With ``infer_dates``, each export's
+    dates are read in whatever way that export writes them.
     """
 
     target: str
@@ -36,6 +38,8 @@ class LoadConfig:
     csv_member: str = "orders.csv"
     rules: ReadingRules = DEFAULT_RULES
     fail_fast: bool = False
+    never_empty: bool = False
+    infer_dates: bool = False
 
 
 @dataclass(frozen=True)

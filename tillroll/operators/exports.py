@@ -17,6 +17,8 @@ from tillroll.sources.exports import Exports
 from tillroll.workspace import checkpoint
 
 OTHER_FIELDS = "other_fields"
+# The space keeps it apart from every clean name.
+_SURPLUS = "left out"
 
 
 def _with_names(frame: DataFrame) -> DataFrame:
@@ -88,20 +90,13 @@ def rejected_files(exports: Exports) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def left_out_records(exports: Exports) -> DataFrame:
-    """The records of accepted exports that have more fields than their header."""
-    reason = F.format_string("%d fields under a header of %d", F.size("fields"), "width")
-    surplus = _split(_accepted_pieces(exports)).where(_has_surplus())
-    return surplus.select(exports.key, "position", reason.alias("reason"), "record")
-
-
-def aligned_records(
+def judged_records(
     exports: Exports, columns: Sequence[str], *, keep_others: bool = False, markers: Sequence[str] = NULL_MARKERS
 ) -> DataFrame:
-    """The loadable records, with the fields under these clean headers as text columns.
+    """The records of accepted exports, with the fields under these clean headers as text columns.
 
     A field that a record or its file lacks is null. With ``keep_others``, the fields under any other header
-    go into a map, which is null for files that have none.
+    go into a map, which is null for files that have none. Part the result by :func:`loadable` and :func:`left_out`.
     """
     wanted = F.lit(list(columns))
     places = F.transform(wanted, _place_of)
@@ -110,7 +105,24 @@ def aligned_records(
     if keep_others:
         values = F.transform("others", lambda name: without_marker(_field_at(_place_of(name)), markers))
         fields.append(F.when(F.size("others") > 0, F.map_from_arrays("others", values)).alias(OTHER_FIELDS))
-    return _split(pieces).where(~_has_surplus()).select(exports.key, *fields)
+    reason = F.format_string("%d fields under a header of %d", F.size("fields"), "width").alias("reason")
+    surplus = F.when(_has_surplus(), F.struct("position", reason, "record")).alias(_SURPLUS)
+    return _split(pieces).select(exports.key, *fields, surplus)
+
+
+def loadable(judged: DataFrame) -> DataFrame:
+    """The :func:`judged_records` that fit their header."""
+    return judged.where(F.col(_SURPLUS).isNull()).drop(_SURPLUS)
+
+
+def left_out(judged: DataFrame, key: str) -> DataFrame:
+    """The :func:`judged_records` that have more fields than their header, with ``position`` and ``reason``."""
+    return judged.where(F.col(_SURPLUS).isNotNull()).select(key, f"`{_SURPLUS}`.*")
+
+
+def aligned_records(exports: Exports, columns: Sequence[str]) -> DataFrame:
+    """The loadable records, with the fields under these clean headers as text columns."""
+    return loadable(judged_records(exports, columns))
 
 
 def validate(exports: Exports) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, ReadingRules
+from tillroll.functions.dates import DAY_FIRST
+from tillroll.functions.text import without_marker
 from tillroll.operators.frames import computed_once
+from tillroll.operators.joins import KeyFacts
 from tillroll.operators.quality import with_date_outcome
 
 MONTH_NAMES = (
@@ -56,12 +59,15 @@ def _day(year: Column, month: Column, day: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"), text.try_cast("date"))
 
 
-def with_free_form_date(frame: DataFrame, text: Column, *, day_first: bool = False) -> DataFrame:
+def with_free_form_date(
+    frame: DataFrame, text: Column, *, day_first: Column | bool = False, short_year_first: bool = False
+) -> DataFrame:
     """Add the ``date`` that the text names and whether it is ``ambiguous``; both are null if it names none.
 
     Times, zones, weekdays and ordinal endings are ignored; months may be English names; digits may be run
     together or come from another script. Where several orders give a real day, month-day-year wins unless
-    ``day_first`` is set or the parts are joined by dots, and the date is marked ambiguous.
+    ``day_first`` is set or the parts are joined by dots, and the date is marked ambiguous. A leading number is a
+    year only if it has four digits or ``short_year_first`` is set, so an impossible day never turns into a year.
     """
     plain = F.trim(F.regexp_replace(F.lower(F.translate(text, _OTHER_DIGITS, "0123456789" * 4)), _DECORATION, " "))
     for run_together in (r"\A((?:19|20)\d\d)([01]\d)(\d\d)\z", r"\A(\d\d)(\d\d)((?:19|20)?\d\d)\z"):
@@ -70,14 +76,15 @@ def with_free_form_date(frame: DataFrame, text: Column, *, day_first: bool = Fal
     split = computed_once(frame, _parts=parts, _day_first=text.rlike(r"\A\s*\d\d?\.") | F.lit(day_first))
 
     first, second, third = (F.get("_parts", at) for at in range(3))
+    may_be_year = (F.length(first) == 4) | F.lit(short_year_first)
     orders = {
         "month-day-year": _day(third, _month_number(first), second),
         "day-month-year": _day(third, _month_number(second), first),
-        "year-month-day": _day(first, _month_number(second), third),
+        "year-month-day": F.when(may_be_year, _day(first, _month_number(second), third)),
     }
     read = computed_once(split, **{order: F.when(F.size("_parts") == 3, day) for order, day in orders.items()})
 
-    chosen = F.coalesce(F.when(F.col("_day_first"), F.col("day-month-year")), *orders)
+    chosen = F.coalesce("year-month-day", F.when(F.col("_day_first"), F.col("day-month-year")), *orders)
     ambiguous = F.least(*orders) != F.greatest(*orders)
     return read.select(*frame.columns, chosen.alias("date"), ambiguous.alias("ambiguous"))
 
@@ -92,3 +99,29 @@ def recover_dates(raw: DataFrame, rules: ReadingRules = DEFAULT_RULES, *, day_fi
         "outcome": F.when(F.col("date").isNotNull(), "recovered").otherwise(F.col("outcome")),
     }
     return read.withColumns(recovered).select(*judged.columns, "ambiguous")
+
+
+def with_standard_dates(records: DataFrame, export: str, rules: ReadingRules = DEFAULT_RULES) -> DataFrame:
+    """Rewrite the text of ``order_date`` as year-month-day, however each ``export`` writes it. Other text stays.
+
+    An export is read day-first if more of its dates begin with a number above 12 than have one in second place.
+    Where its dates do not tell, the rules decide.
+    """
+
+    def above_12(place: int) -> Column:
+        return F.count_if(F.regexp_extract("order_date", r"\A\s*(\d\d?)\D(\d\d?)\D", place).try_cast("int") > 12)
+
+    lead = above_12(1) - above_12(2)
+    day_first = (lead >= 0) if DAY_FIRST in rules.date_formats else (lead > 0)
+    exports = records.groupBy(F.col(export).alias("export"))
+    habits = exports.agg(day_first.alias("day_first"), F.count("*").alias("rows"))
+    # In a struct, the exports' own columns cannot clash with the working ones.
+    rows = records.select(F.struct("*").alias("record"), F.col(export).alias("export"))
+    text = F.col("record.order_date")
+    read = with_free_form_date(
+        KeyFacts(habits, ["export"], weight="rows").join_to(rows, keep_unmatched=True),
+        without_marker(text, rules.null_markers),
+        day_first=F.col("day_first"),
+    )
+    rewritten = F.col("record").withField("order_date", F.coalesce(F.col("date").cast("string"), text))
+    return read.select(rewritten.alias("record")).select("record.*")

@@ -6,7 +6,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -21,6 +21,9 @@ from tillroll.workspace import checkpoint, send_with_tasks
 
 send_with_tasks(__name__)
 
+UNREADABLE = ("missing", "corrupt")
+NO_CSV = "no_csv"
+
 _CHUNK_BYTES = 2**20
 # What the zipfile module and its decompressors raise for bytes that they cannot make sense of.
 _DAMAGE = (
@@ -69,11 +72,12 @@ def _land(chunks: Iterator[bytes], path: str) -> dict:
     return {"status": "ok", "csv_path": path, "csv_size": size, "csv_sha256": digest.hexdigest()}
 
 
-def _as_text(chunks: Iterator[bytes]) -> dict:
+def _as_text(chunks: Iterator[bytes], path: str) -> dict:
+    content = b"".join(chunks)
     try:
-        return {"status": "ok", "csv_text": b"".join(chunks).decode()}
+        return {"status": "ok", "csv_text": content.decode()}
     except UnicodeDecodeError:
-        return {"status": "not_utf8"}
+        return _land(iter([content]), path)
 
 
 def _unpack(row: dict, key: str, member: str, landing: str, land_from_bytes: int) -> dict:
@@ -85,9 +89,9 @@ def _unpack(row: dict, key: str, member: str, landing: str, land_from_bytes: int
             with _reading(in_memory):
                 archive = zipfile.ZipFile(source)
             if (export := _export_chunks(archive, member, in_memory)) is None:
-                return {"status": "no_csv"}
+                return {"status": NO_CSV}
             size, chunks = export
-            return _land(chunks, f"{landing}/{landed_name(row[key])}") if size >= land_from_bytes else _as_text(chunks)
+            return (_land if size >= land_from_bytes else _as_text)(chunks, f"{landing}/{landed_name(row[key])}")
         except zipfile.BadZipFile:
             return {"status": "corrupt"}
 
@@ -104,21 +108,21 @@ def unpack_archives(
     *,
     key: str = "archive_id",
     member: str = "orders.csv",
-    fail_fast: bool = False,
+    stop_at: Sequence[str] = (),
     land_from_bytes: int = 0,
 ) -> DataFrame:
     """Land the ``member`` of each sound archive as ``<key>.csv``, byte for byte, and say how each one fared.
 
     Archives come as a column ``zip_bytes`` or as files named by ``zip_path``. Members are streamed, so they may
     be of any size. The result adds ``status`` (``ok``, ``missing``, ``corrupt`` or ``no_csv``) and, for ``ok``,
-    ``csv_path``, ``csv_size`` and ``csv_sha256``. A member smaller than ``land_from_bytes`` gets no file: it is
-    returned as ``csv_text`` instead, or has the status ``not_utf8``.
+    ``csv_path``, ``csv_size`` and ``csv_sha256``. UTF-8 text smaller than ``land_from_bytes`` gets no file: it is
+    returned as ``csv_text`` instead. An archive with one of the statuses ``stop_at`` raises an error.
     """
     root = HadoopFiles(archives.sparkSession, landing).make_root()
     unpack = partial(_unpack, key=key, member=member, landing=root, land_from_bytes=land_from_bytes)
     adds = "status string, csv_path string, csv_size bigint, csv_sha256 string, csv_text string"
     unpacked = checkpoint(for_each_file(spread_over_cores(archives, key), unpack, adds, drops=["zip_bytes"]))
-    if fail_fast and (bad := unpacked.where(F.col("status") != "ok").orderBy(key).first()):
+    if stop_at and (bad := unpacked.where(F.col("status").isin(*stop_at)).orderBy(key).first()):
         name = f" ({bad.file_name})" if "file_name" in bad else ""
         raise BadInputError(f"archive {bad[key]}{name} cannot be unpacked: {bad.status}")
     return unpacked

@@ -11,11 +11,12 @@ from tillroll.jobs.load import LEFT_OUT, REJECTED
 from tillroll.jobs.stages import side_by_side
 from tillroll.operators.changes import is_usable
 from tillroll.operators.cleaning import orders_from_text, with_amounts
-from tillroll.operators.exports import aligned_records, left_out_records, rejected_files
+from tillroll.operators.exports import judged_records, left_out, loadable, rejected_files
 from tillroll.sources.exports import exports_in_column
 from tillroll.sources.store import Batch, Table
 from tillroll.sources.tables import LINE_COLUMNS
 from tillroll.streaming.base import StreamJob
+from tillroll.workspace import checkpoint
 
 
 class ExportLoader(StreamJob):
@@ -35,11 +36,11 @@ class ExportLoader(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         exports = exports_in_column(rows)
-        records = aligned_records(exports, LINE_COLUMNS, keep_others=True, markers=self._rules.null_markers)
+        judged = checkpoint(judged_records(exports, LINE_COLUMNS, keep_others=True, markers=self._rules.null_markers))
         outputs = (
-            (self.orders, orders_from_text(records, self._rules)),
+            (self.orders, orders_from_text(loadable(judged), self._rules)),
             (self.rejected, rejected_files(exports)),
-            (self.left_out, left_out_records(exports)),
+            (self.left_out, left_out(judged, exports.key)),
         )
         side_by_side(rows.sparkSession, {table.path: partial(table.append, new, batch) for table, new in outputs})
 
