@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analyses.measures import having, line_totals
 from tillroll.functions.money import as_double
-from tillroll.operators.joins import KeyFacts, broadcast_if_small, checkpoint_sized
+from tillroll.operators.joins import HOT_KEYS, KeyFacts, fits_broadcast
 from tillroll.operators.ordering import sort_key
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.workspace import checkpoint
@@ -47,16 +47,23 @@ def _label_form(spelling: Column) -> Column:
     return F.lower(F.trim(composed(spelling)))
 
 
-def spelling_variants(lines: DataFrame, *, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """Labels that differ only in case, padding or Unicode form, each with the most common spelling."""
+def _spellings(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     labels = lines.unpivot([], list(columns), "column_name", "spelling")
     # Spark cannot compose Unicode, so Python does, but only once per distinct spelling.
-    spellings = checkpoint(
+    return checkpoint(
         having(labels, "spelling")
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("line_count"))
         .withColumn("form", _label_form(F.col("spelling")))
     )
+
+
+def spelling_variants(lines: DataFrame, *, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """Labels that differ only in case, padding or Unicode form, each with the most common spelling."""
+    return _variants(_spellings(lines, columns))
+
+
+def _variants(spellings: DataFrame, how: str = "inner") -> DataFrame:
     contested = (
         spellings.groupBy("column_name", "form")
         .agg(
@@ -65,32 +72,51 @@ def spelling_variants(lines: DataFrame, *, columns: Sequence[str] = LABEL_COLUMN
         )
         .where(F.col("spellings") > 1)
     )
-    variants = spellings.join(contested, ["column_name", "form"])
+    variants = spellings.join(contested, ["column_name", "form"], how)
     return variants.select("column_name", "spelling", "line_count", "preferred")
 
 
 def with_preferred_spellings(lines: DataFrame, *, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """The lines with each of their :func:`spelling_variants` replaced by the most common one."""
-    misspelt = checkpoint(spelling_variants(lines, columns=columns).where(F.col("spelling") != F.col("preferred")))
+    # A very common label is listed even if it needs no correction, so that the join knows not to shuffle its lines.
+    is_misspelt, is_hot = F.col("spelling") != F.col("preferred"), F.col("line_count") > lines.count() // HOT_KEYS
+    listed = checkpoint(_variants(_spellings(lines, columns), "left").where(is_misspelt | is_hot))
     for name in columns:
-        corrections, size = checkpoint_sized(misspelt.where(F.col("column_name") == name))
-        if size:
-            joined = lines.join(broadcast_if_small(corrections, size), F.col(name) == F.col("spelling"), "left")
-            lines = joined.withColumn(name, F.coalesce("preferred", name)).select(lines.columns)
+        own = listed.where(F.col("column_name") == name).select("spelling", "line_count", "preferred")
+        wrong = F.count_if(F.col(name) != F.col("_preferred"))
+        corrections = KeyFacts(own.toDF(name, "_lines", "_preferred"), [name], weight="_lines", wrong=wrong)
+        if corrections.measured["wrong"]:
+            joined = corrections.join_to(lines, keep_unmatched=True)
+            lines = joined.withColumn(name, F.coalesce("_preferred", name)).select(lines.columns)
+            # A join that is not broadcast reads its rows twice, which would double the plan with every column.
+            lines = lines if fits_broadcast(corrections.measured["size"]) else checkpoint(lines)
     return lines
 
 
 def misfiled_products(orders: DataFrame, *, group: str = "category") -> DataFrame:
-    """Sales booked under another group than most of the product's lines, differences of case and padding aside."""
-    most_lines_first = Window.partitionBy("product_id").orderBy(F.desc("lines"), group)
-    filed = line_totals(having(orders, "product_id", group), "product_id", group).select(
-        "product_id",
-        group,
-        F.first(group).over(most_lines_first).alias(f"usual_{group}"),
-        F.col("lines").alias("line_count"),
-        as_double("sales").alias("total_sales"),
+    """Sales booked under another group than most of the product's lines.
+
+    Spellings that differ only in case, padding or Unicode form are one group and vote together. The usual group is
+    shown in its most common spelling.
+    """
+    totals = checkpoint(line_totals(having(orders, "product_id", group), "product_id", group))
+    forms = totals.groupBy(group).count().withColumn("form", _label_form(F.col(group)))
+    usual_first = Window.partitionBy("product_id").orderBy(F.desc("votes"), "form", F.desc("lines"), group)
+    return (
+        KeyFacts(forms, [group], weight="count")
+        .join_to(totals)
+        .repartition("product_id")
+        .withColumn("votes", F.sum("lines").over(Window.partitionBy("product_id", "form")))
+        .withColumn("usual", F.first(F.struct("form", group)).over(usual_first))
+        .where(F.col("form") != F.col("usual.form"))
+        .select(
+            "product_id",
+            group,
+            F.col("usual")[group].alias(f"usual_{group}"),
+            F.col("lines").alias("line_count"),
+            as_double("sales").alias("total_sales"),
+        )
     )
-    return filed.where(F.lower(F.trim(group)) != F.lower(F.trim(f"usual_{group}")))
 
 
 def price_outliers(lines: DataFrame, *, factor: int = 3) -> DataFrame:
