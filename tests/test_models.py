@@ -230,9 +230,37 @@ def test_offers_reach_the_end_of_the_catalogue_for_a_customer_who_bought_nearly_
     assert_rows(result.drop("score"), [(2, 1, "p0697"), (2, 2, "p0698"), (2, 3, "p0699")])
 
 
-@pytest.mark.parametrize("customers", [1, 3])
+@pytest.mark.parametrize("customers", range(6))
 def test_models_cope_with_too_little_to_learn_from(spark, customers):
     lines = priced(spark, [line(10 + number, customer_id=number) for number in range(customers)])
     assert segments.customer_clusters(lines).where("cluster_id BETWEEN 0 AND 3").count() == customers
     scores = repurchase.repurchase_scores(lines, Period.latest(lines).shifted(1))
     assert scores.where("probability BETWEEN 0 AND 1").count() == customers
+
+
+def test_one_outlier_does_not_cost_the_other_customers_their_clusters(spark):
+    lines = [line(f"{100 + at / 100:.2f}", customer_id=at) for at in range(150)] + [line(10**6, customer_id=150)]
+    assert {row.cluster_id for row in segments.customer_clusters(priced(spark, lines)).collect()} == {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("since", ["2023-10-01", "2023-07-01"])
+def test_repurchase_scores_rank_well_on_a_short_history(spark, large, since):
+    lines = read_priced_lines(spark, large).where(F.col("order_date") >= since)
+    table = repurchase.repurchase_scores(lines, Period.latest(lines)).toArrow().to_pandas()
+    gained_ranks = (table.probability.rank() - (-table.recency_days).rank())[table.repurchased].mean()
+    assert gained_ranks / (~table.repurchased).sum() >= -0.03
+
+
+def test_the_forecast_heeds_even_the_oldest_years(spark):
+    def january_forecast(old_januaries: int) -> float:
+        history = [
+            line(old_januaries if month == 1 and year < 2016 else 100, order_date=f"{year}-{month:02d}-15")
+            for year in range(2012, 2024)
+            for month in range(1, 13)
+        ]
+        orders = priced(spark, [*history, line(order_date="0001-01-01", sub_category="mistyped")])
+        result = forecast.forecast_sales(orders, Period.latest(orders).shifted(1))
+        return result.where("sub_category IS NULL AND year_month = '202401'").first().forecast_sales
+
+    assert january_forecast(100) == pytest.approx(100)
+    assert 105 < january_forecast(500) < 200

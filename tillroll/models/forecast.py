@@ -12,7 +12,10 @@ from tillroll.functions.money import as_double, line_sum, or_zero, ratio
 from tillroll.models.periods import Period
 from tillroll.workspace import checkpoint
 
-_YEARS_OF_HISTORY = 5
+# The weight of a year in growth and season, relative to the year after it. Every month counts.
+_YEARLY_DECAY = 0.8
+# Keeps the trend finite over the centuries back to a mistyped date.
+_TREND_LIMITS = (1e-50, 1e50)
 # The common seasonal profile counts as this many years of a group's own.
 _COMMON_SEASON_WEIGHT = 0.5
 # The weight of a month in the level, relative to the month after it.
@@ -27,7 +30,7 @@ def _series(orders: DataFrame, period: Period, group: str) -> DataFrame:
         .agg(as_double(line_sum("sale_price")).alias("sales"))
     )
     groups = months.groupBy(group).agg(
-        F.greatest(F.min("step"), F.lit(-12 * _YEARS_OF_HISTORY)).alias("first_step"),
+        F.min("step").alias("first_step"),
         F.map_from_entries(F.collect_list(F.struct("step", "sales"))).alias("by_step"),
     )
     return (
@@ -37,38 +40,49 @@ def _series(orders: DataFrame, period: Period, group: str) -> DataFrame:
             group,
             "step",
             F.pmod("step", F.lit(12)).alias("season"),
+            F.pow(F.lit(_YEARLY_DECAY), -1 - F.floor(F.col("step") / 12)).alias("weight"),
             or_zero(F.try_element_at("by_step", "step")).alias("sales"),
             or_zero(F.try_element_at("by_step", F.col("step") - 12)).alias("year_ago"),
         )
     )
 
 
+def _weighed(name: str) -> Column:
+    return F.sum(F.col("weight") * F.col(name))
+
+
 def _yearly_growth(series: DataFrame) -> Column:
     """Growth over the past months that sold in both years, so that launches and delistings do not count."""
     comparable = series.where((F.col("step") < 0) & (F.col("sales") > 0) & (F.col("year_ago") > 0))
-    return comparable.agg(F.coalesce(ratio(F.sum("sales"), F.sum("year_ago")), F.lit(1.0))).scalar()
+    return comparable.agg(F.coalesce(ratio(_weighed("sales"), _weighed("year_ago")), F.lit(1.0))).scalar()
 
 
 def forecast_sales(orders: DataFrame, period: Period, *, group: str = "sub_category") -> DataFrame:
     """Each group's forecast for every month of the period, beside its actual sales and those a year before."""
     series = checkpoint(_series(orders, period, group))
     past_year = Window.partitionBy(group, F.floor(F.col("step") / 12))
+    lowest, highest = map(F.lit, _TREND_LIMITS)
+    trend = F.pow(_yearly_growth(series), F.col("step") / 12)
     flat = checkpoint(
-        series.withColumn("trend", F.pow(_yearly_growth(series), F.col("step") / 12))
+        series.withColumn("trend", F.least(F.greatest(trend, lowest), highest))
         .withColumn("flat", F.when(F.col("step") < 0, F.greatest("sales", F.lit(0.0)) / F.col("trend")))
         .withColumn("year_mean", F.when(F.count("flat").over(past_year) == 12, F.avg("flat").over(past_year)))
+        .withColumn("year_sales", F.sum(F.greatest("sales", F.lit(0.0))).over(past_year))
         .withColumn("own_index", ratio("flat", "year_mean"))
     )
     common = (
         flat.where(F.col("own_index").isNotNull())
+        .withColumn("weight", F.col("weight") * F.col("year_sales"))
         .groupBy("season")
-        .agg(ratio(F.sum("flat"), F.sum("year_mean")).alias("common_index"))
+        .agg(ratio(_weighed("own_index"), F.sum("weight")).alias("common_index"))
     )
 
     same_season = Window.partitionBy(group, "season")
+    own_weight = F.sum(F.when(F.col("own_index").isNotNull(), F.col("weight")))
+    common_index = F.coalesce("common_index", F.lit(1.0))
     index = ratio(
-        or_zero(F.sum("own_index").over(same_season)) + F.coalesce("common_index", F.lit(1.0)) * _COMMON_SEASON_WEIGHT,
-        F.count("own_index").over(same_season) + _COMMON_SEASON_WEIGHT,
+        or_zero(_weighed("own_index").over(same_season)) + common_index * _COMMON_SEASON_WEIGHT,
+        or_zero(own_weight.over(same_season)) + _COMMON_SEASON_WEIGHT,
     )
     weight = F.when(F.col("step").between(-12, -1), F.pow(F.lit(_LEVEL_DECAY), -F.col("step")))
     whole = Window.partitionBy(group)

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analyses.measures import having
+from tillroll.functions.dates import month_number
 from tillroll.models.periods import Period
 from tillroll.workspace import checkpoint, checkpoint_measured
 
-# Four quarters, so that no one season sets the level of the scores.
-_TRAINING_PERIODS = 4
-# Customers whose features agree to this step are one weighted example, which keeps the fit small at any scale.
-_FEATURE_STEP = 0.25
+# With no earlier period to learn from, a customer's pace of ordering is taken to halve after this many idle days.
+_IDLE_DAYS = 60
 
 
 def _standings(days: DataFrame, periods: Sequence[Period]) -> DataFrame:
@@ -43,31 +42,50 @@ def _features() -> list[Column]:
     return [recency, recency * recency / 10, F.log1p(overdue), *counts]
 
 
-def _fit(examples: DataFrame) -> Column:
-    """The learned probability as an expression over a standing."""
+def _by_own_pace(period: Period) -> Column:
+    """The chance of an order at the pace that the customer has kept so far, which fades while they stay away."""
+    pace = (F.col("order_days") - 0.5) / (F.col("tenure_days") + 30) / (1 + F.col("recency_days") / _IDLE_DAYS)
+    return 1 - F.exp(-pace * 30 * period.months)
+
+
+def _fit(examples: DataFrame, period: Period) -> Column:
+    """The learned probability as an expression over a standing. Equal standings are one weighted example."""
     features = _features()
-    cells, seen = checkpoint_measured(
-        examples.groupBy(*(F.floor(feature / _FEATURE_STEP) for feature in features)).agg(
-            F.array(*map(F.avg, features)).alias("features"),
-            F.avg(F.col("repurchased").cast("double")).alias("label"),
-            F.count("*").alias("weight"),
+    points, seen = checkpoint_measured(
+        examples.groupBy(F.array(*features).alias("features")).agg(
+            F.avg(F.col("repurchased").cast("double")).alias("label"), F.count("*").alias("weight")
         ),
-        cells=F.count("*"),
         varies=F.min("label") < F.max("label"),
-        rate=F.coalesce((F.sum(F.col("label") * F.col("weight")) + 1) / (F.sum("weight") + 2), F.lit(0.5)),
     )
-    if seen["cells"] <= len(features) or not seen["varies"]:
-        return F.lit(seen["rate"])
+    if not seen["varies"]:
+        return _by_own_pace(period)
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3)
-    model = regression.fit(cells.select(array_to_vector("features").alias("features"), "label", "weight"))
+    model = regression.fit(points.withColumn("features", array_to_vector("features")))
     odds = sum((feature * float(slope) for feature, slope in zip(features, model.coefficients)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-odds))
 
 
-def repurchase_scores(lines: DataFrame, period: Period) -> DataFrame:
-    """The ``probability`` that each earlier customer orders in the period, beside whether they did."""
-    days = having(lines, "customer_id", "order_date").select("customer_id", "order_date").distinct()
-    standings = checkpoint(_standings(days, [period.shifted(-back) for back in range(_TRAINING_PERIODS + 1)]))
+def _training_periods(period: Period, history_months: int, count: int) -> list[Period]:
+    """Up to ``count`` earlier periods that have some history of their own. They overlap if the history is short."""
+    room = history_months - period.months
+    stride = max(min(period.months, room // count), 1)
+    latest = period.first_month - period.months
+    return [Period(latest - back, period.months) for back in range(0, room, stride)[:count]]
+
+
+def repurchase_scores(lines: DataFrame, period: Period, *, training_periods: int = 4) -> DataFrame:
+    """The ``probability`` that each earlier customer orders in the period, beside whether they did.
+
+    The model learns from every customer's outcome in the latest ``training_periods`` earlier periods; four quarters
+    keep any one season from setting its level. Features use all history. If the history is no longer than one period,
+    or its outcomes do not differ, nothing can be learned, and each customer's own pace gives the probability.
+    """
+    days, seen = checkpoint_measured(
+        having(lines, "customer_id", "order_date").select("customer_id", "order_date").distinct(),
+        first_month=F.least(month_number(F.min("order_date")), F.lit(period.first_month)),
+    )
+    earlier = _training_periods(period, period.first_month - seen["first_month"], training_periods)
+    standings = checkpoint(_standings(days, [period, *earlier]))
     scored = F.col("first_month") == period.first_month
-    probability = _fit(standings.where(~scored)).alias("probability")
+    probability = _fit(standings.where(~scored), period).alias("probability")
     return standings.where(scored).select("customer_id", "recency_days", "repurchased", probability)

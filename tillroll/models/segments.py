@@ -11,21 +11,14 @@ from tillroll.analyses.measures import having
 from tillroll.functions.money import as_double, line_sum_or_zero, or_zero
 from tillroll.workspace import checkpoint_counted, checkpoint_measured
 
-# Customers within this many standard deviations of each other on every feature are one weighted point, so the
-# passes of k-means read a grid of bounded size instead of every customer.
-_GRID_STEP = 0.1
-
 
 def _centres(customers: DataFrame, features: Sequence[Column], clusters: int) -> list[Sequence[float]]:
-    cells, cell_count = checkpoint_counted(
-        customers.groupBy(*(F.floor(feature / _GRID_STEP) for feature in features)).agg(
-            F.array(*map(F.avg, features)).alias("features"), F.count("*").alias("weight")
-        )
-    )
-    if cell_count < 2:
-        return [[0.0] * len(features)]
-    points = cells.select(array_to_vector("features").alias("features"), "weight")
-    return KMeans(k=clusters, weightCol="weight", maxIter=100, tol=0.005, seed=1).fit(points).clusterCenters()
+    """The centres of the different feature points, each weighted by its customers; no more than there are points."""
+    points, count = checkpoint_counted(customers.groupBy(F.array(*features).alias("features")).count())
+    if count <= clusters:
+        return sorted(row.features for row in points.collect()) or [[0.0] * len(features)]
+    k_means = KMeans(k=clusters, weightCol="count", maxIter=100, tol=0.001, seed=1)
+    return k_means.fit(points.withColumn("features", array_to_vector("features"))).clusterCenters()
 
 
 def customer_clusters(orders: DataFrame, *, clusters: int = 4) -> DataFrame:
