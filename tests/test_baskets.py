@@ -50,6 +50,16 @@ def test_a_basket_of_the_whole_catalogue_is_counted_without_listing_its_pairs(sp
     assert_rows(baskets.frequent_pairs(), [("1", "2", 3)])
 
 
+@pytest.mark.parametrize("wide, min_count, min_percent", [(3, 4, 0), (12, 13, 0), (3, 3, 20), (12, 3, 50)])
+def test_listed_pairs_do_not_grow_with_catalogue_wide_baskets_below_the_threshold(spark, wide, min_count, min_percent):
+    items = 600
+    everything = spark.range(wide * items).selectExpr(f"-1 - id DIV {items} AS basket", f"id % {items} AS item")
+    couples = spark.range(20 * items).selectExpr("id DIV 2 AS basket", f"id % {items} AS item")
+    baskets = Baskets(everything.union(couples), min_count, min_percent=min_percent)
+    assert baskets._listed_pairs().count() == 10 * items
+    assert_rows(baskets.frequent_pairs(), [(item, item + 1, 20 + wide) for item in range(0, items, 2)])
+
+
 def test_baskets_of_many_copies_do_not_take_the_place_of_the_truly_wide_one(spark):
     everything = spark.range(200_000).select(F.lit(-1).alias("basket"), F.col("id").cast("string").alias("item"))
     copies = spark.range(900_000).select((F.col("id") % 3).alias("basket"), F.expr("string(id % 2) AS item"))

@@ -10,7 +10,7 @@ from tillroll.analyses.measures import having
 from tillroll.functions.money import as_double, or_zero, ratio
 from tillroll.operators.components import least_connected
 from tillroll.operators.itemsets import Baskets, frequent_itemsets
-from tillroll.operators.joins import KeyFacts, broadcast_if_small, checkpoint_sized
+from tillroll.operators.joins import KeyFacts
 from tillroll.workspace import checkpoint
 
 
@@ -19,18 +19,19 @@ def _basket_rows(lines: DataFrame) -> DataFrame:
     return rows.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
 
 
-def _with_product_counts(pairs: DataFrame, products: DataFrame, product_bytes: int) -> DataFrame:
+def _with_product_counts(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Add each side's number of orders. A product in many orders has many pairs, so that number marks the hot ones."""
     counted = pairs.toDF("product_a", "product_b", "orders_together")
     for side in "ab":
-        counts = broadcast_if_small(products.toDF(f"product_{side}", f"orders_{side}"), product_bytes)
-        counted = counted.join(counts, f"product_{side}")
+        product, orders = f"product_{side}", f"orders_{side}"
+        counted = KeyFacts(products.toDF(product, orders), [product], weight=orders).join_to(counted)
     return counted
 
 
 def product_pairs(lines: DataFrame, *, min_orders: int = 3) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` baskets, with confidence and lift."""
     baskets = Baskets(_basket_rows(lines), min_orders)
-    pairs = _with_product_counts(baskets.frequent_pairs(), *checkpoint_sized(baskets.item_counts()))
+    pairs = _with_product_counts(baskets.frequent_pairs(), checkpoint(baskets.item_counts()))
     together = as_double("orders_together")
     return pairs.select(
         "product_a",
@@ -67,10 +68,10 @@ def bundle_groups(lines: DataFrame, *, min_orders: int = 3, min_percent: int = 5
 
     Two products are linked if they share at least ``min_orders`` baskets and ``min_percent`` of those of each.
     """
-    baskets = Baskets(_basket_rows(lines), min_orders)
-    products, product_bytes = checkpoint_sized(baskets.item_counts())
+    baskets = Baskets(_basket_rows(lines), min_orders, min_percent=min_percent)
+    products = checkpoint(baskets.item_counts())
     links = checkpoint(
-        _with_product_counts(baskets.frequent_pairs(), products, product_bytes)
+        _with_product_counts(baskets.frequent_pairs(), products)
         .where(F.col("orders_together") * 100 >= F.greatest("orders_a", "orders_b") * min_percent)
         .select("product_a", "product_b")
     )

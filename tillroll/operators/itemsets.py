@@ -14,19 +14,33 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import task_count
-from tillroll.operators.joins import broadcast_if_small, checkpoint_sized, size_of
+from tillroll.operators.joins import KeyFacts, broadcast_if_small, checkpoint_sized, size_of
 from tillroll.workspace import checkpoint, checkpoint_measured
 
 NARROW_WIDTH = 256
-# Holding back fewer baskets than allowed is still exact, and bounds the look-ups per pair.
+# An item with too many wide baskets to hold them all back has its pairs listed anyway. Holding back only this
+# many is still exact, and bounds the look-ups per pair.
 _MOST_HELD_BACK = 8
 
 
 class Baskets:
-    """The baskets in rows of non-null ``basket`` and ``item``, kept apart by the ``scope`` columns."""
+    """The baskets in rows of non-null ``basket`` and ``item``, kept apart by the ``scope`` columns.
 
-    def __init__(self, rows: DataFrame, min_count: int, *, scope: Sequence[str] = (), width: int = NARROW_WIDTH):
+    A caller who wants only pairs that also hold ``min_percent`` of each item's baskets can say so. More baskets are
+    then held back, and pairs below that share may or may not be returned.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        min_count: int,
+        *,
+        min_percent: int = 0,
+        scope: Sequence[str] = (),
+        width: int = NARROW_WIDTH,
+    ):
         self._min_count = min_count
+        self._min_percent = min_percent
         self._width = width
         self._scope = list(scope)
         self._basket = [*scope, "basket"]
@@ -43,17 +57,22 @@ class Baskets:
         self._wide, self._wide_bytes = None, 0
         if self._wide_count:
             wide = broadcast_if_small(wide, of_wide["size"])
-            members = rows.select(*self._basket, "item").join(wide, self._basket, "left_semi")
-            self._wide, self._wide_bytes = checkpoint_sized(self._holding_back(members, of_wide["size"]))
+            self._wide = checkpoint(rows.select(*self._basket, "item").join(wide, self._basket, "left_semi").distinct())
             rows = rows.join(wide, self._basket, "left_anti")
         self._narrow = checkpoint(rows.groupBy(*self._basket).agg(F.sort_array(F.collect_set("item")).alias("items")))
+        if self._wide is not None:
+            self._wide, self._wide_bytes = checkpoint_sized(self._holding_back(self._wide, of_wide["size"]))
 
     def item_counts(self) -> DataFrame:
         """The number of ``baskets`` that hold each ``item``."""
-        members = self._narrow.select(*self._scope, F.explode("items").alias("item"))
+        return self._item_counts().drop("wide_baskets")
+
+    def _item_counts(self) -> DataFrame:
+        members = self._narrow.select(*self._scope, F.explode("items").alias("item"), F.lit(False).alias("is_wide"))
         if self._wide is not None:
-            members = members.unionByName(self._wide.select(*self._scope, "item"))
-        return members.groupBy(*self._scope, "item").agg(F.count("*").alias("baskets"))
+            members = members.union(self._wide.select(*self._scope, "item", F.lit(True)))
+        counts = F.count("*").alias("baskets"), F.count_if("is_wide").alias("wide_baskets")
+        return members.groupBy(*self._scope, "item").agg(*counts)
 
     def frequent_pairs(self) -> DataFrame:
         """Every ``first`` < ``second`` that at least ``min_count`` ``baskets`` hold together."""
@@ -72,11 +91,14 @@ class Baskets:
 
     def _holding_back(self, members: DataFrame, basket_bytes: int) -> DataFrame:
         """Each item of the wide baskets once, with its basket's ``size`` and whether it is ``held`` back."""
-        members = checkpoint(members.distinct())
+        item = [*self._scope, "item"]
         sizes = members.groupBy(*self._basket).agg(F.count("*").alias("size"))
-        widest_first = Window.partitionBy(*self._scope, "item").orderBy(F.desc("size"), "basket")
-        held = F.row_number().over(widest_first) <= min(self._min_count - 1, _MOST_HELD_BACK)
-        return members.join(broadcast_if_small(sizes, basket_bytes), self._basket).withColumn("held", held)
+        counts = KeyFacts(self._item_counts().where("wide_baskets > 0"), item, weight="wide_baskets")
+        needed = F.greatest(F.lit(self._min_count), F.expr(f"(baskets * {self._min_percent} + 99) DIV 100"))
+        widest_first = F.row_number().over(Window.partitionBy(*item).orderBy(F.desc("size"), "basket"))
+        held = (F.col("wide_baskets") < needed) | (widest_first <= F.least(needed - 1, F.lit(_MOST_HELD_BACK)))
+        sized = counts.join_to(members.join(broadcast_if_small(sizes, basket_bytes), self._basket))
+        return sized.select(*self._basket, "item", "size", held.alias("held"))
 
     def _listed_pairs(self) -> DataFrame:
         """One row per basket and pair of its items, unless either item holds that basket back."""
