@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows
@@ -104,3 +105,23 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_plain_read_of_the_folder_fails_instead_of_returning_replaced_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for _ in range(2):
+        table.replace(spark.range(2))
+    for read in (spark.read.parquet, pq.read_table):
+        with pytest.raises(Exception, match="READ-ME-FIRST"):
+            read(str(tmp_path))
+
+
+def test_retention_removes_only_old_folders_of_the_same_run(spark, tmp_path):
+    Table(spark, str(tmp_path), partition_by=["month"]).replace(months(spark, (0, "01")))
+    table = Table(spark, str(tmp_path))
+    table.keep_versions(2)
+    table.append(months(spark, (9, "02")))
+    for number in range(1, 5):
+        table.replace_partitions(["01"], months(spark, (number, "01")))
+    assert_rows(table.read(), [(4, "01"), (9, "02")])
+    assert sorted(spark.read.parquet(folder).first().id for folder in table.superseded_folders()) == [0, 3]

@@ -94,6 +94,17 @@ def test_a_cancel_takes_back_a_customer_altogether(spark, tmp_path, deliver):
     assert job.read().count() == 0
 
 
+def test_customer_buckets_grow_and_a_batch_rewrites_only_its_own(spark, tmp_path, deliver):
+    job = CustomerMetrics(spark, str(tmp_path), customers_per_bucket=5)
+    job.keep_versions(1)
+    everyone = [message(at, "new", at, minute=1, customer_id=at) for at in range(30)]
+    one_amend = [message(30, "amend", 7, minute=2, customer_id=7, price=25)]
+    deliver(job, arrow_table("order_feed", everyone))
+    deliver(job, arrow_table("order_feed", one_amend))
+    assert_rows(job.read().select("customer_id", "total_spent"), [(at, 25.0 if at == 7 else 10.0) for at in range(30)])
+    assert job.customers.read_last_write().count() < 10 and not job.customers.superseded_folders()
+
+
 def test_a_refund_takes_a_product_off_the_board(spark, tmp_path, deliver):
     job = ProductBoard(spark, str(tmp_path), ranks=1)
     deliver(job, arrow_table("order_lines", [line(9, product_id="a"), line(5, product_id="b")]))

@@ -4,11 +4,13 @@ import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.faults import stopped_before
 from tests.samples import frame, line, message
 from tillroll.jobs import updates
+from tillroll.operators.changes import NamedLines
 from tillroll.sources.store import Table
 
 
@@ -93,3 +95,16 @@ def test_totals_recover_a_stopped_batch_even_if_another_comes_next(tmp_path, lin
     resumed = updates.StoredTotals(lines, str(tmp_path))
     resumed.apply(feed)
     assert_rows(resumed.read(), [("a", 3, 25.0, 25.0), ("d", 1, None, None)])
+
+
+def test_a_feed_without_messages_gives_no_batches(spark):
+    assert updates.batches_of_days(frame(spark, "order_feed", []), 2) == []
+
+
+@pytest.mark.parametrize("find, hot_id", [(NamedLines.among, 6), (NamedLines.apart_from, 3)])
+def test_a_line_id_with_a_third_of_the_rows_does_not_meet_in_one_task(spark, settings, large_joins, find, hot_id):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = spark.range(60_000, numPartitions=8).selectExpr(f"if(id % 3 = 0, {hot_id}, id) AS line_id")
+    named = NamedLines(spark.range(0, 60_000, 2).toDF("line_id"))
+    tasks = dict(find(named, stored).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(tasks.values()) == 40_000 and max(tasks.values()) < 6000

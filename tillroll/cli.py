@@ -49,7 +49,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         null_markers=(*NULL_MARKERS, *options.null_marker),
         date_formats=(YEAR_FIRST, DAY_FIRST if options.day_first else MONTH_FIRST),
     )
-    config = LoadConfig(options.target, options.table, options.format, options.member, rules, options.fail_fast)
+    switches = {name: getattr(options, name) for name in ("fail_fast", "never_empty", "infer_dates")}
+    config = LoadConfig(options.target, options.table, options.format, options.member, rules, **switches)
     kind = options.kind or ("zip" if options.source.lower().endswith(".zip") else "csv")
     if kind == "zip":
         loaded = load.load_archives(archives_in_folder(spark, options.source), config, key="source_file")
@@ -99,6 +100,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = _STREAMS[options.job](spark, options.target)
+    if options.keep_versions:
+        job.keep_versions(options.keep_versions)
     if options.start_from:
         job.start_from(spark.read.parquet(options.start_from))
     inbox = read_inbox(spark, options.inbox, SCHEMAS[job.source], files_per_batch=options.files_per_batch)
@@ -125,6 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--member", default="orders.csv", help="the name of the export inside each archive")
     command.add_argument("--null-marker", action="append", default=[], help="one more spelling of a missing value")
     command.add_argument("--day-first", action="store_true", help="read 03/04/2023 as 3 April")
+    command.add_argument("--infer-dates", action="store_true", help="for csv and zip: find each export's date format")
+    command.add_argument("--never-empty", action="store_true", help="keep the table if not one export can be loaded")
     command.add_argument("--fail-fast", action="store_true", help="stop at bad input instead of listing it")
     command.add_argument("--database", action="store_true", help=f"also load the database in {CONNECTION_VARIABLE}")
 
@@ -158,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("target", help="the folder for the job's tables and checkpoint; it resumes from there")
     command.add_argument("--every", help="an interval like '5 minutes'; without one, stop once all input is taken")
     command.add_argument("--files-per-batch", type=int, metavar="N", help="the most files that one batch takes")
+    command.add_argument("--keep-versions", type=int, metavar="N", help="remove this run's rows once N versions old")
     command.add_argument("--start-from", metavar="LINES", help="for 'orders': Parquet lines that the table starts as")
     return parser
 

@@ -21,11 +21,20 @@ from tillroll.operators.changes import (
 )
 from tillroll.operators.joins import fits_broadcast, fixed_size
 from tillroll.sources.store import Batch, Table
-from tillroll.workspace import checkpoint, checkpoint_measured
+from tillroll.workspace import checkpoint_measured
 
 REPLACED = "replaced"
 CHANGE_MONTH = "change_month"
 
+_ID_RANGE = "id_range"
+# Ranges of 2**26 line ids take turns in this many folders, so that scattered ids cannot make more.
+_RANGE_BITS, _RANGE_FOLDERS = 26, 1024
+
+
+def ledger_table(spark: SparkSession, path: str) -> Table:
+    """A table for :func:`admit_newer`, in folders by ranges of line ids."""
+    return Table(spark, path, partition_by=[_ID_RANGE])
+
 
 def admit_newer(
     ledger: Table, messages: DataFrame, batch: Batch | None = None, *, remember: Sequence[str] = ()
@@ -36,17 +45,19 @@ def admit_newer(
     a line's first. If the ledger has the batch already, as after a stop, the same rows are returned again.
     """
     if not ledger.has(batch):
-        winners = winning_changes(messages)
+        id_range = F.pmod(F.shiftright("line_id", _RANGE_BITS), F.lit(_RANGE_FOLDERS))
+        winners = winning_changes(messages).withColumn(_ID_RANGE, id_range)
         summary = F.struct(*CHANGE_ORDER, "change_kind", *remember)
         if ledger.exists():
-            winners = checkpoint(winners)
-            known = latest_per_line(NamedLines(winners).among(ledger.read())).select("line_id", summary.alias(REPLACED))
+            winners, seen = checkpoint_measured(winners, ranges=F.collect_set(_ID_RANGE))
+            earlier = NamedLines(winners).among(ledger.read_partitions(seen["ranges"]))
+            known = latest_per_line(earlier).select("line_id", summary.alias(REPLACED))
             newer = F.struct(*CHANGE_ORDER) > F.struct(*(f"{REPLACED}.{name}" for name in CHANGE_ORDER))
             admitted = winners.join(known, "line_id", "left").where(F.col(REPLACED).isNull() | newer)
         else:
             admitted = winners.withColumn(REPLACED, F.when(F.lit(False), summary))
         ledger.append(admitted, batch)
-    return ledger.read_last_write()
+    return ledger.read_last_write().drop(_ID_RANGE)
 
 
 def effect_on_totals(admitted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.analyses.measures import amounts_as_doubles, having
 from tillroll.functions.dates import month_label, month_number
 from tillroll.functions.money import as_double, line_sum_or_zero
-from tillroll.jobs.ledger import REPLACED, admit_newer, effect_on_totals
+from tillroll.jobs.ledger import REPLACED, admit_newer, effect_on_totals, ledger_table
 from tillroll.operators.changes import (
     CHANGE_ORDER,
     NamedLines,
@@ -142,7 +142,7 @@ def batches_of_days(feed: DataFrame, count: int) -> list[DataFrame]:
     day = F.unix_date(arrival.cast("date"))
     first, last = feed.agg(F.min(day), F.max(day)).first()
     if first is None:
-        return {}
+        return []
     cuts = sorted({first + (last + 1 - first) * cut // count for cut in range(count + 1)})
 
     def arrived_before(cut: int) -> Column:
@@ -162,7 +162,7 @@ class StoredTotals:
         self._base = with_amounts(base)
         self._keys = list(keys)
         self.table = Table(base.sparkSession, f"{folder}/totals")
-        self._ledger = Table(base.sparkSession, f"{folder}/ledger")
+        self._ledger = ledger_table(base.sparkSession, f"{folder}/ledger")
         if not self.table.exists():
             self.table.replace(add_up(as_totals(self._base, keys), keys))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import with_amounts
-from tillroll.operators.joins import broadcast_if_small, fits_broadcast, fixed_size
+from tillroll.operators.joins import KeyFacts, fits_broadcast, fixed_size
 from tillroll.operators.ordering import in_slices
 from tillroll.operators.ranking import first_per_group
 
@@ -19,6 +19,10 @@ CHANGE_ORDER = ("changed_at", "message_id")
 DELIVERY_COLUMNS = ("message_id", "received_at")
 MESSAGE_COLUMNS = (*DELIVERY_COLUMNS, "changed_at", "change_kind")
 
+# A large batch is outlined by the shortest runs of ids of which it touches few enough to broadcast.
+_RUN_BITS = range(2, 50, 4)
+_MOST_RUNS = 500_000
+
 
 def is_usable() -> Column:
     """Whether a message says what happened to which line and when. Never null."""
@@ -45,25 +49,43 @@ class NamedLines:
     """The lines that a stored batch names once each, for finding them in a table far larger than the batch.
 
     The range of their ids reaches the table's scan, which skips the files of older lines. While the batch is
-    small enough to broadcast, the table is not shuffled at all.
+    small enough to broadcast, the table is not shuffled at all. Beyond that, only rows with an id close to a named
+    one are, so a stray id costs nothing, and the rows of an id that is stored very often stay where they lie.
     """
 
     def __init__(self, batch: DataFrame):
         count, least, greatest = batch.agg(F.count("*"), F.min("line_id"), F.max("line_id")).first()
-        self._size = fixed_size(count, columns=1)
-        self._ids = broadcast_if_small(batch.select("line_id"), self._size)
+        self._ids = batch.select("line_id")
         self._in_range = F.col("line_id").between(F.lit(least), F.lit(greatest))
+        self._is_small = fits_broadcast(fixed_size(count, columns=1))
+        shift = 0
+        if not self._is_small:
+            runs = batch.agg(*(F.approx_count_distinct(F.shiftright("line_id", bits)) for bits in _RUN_BITS)).first()
+            shift = next(bits for bits, count in zip(_RUN_BITS, runs) if count <= _MOST_RUNS)
+        self._run = F.shiftright("line_id", shift)
+        runs = batch.select(self._run.alias("_run"))
+        self._runs = F.broadcast(runs if self._is_small else runs.distinct())
 
     def among(self, stored: DataFrame) -> DataFrame:
         """The stored rows of these lines."""
-        return stored.where(self._in_range).join(self._ids, "line_id", "left_semi")
+        near = self._near(stored)
+        return near if self._is_small else self._marked(near).where("_named").select(stored.columns)
 
     def apart_from(self, stored: DataFrame) -> DataFrame:
         """All other stored rows, those without a line id included."""
-        if fits_broadcast(self._size):
-            return stored.join(self._ids, "line_id", "left_anti")
-        out_of_reach = stored.where(F.col("line_id").isNull() | ~self._in_range)
-        return stored.where(self._in_range).join(self._ids, "line_id", "left_anti").unionByName(out_of_reach)
+        far = stored.join(self._runs, self._in_range & (self._run == F.col("_run")), "left_anti")
+        if self._is_small:
+            return far
+        return far.unionByName(self._marked(self._near(stored)).where("NOT _named").select(stored.columns))
+
+    def _near(self, stored: DataFrame) -> DataFrame:
+        return stored.where(self._in_range).join(self._runs, self._run == F.col("_run"), "left_semi")
+
+    def _marked(self, near: DataFrame) -> DataFrame:
+        """The rows, and whether the batch has ``_named`` each."""
+        copies = near.groupBy("line_id").agg(F.count("*").alias("_copies"))
+        facts = copies.join(self._ids.withColumn("_named", F.lit(True)), "line_id", "left").fillna(False)
+        return KeyFacts(facts, ["line_id"], weight="_copies").join_to(near)
 
 
 def version_history(feed: DataFrame) -> DataFrame:

@@ -47,3 +47,7 @@ class HadoopFiles:
             stream.close()
         if self.exists(name) or not self._system.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.root}/{name} was written by another job meanwhile")
+
+    def remove(self, folder: str) -> None:
+        """Remove a sub-folder that the caller made itself."""
+        self._system.delete(self._at(folder), True)

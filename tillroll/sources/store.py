@@ -4,11 +4,12 @@ Overwriting a folder in place loses the table if the job stops midway, and canno
 that reads the same table. So every write goes to a new sub-folder, and a small version file then names the
 sub-folders that make up the table::
 
-    df_orders/write-id=v1-5f3a/year_month=202403/part-00000.parquet
+    df_orders/_writes/write-id=v1-5f3a/year_month=202403/part-00000.parquet
     df_orders/_versions/0000000001.json
 
-Readers see the table before or after a write, never in between, and nothing is ever deleted:
-:meth:`Table.superseded_folders` tells a retention job what may go. A table has one writer at a time.
+Readers see the table before or after a write, never in between. Reading the table's folder as plain files would mix
+current rows with replaced ones, so it fails instead: the data is hidden from such readers, and a text file that they
+do see says why. Nothing is deleted unless :meth:`Table.keep_versions` asks for it. A table has one writer at a time.
 """
 
 import json
@@ -28,6 +29,12 @@ log = logging.getLogger(__name__)
 
 # Spark reads a write's folder as one more partition column. The hyphen keeps it apart from every clean name.
 _WRITE = "write-id="
+_WRITES = "_writes"
+_NOTICE = "READ-ME-FIRST.txt"
+_NOTICE_TEXT = (
+    "This table's rows are in the folders that the last file in _versions lists as kept and added. Other folders hold\n"
+    "replaced rows. Read it with tillroll.sources.store.Table.\n"
+)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -56,7 +63,7 @@ class _Version:
     def folders_of(self, values: Iterable) -> list[str]:
         """The folders for these values of the first partition column."""
         names = {f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
-        return [folder for folder in self.folders() if folder.split("/")[1] in names]
+        return [folder for folder in self.folders() if names.intersection(folder.split("/"))]
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and batch.writer in self.batches and self.batches[batch.writer] >= batch.number
@@ -71,6 +78,11 @@ class _Version:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
 
+def _write_of(folder: str) -> str:
+    """The folder of the whole write that a partition's folder belongs to."""
+    return "/".join(folder.split("/")[:2])
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
@@ -95,6 +107,8 @@ class Table:
         self._write_options = write_options or {}
         self._files = HadoopFiles(spark, path)
         self._latest_seen = 0
+        self._versions_kept: int | None = None
+        self._own_folders: set[str] = set()
         self.path = self._files.root
 
     def version(self) -> int:
@@ -164,10 +178,27 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions or unfinished writes use."""
-        writes = [name for name in self._files.names(".") if name.startswith(_WRITE)]
+        writes = [f"{_WRITES}/{name}" for name in self._files.names(_WRITES)]
         written = {f"{self.path}/{leaf}" for write in writes for leaf in self._leaves(write)}
         return sorted(written - set(self.folders()))
 
+    def keep_versions(self, count: int) -> None:
+        """After each write, remove the folders that this object wrote and none of the last ``count`` versions uses.
+
+        What other runs wrote is never removed; :meth:`superseded_folders` lists it.
+        """
+        if count < 1:
+            raise ValueError("at least the current version must be kept")
+        self._versions_kept = count
+
+    def _expire(self, latest: int) -> None:
+        numbers = range(max(latest - self._versions_kept, 0) + 1, latest + 1)
+        in_use = {folder for number in numbers for folder in self._describe(number).folders()}
+        writes_in_use = set(map(_write_of, in_use))
+        for folder in self._own_folders - in_use:
+            self._files.remove(folder if _write_of(folder) in writes_in_use else _write_of(folder))
+        self._own_folders &= in_use
+
     def _describe(self, version: int | None = None) -> _Version:
         number = self.version() if version is None else version
         return _Version(**json.loads(self._files.read_text(_version_file(number)))) if number else self._blank
@@ -187,7 +218,8 @@ class Table:
         schema = StructType.fromJson(version.schema)
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.format(version.file_format).schema(schema).option("basePath", self.path)
+        reader = self._spark.read.format(version.file_format).schema(schema)
+        reader = reader.option("basePath", f"{self.path}/{_WRITES}")
         return reader.load([f"{self.path}/{folder}" for folder in folders]).to(schema)
 
     def _write(
@@ -198,7 +230,7 @@ class Table:
             log.info("%s already holds batch %d", self.path, batch.number)
             return 0
         number = current.number + 1
-        folder = f"{_WRITE}v{number}-{uuid.uuid4().hex[:12]}"
+        folder = f"{_WRITES}/{_WRITE}v{number}-{uuid.uuid4().hex[:12]}"
         seen = Observation()
         writer = rows.observe(seen, F.count("*").alias("rows")).write.format(current.file_format)
         writer.options(**self._write_options).partitionBy(*current.partition_by).save(f"{self.path}/{folder}")
@@ -213,6 +245,11 @@ class Table:
             added=new if adds else [],
             batches={**current.batches, batch.writer: batch.number} if batch else current.batches,
         )
+        if not self._files.exists(_NOTICE):
+            self._files.create_text(_NOTICE, _NOTICE_TEXT)
         self._files.create_text(_version_file(number), json.dumps(asdict(version)))
+        if self._versions_kept:
+            self._own_folders.update(new or [folder])
+            self._expire(number)
         log.info("wrote %d rows to %s", written, self.path)
         return written

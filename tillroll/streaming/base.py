@@ -18,6 +18,12 @@ class StreamJob(ABC):
     def __init__(self, folder: str):
         self.folder = folder
 
+    def keep_versions(self, count: int) -> None:
+        """Bound the old rows that this run leaves in each of its tables. See :meth:`Table.keep_versions`."""
+        for table in vars(self).values():
+            if isinstance(table, Table):
+                table.keep_versions(count)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming plan whose output :meth:`process` receives."""
         return stream

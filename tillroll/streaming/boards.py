@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.analyses.measures import amounts_as_doubles, having, line_totals
 from tillroll.analyses.reports import leading_products
 from tillroll.functions.money import or_zero
-from tillroll.jobs.ledger import admit_newer, admit_unseen, change_log, effect_on_totals
+from tillroll.jobs.ledger import admit_newer, admit_unseen, change_log, effect_on_totals, ledger_table
 from tillroll.operators.changes import CHANGE_ORDER, add_up, as_totals, is_usable
 from tillroll.operators.cleaning import with_amounts
 from tillroll.operators.joins import broadcast_if_small, size_of
@@ -75,20 +75,22 @@ class ProductBoard(StreamJob):
 class CustomerMetrics(StreamJob):
     """Each customer's recency, frequency and spending over the feed's live lines.
 
-    A batch recomputes only the customers whose lines it adds or takes back, and rewrites only their
-    ``buckets`` of the table. Totals go by day first, so that the latest day can move back.
+    A customer's row keeps their totals by day, so that the latest day can move back. A batch adds its signed effect
+    to the rows of its own customers and rewrites only their buckets. The buckets double as the customers do.
     """
 
     _KEYS = ("customer_id", "order_date")
 
-    def __init__(self, spark: SparkSession, folder: str, *, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, *, customers_per_bucket: int = 100_000):
         super().__init__(folder)
-        self._buckets = buckets
-        self.ledger = Table(spark, f"{folder}/ledger")
+        self._customers_per_bucket = customers_per_bucket
+        self.ledger = ledger_table(spark, f"{folder}/ledger")
         self.customers = Table(spark, f"{folder}/customer_metrics", partition_by=["bucket"])
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash("customer_id"), F.lit(self._buckets)).alias("bucket")
+    @staticmethod
+    def _bucket(buckets: int) -> Column:
+        """Counts from ``buckets``, a power of two, so that any stored bucket tells how many there are."""
+        return F.pmod(F.hash("customer_id"), F.lit(buckets)) + buckets
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_amounts(stream).select("line_id", *CHANGE_ORDER, "change_kind", *self._KEYS, "sale_price", "profit")
@@ -97,24 +99,36 @@ class CustomerMetrics(StreamJob):
         if self.customers.has(batch):
             return
         admitted = admit_newer(self.ledger, rows, batch, remember=[*self._KEYS, "sale_price", "profit"])
-        concerned = having(effect_on_totals(admitted, self._KEYS), "customer_id").select("customer_id").distinct()
-        concerned, seen = checkpoint_measured(concerned, size=size_of(concerned), buckets=F.collect_set(self._bucket()))
-        concerned = broadcast_if_small(concerned, seen["size"])
-
-        effects = effect_on_totals(self.ledger.read(), self._KEYS).join(concerned, "customer_id", "left_semi")
-        totals = add_up(add_up(effects, self._KEYS), ["customer_id"], F.max("order_date").alias("last_order_date"))
-        customers = totals.select(
+        effects = having(effect_on_totals(admitted, self._KEYS), "customer_id")
+        stored_count, buckets, others = 0, 1, None
+        if self.customers.exists():
+            stored_count, last_bucket = self.customers.read().agg(F.count("*"), F.max("bucket")).first()
+            buckets = 2 ** ((last_bucket or 1).bit_length() - 1)
+        if stored_count > buckets * self._customers_per_bucket:
+            buckets = 2 ** (stored_count // self._customers_per_bucket).bit_length()
+            self.customers.replace(self.customers.read().withColumn("bucket", self._bucket(buckets)))
+
+        concerned, bucket = effects.select("customer_id").distinct(), self._bucket(buckets)
+        concerned, seen = checkpoint_measured(concerned, size=size_of(concerned), buckets=F.collect_set(bucket))
+        if stored_count:
+            stored = self.customers.read_partitions(seen["buckets"])
+            concerned = broadcast_if_small(concerned, seen["size"])
+            others = stored.join(concerned, "customer_id", "left_anti")
+            earlier = stored.join(concerned, "customer_id", "left_semi").select("customer_id", F.inline("days"))
+            effects = effects.unionByName(earlier)
+
+        days = add_up(effects, self._KEYS)
+        by_day = F.collect_list(F.struct(*days.columns[1:])).alias("days")
+        customers = add_up(days, ["customer_id"], F.max("order_date").alias("last_order_date"), by_day).select(
             "customer_id",
             "last_order_date",
             F.col("lines").alias("total_orders"),
             F.col("sales").alias("total_spent"),
             F.col("profit").alias("total_profit"),
-            self._bucket(),
+            "days",
+            bucket.alias("bucket"),
         )
-        others = None
-        if self.customers.exists():
-            others = self.customers.read_partitions(seen["buckets"]).join(concerned, "customer_id", "left_anti")
         self.customers.replace_partitions(seen["buckets"], customers, batch, staying=others)
 
     def read(self) -> DataFrame:
-        return amounts_as_doubles(self.customers.read().drop("bucket"))
+        return amounts_as_doubles(self.customers.read().drop("days", "bucket"))

@@ -6,11 +6,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import ORDERS_TABLE
-from tillroll.jobs.ledger import CHANGE_MONTH, admit_newer, admit_unseen, change_log
+from tillroll.jobs.ledger import CHANGE_MONTH, admit_newer, admit_unseen, change_log, ledger_table
 from tillroll.jobs.updates import MONTH, apply_changes, monthly_table, store_by_month
 from tillroll.operators.changes import MESSAGE_COLUMNS, is_usable
 from tillroll.operators.cleaning import orders_from_lines
-from tillroll.sources.store import Batch, Table
+from tillroll.sources.store import Batch
 from tillroll.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ class ChangeMerger(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self.orders = monthly_table(spark, f"{folder}/{ORDERS_TABLE}")
-        self.ledger = Table(spark, f"{folder}/ledger")
+        self.ledger = ledger_table(spark, f"{folder}/ledger")
 
     def start_from(self, lines: DataFrame) -> None:
         """Write the typed lines that the table starts as, unless an earlier run has."""
