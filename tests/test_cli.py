@@ -11,7 +11,7 @@ from tillroll.cli import main
 from tillroll.jobs.reporting import read_report
 from tillroll.jobs.scripts import run_script
 from tillroll.plans.catalogue import all_jobs
-from tillroll.sources.database import CONNECTION_VARIABLE
+from tillroll.sources.database import CONNECTION_VARIABLE, configured_database
 from tillroll.streaming.boards import DailySales
 
 EXPORT = f"{HEADER},Product Id\n2022-04-01,10,20,5,kettle\n03/04/2023,30,0,5,kettle\n2023-04-05,1,0,0,?\n"
@@ -36,8 +36,8 @@ def test_an_archive_is_loaded_reported_on_and_queried(spark, tmp_path, capsys):
     assert "kettle" in printed and "profit: 29" in printed and "spring" in printed
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
     assert_rows(read_report(spark, f"{target}/reports", "monthly_growth"), [(4, 8.0, 31.0, 23.0, 287.5)])
-    with closing(sqlite3.connect(f"{target}/orders.db")) as connection:
-        assert connection.execute("SELECT count(*), count(product_id) FROM df_orders").fetchone() == (3, 2)
+    stored = configured_database(spark, target).read(spark, "df_orders")
+    assert_rows(stored.select("product_id"), [("kettle",), ("kettle",), (None,)])
 
 
 def test_reports_can_be_made_from_a_database_that_another_tool_filled(spark, tmp_path, monkeypatch):
