@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.samples import awkward_tables, write_tables
-from tillroll.operators import joins
+from tillroll.operators import joins, ranking
 from tillroll.session import build_session
 from tillroll.sources.database import CONNECTION_VARIABLE
 
@@ -53,6 +53,7 @@ def large_joins(monkeypatch):
     """Runs a test as if every join side were too large to broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 10)
+    monkeypatch.setattr(ranking, "_FEW_CANDIDATES", 0)
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
@@ -64,6 +65,8 @@ def either_join(request):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -32,7 +32,7 @@ def test_top_products_read_four_columns_shuffle_once_and_sort_nothing(plan_of):
 
 def test_each_task_cuts_a_region_down_to_its_leaders_before_the_shuffle(plan_of, monkeypatch):
     # The checkpoint would hide the part of the plan before it.
-    monkeypatch.setattr(ranking, "checkpoint", lambda frame: frame)
+    monkeypatch.setattr(ranking, "checkpoint_counted", lambda frame: (frame, 10**9))
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_products_by_region"))
 
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import task_count
 from tillroll.operators.joins import KeyFacts
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint_counted
+
+# So few rows are ranked at once, whatever their ties.
+_FEW_CANDIDATES = 10_000
 
 
 def top_ranks_per_group(
@@ -28,7 +31,9 @@ def top_ranks_per_group(
         return rows.withColumn(rank, dense_rank).where(F.col(rank) <= ranks)
 
     part = F.pmod(F.xxhash64(member), F.lit(4 * task_count(frame.sparkSession)))
-    candidates = checkpoint(leading(frame.withColumn("_value", greatest), part).drop(rank))
+    candidates, count = checkpoint_counted(leading(frame.withColumn("_value", greatest), part).drop(rank))
+    if count <= _FEW_CANDIDATES:
+        return leading(candidates.coalesce(1)).select(*frame.columns, F.col(rank).cast("bigint"))
     levels = leading(candidates.groupBy(*group_by, "_value").agg(F.count("*").alias("_tied")))
 
     # As a struct, a level with nulls in it joins like any other.
