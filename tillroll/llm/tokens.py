@@ -94,7 +94,7 @@ class _Encoder:
 
     def ids_of(self, texts: pa.StringArray) -> pa.BinaryArray:
         if not self._by_word:
-            return pa.array(self._encode(texts.to_pylist()), pa.binary())
+            return self._encode(texts)
         split = pc.ascii_split_whitespace(texts)
         ids = self._encode_stems(split.values) if self._by_stem else self._encode_words(split.values)
         return pc.binary_join(as_lists(ids, split.offsets), b"")
