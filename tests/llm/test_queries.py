@@ -5,13 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tillroll.llm import queries, sql
-from tillroll.llm.scratch import Scratch
+from tillroll.llm.scratch import SMALL_BATCHES, Scratch
 from tillroll.sources.tables import read_table, table_path
 from tillroll.workspace import shared_folder
 
@@ -102,3 +104,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
         scratch.store(spark.range(3))
         assert len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before and lasting.count() == 3
+
+
+def test_long_texts_reach_python_in_small_batches_while_a_step_is_stored(spark, settings):
+    settings({SMALL_BATCHES[0]: "64m"})
+    texts = spark.range(400, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    batch_rows = F.arrow_udf(lambda column: pa.repeat(len(column), len(column)), "long")
+    mapped = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(one)]}) for one in batches), "n long")
+    with Scratch(spark, "batches") as scratch:
+        assert max(scratch.store(mapped.union(texts.select(batch_rows("text")))).collect())[0] < 100
+    assert spark.conf.get(SMALL_BATCHES[0]) == "64m"

@@ -12,19 +12,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillroll.workspace import new_folder
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's own 64 MB batches of text are held several times over, by the JVM and by Python, in every task.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+_FREE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 # A row may hold megabytes, so row groups are small and their size is looked at often.
 _PARQUET = {"compression": "zstd", "parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 4}
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(name, before)
 
 
 class Scratch:
@@ -38,7 +40,7 @@ class Scratch:
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once and read it back."""
         path = f"{self._folder}/{next(self._numbers)}"
-        with _freeing_shuffles(self._spark):
+        with _setting(self._spark, *_FREE_SHUFFLES), _setting(self._spark, *SMALL_BATCHES):
             frame.write.options(**_PARQUET).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
