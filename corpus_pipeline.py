@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from tillroll.llm import jaccard, packing, quality, substrings, toxicity
 from tillroll.llm.columns import unwrapped, wrapped
 from tillroll.llm.queries import END_OF_DOCUMENT, GOOD_FROM, PACKING_TOKENIZER, SEQUENCE_TOKENS, TOXIC_FROM
-from tillroll.llm.scratch import Scratch
+from tillroll.llm.scratch import SMALL_BATCHES, Scratch
 from tillroll.llm.tokens import tokenizer_file
 from tillroll.sources.tables import read_table
 
 
 def _inputs(docs: DataFrame, *names: str) -> DataFrame:
-    """The named columns beside the whole row, so that an operator's results cannot replace a column of it."""
+    """The named columns beside the whole row, so that an operator's results cannot replace a column of it.
+
+    Their texts reach Python only when the caller writes the stage's result, so the session keeps its batches small.
+    """
+    docs.sparkSession.conf.set(*SMALL_BATCHES)
     return wrapped(docs, **{name: F.col(name) for name in names})
 
 
