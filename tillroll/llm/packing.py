@@ -15,6 +15,8 @@ from tillroll.llm.scratch import Scratch
 from tillroll.llm.tokens import ID_TYPE, token_pieces
 from tillroll.operators.ordering import Slices
 
+# A piece may hold a whole window of ids.
+_SLICE_ROWS = 50
 _RUN = ("length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -45,7 +47,8 @@ def place_pieces(pieces: DataFrame, *, window: int = 2048, depth: int = 3) -> Da
     # A few rows for each length up to the window, whatever the number of pieces.
     runs = pieces.sparkSession.createDataFrame(_runs(plan_sequences(histogram, window, depth)))
 
-    slices = Slices(rows, sum(histogram.values()), order_by=["doc_id", "start", "serial"], group_by=["length"])
+    order, count = ["doc_id", "start", "serial"], sum(histogram.values())
+    slices = Slices(rows, count, order_by=order, group_by=["length"], rows_worth_a_slice=_SLICE_ROWS)
     placed = (
         slices.with_running_totals({"through": F.lit(1)})
         .join(F.broadcast(runs), "length")
