@@ -73,7 +73,16 @@ def test_a_path_is_compacted_up_to_where_a_text_joins_or_leaves_it(spark):
     middle = [(edge, 3, edge) for edge in range(3, 5)]
     occurrences = spark.createDataFrame(whole + middle, "edge long, text_id long, start int")
     with Scratch(spark, "paths") as scratch:
-        assert_rows(substrings._compacted_paths(occurrences, scratch), [(0, 2, 3), (3, 3, 2), (5, 2, 4)])
+        paths = substrings._compacted_paths(occurrences, scratch).select("edge", "occurrences", "source.*", "continues")
+        assert_rows(paths, [(0, 2, 1, 10, None), (3, 3, 1, 13, 2), (5, 2, 1, 15, 4)])
+
+
+def test_a_common_passage_stays_one_span_although_other_texts_break_off_at_every_word(spark):
+    passage = [f"w{at}" for at in range(40)]
+    rows = [(at, " ".join([f"own{at}", *passage[: 40 - max(at - 9, 0)]])) for at in range(40)]
+    result = substrings.remove_repeats(corpus.documents(spark, rows), window=5)
+    assert_exact(result, rows, 5)
+    assert_rows(result.selectExpr("sum(size(removed_spans))"), [(39,)])
 
 
 def test_what_is_kept_keeps_its_white_space(spark):

@@ -4,8 +4,10 @@ Every run of ``window`` words is an edge from the node of its first ``window - 1
 
 1. Edges that occur once are dropped; the others keep the coordinates (text, word) of their occurrences.
 2. Anti-joins of the edges with themselves find where paths branch, begin and end. What lies between is compacted
-   into one path, so a passage costs one row per occurrence, however long it is.
-3. The words at each occurrence's coordinates are read again and compared with those of the first occurrence.
+   into one path.
+3. A text's span runs on from path to path for as long as their source does. So a passage costs one row for each
+   occurrence, however long it is and however many other texts branch off it.
+4. The words at each span's coordinates are read again and compared with those at its source.
    Edges are only hashes, and this keeps a collision from removing anything.
 """
 
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import as_binary, bounds_of, ranges, run_sums, text_slices
+from tillroll.llm.arrays import as_binary, bounds_of, equal_runs, ranges, run_sums, text_slices
 from tillroll.llm.columns import unwrapped, with_fields, wrapped
 from tillroll.llm.copies import DistinctTexts, distinct_texts, text_digest
 from tillroll.llm.scratch import Scratch
@@ -38,7 +40,10 @@ def _edges_of(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repeated_edges(corpus: DistinctTexts, window: int, scratch: Scratch) -> DataFrame:
-    """Every occurrence (``edge``, ``text_id``, ``start``) of an edge that has several."""
+    """Every occurrence (``edge``, ``text_id``, ``start``) of an edge that has several.
+
+    Such occurrences form unbroken runs in a text. Each has the edge ``before`` it in its run, and its ``run_end``.
+    """
 
     def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return _edges_of(texts, window)[0], np.zeros(0, np.uint64)
@@ -46,21 +51,22 @@ def _repeated_edges(corpus: DistinctTexts, window: int, scratch: Scratch) -> Dat
     def locate(block: pa.Table, shared: SharedKeys) -> pa.Table:
         edges, sizes = _edges_of(block["text"], window)
         repeated = shared.counts(edges)[0] > 0
-        return pa.table(
-            {
-                "edge": edges[repeated].view(np.int64),
-                "text_id": np.repeat(block["text_id"].to_numpy(), sizes)[repeated],
-                "start": ranges(0, sizes)[repeated].astype(np.int32),
-            }
-        )
-
-    schema = "edge long, text_id long, start int"
+        text_ids, starts = np.repeat(block["text_id"].to_numpy(), sizes)[repeated], ranges(0, sizes)[repeated]
+        edges, starts = edges[repeated].view(np.int64), starts.astype(np.int32)
+        runs = np.union1d(equal_runs(text_ids), equal_runs(starts - np.arange(len(starts))))
+        before = pa.array(np.roll(edges, 1), mask=ranges(0, np.diff(runs)) == 0)
+        run_ends = np.repeat(starts[runs[1:] - 1] + 1, np.diff(runs))
+        return pa.table({"edge": edges, "text_id": text_ids, "start": starts, "before": before, "run_end": run_ends})
+
+    schema = "edge long, text_id long, start int, before long, run_end int"
     expected = corpus.size / _BYTES_PER_WORD
     return visit_with_shared_keys(corpus.texts, keys_of, locate, schema, expected_keys=expected, scratch=scratch)
 
 
 def _compacted_paths(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each longest nonbranching path, its first ``edge``, its number of ``edges`` and of ``occurrences``.
+    """For each longest nonbranching path, its first ``edge``, its ``occurrences`` and its ``source``, the first of those.
+
+    If another path's source ends just before, the path ``continues`` that one's last edge.
 
     An edge names each of its two nodes by the set of places at which it touches that node. One edge's ``to_node``
     then equals another's ``from_node`` only if every text that takes either takes both. Wherever a text joins,
@@ -82,11 +88,25 @@ def _compacted_paths(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
 
     # The first occurrences of different paths cannot overlap, so along a text their first and last edges alternate.
     ends = firsts.select("text_id", "start", "edge", "occurrences").unionByName(
-        lasts.select("text_id", "start"), allowMissingColumns=True
+        lasts.select("text_id", "start", "edge"), allowMissingColumns=True
+    )
+    along_text = Window.partitionBy("text_id").orderBy("start", F.asc_nulls_last("occurrences"))
+    continues = F.when(F.lag("start").over(along_text) == F.col("start") - 1, F.lag("edge").over(along_text))
+    source = F.struct("text_id", "start").alias("source")
+    return ends.select("edge", "occurrences", source, continues.alias("continues")).where("occurrences IS NOT NULL")
+
+
+def _spans(entered_paths: DataFrame, window: int) -> DataFrame:
+    """The coordinates (``text_id``, ``start``, ``length``) of each stretch that follows one source, and its source."""
+    next_start = F.lead("start").over(Window.partitionBy("text_id").orderBy("start"))
+    place = F.struct("text_id", "start")
+    return (
+        entered_paths.where("NOT coalesce(before = continues, false)")
+        .withColumn("length", F.least(next_start, "run_end") - F.col("start") + (window - 1))
+        .where(place != F.col("source"))
+        .select(F.inline(F.array(place, "source")), "length")
+        .distinct()
     )
-    along_text = Window.partitionBy("text_id").orderBy("start", F.asc_nulls_last("edge"))
-    length = F.lead("start").over(along_text) - F.col("start") + 1
-    return ends.select("edge", "occurrences", length.alias("edges")).where(F.col("edge").isNotNull())
 
 
 def _read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +184,10 @@ def remove_repeats(docs: DataFrame, *, window: int = 50) -> DataFrame:
         raise ValueError("window must be at least one word")
     with Scratch(docs.sparkSession, "repeats") as scratch:
         corpus = distinct_texts(docs, scratch)
-        occurrences = scratch.store(_repeated_edges(corpus, window, scratch))
+        with Scratch(docs.sparkSession, "tally") as passing:
+            occurrences = scratch.store(_repeated_edges(corpus, window, passing))
         paths = KeyFacts(_compacted_paths(occurrences, scratch), ["edge"], weight="occurrences")
-        spans = paths.join_to(occurrences).withColumn("length", F.col("edges") + (window - 1))
+        spans = _spans(paths.join_to(occurrences), window)
         repeats = corpus.catalogue.join(_verified_repeats(spans, corpus, scratch), "text_id", "left")
         touched = repeats.where("copies > 1 OR spans IS NOT NULL").select("digest", "first_id", "copies", "spans")
         by_text = KeyFacts(touched, ["digest"], weight="copies")
