@@ -85,6 +85,14 @@ def test_a_common_passage_stays_one_span_although_other_texts_break_off_at_every
     assert_rows(result.selectExpr("sum(size(removed_spans))"), [(39,)])
 
 
+def test_a_text_that_goes_round_a_cycle_needs_one_span_for_all_its_laps(spark):
+    rows = [(at, f"own{at} " + "tick tock " * 300) for at in range(5)]
+    result = substrings.remove_repeats(corpus.documents(spark, rows))
+    assert_exact(result, rows, 50)
+    # The first lap, all later laps, and the stretch that those repeat, which the first text holds too.
+    assert_rows(result.selectExpr("max(size(removed_spans))"), [(3,)])
+
+
 def test_what_is_kept_keeps_its_white_space(spark):
     docs = corpus.documents(spark, [(1, "a b c"), (2, " x\n\na  b\tc y\r\n"), (3, "A b c")])
     cut = substrings.remove_repeats(docs, window=3).select("doc_id", "kept_text")

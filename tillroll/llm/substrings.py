@@ -39,10 +39,34 @@ def _edges_of(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
     return hash_sequences(words.hashes(), ranges(words.bounds[:-1], sizes), window), sizes
 
 
+def _unbroken_runs(rows: np.ndarray, starts: np.ndarray, lags: np.ndarray) -> np.ndarray:
+    return np.unique(np.concatenate([equal_runs(key) for key in (rows, starts - np.arange(len(starts)), lags)]))
+
+
+def _loop_lags(texts: pa.Array, edges: np.ndarray, rows: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """For each occurrence, how many words earlier its own text took the same edge, byte for byte; else 0.
+
+    A text that goes round a cycle of the graph would otherwise start a new span with every lap.
+    """
+    order, lags = np.argsort(edges, kind="stable"), np.zeros(len(edges), np.int32)
+    again = (np.diff(edges[order]) == 0) & (np.diff(rows[order]) == 0)
+    lags[order[1:][again]] = np.diff(starts[order])[again]
+
+    words, runs = split_words(texts), _unbroken_runs(rows, starts, lags)
+    looping = lags[runs[:-1]] > 0
+    for first, end in zip(runs[:-1][looping], runs[1:][looping]):
+        word, further = words.bounds[rows[first]] + starts[first], end - first + window - 2
+        here, earlier = (words.data[words.starts[at] : words.ends[at + further]] for at in (word, word - lags[first]))
+        if not np.array_equal(here, earlier):
+            lags[first:end] = 0
+    return lags
+
+
 def _repeated_edges(corpus: DistinctTexts, window: int, scratch: Scratch) -> DataFrame:
     """Every occurrence (``edge``, ``text_id``, ``start``) of an edge that has several.
 
     Such occurrences form unbroken runs in a text. Each has the edge ``before`` it in its run, and its ``run_end``.
+    A run in which a text repeats its own words from ``lag`` places earlier is given by its first occurrence alone.
     """
 
     def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,14 +75,23 @@ def _repeated_edges(corpus: DistinctTexts, window: int, scratch: Scratch) -> Dat
     def locate(block: pa.Table, shared: SharedKeys) -> pa.Table:
         edges, sizes = _edges_of(block["text"], window)
         repeated = shared.counts(edges)[0] > 0
-        text_ids, starts = np.repeat(block["text_id"].to_numpy(), sizes)[repeated], ranges(0, sizes)[repeated]
-        edges, starts = edges[repeated].view(np.int64), starts.astype(np.int32)
-        runs = np.union1d(equal_runs(text_ids), equal_runs(starts - np.arange(len(starts))))
-        before = pa.array(np.roll(edges, 1), mask=ranges(0, np.diff(runs)) == 0)
-        run_ends = np.repeat(starts[runs[1:] - 1] + 1, np.diff(runs))
-        return pa.table({"edge": edges, "text_id": text_ids, "start": starts, "before": before, "run_end": run_ends})
-
-    schema = "edge long, text_id long, start int, before long, run_end int"
+        rows, starts = np.repeat(np.arange(len(block)), sizes)[repeated], ranges(0, sizes)[repeated].astype(np.int32)
+        edges = edges[repeated].view(np.int64)
+        lags = _loop_lags(block["text"], edges, rows, starts, window)
+
+        runs = _unbroken_runs(rows, starts, lags)
+        is_first = ranges(0, np.diff(runs)) == 0
+        located = {
+            "edge": edges,
+            "text_id": block["text_id"].to_numpy()[rows],
+            "start": starts,
+            "before": pa.array(np.roll(edges, 1), mask=is_first),
+            "run_end": np.repeat(starts[runs[1:] - 1] + 1, np.diff(runs)),
+            "lag": lags,
+        }
+        return pa.table(located).filter(is_first | (lags == 0))
+
+    schema = "edge long, text_id long, start int, before long, run_end int, lag int"
     expected = corpus.size / _BYTES_PER_WORD
     return visit_with_shared_keys(corpus.texts, keys_of, locate, schema, expected_keys=expected, scratch=scratch)
 
@@ -96,7 +129,7 @@ def _compacted_paths(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
     return ends.select("edge", "occurrences", source, continues.alias("continues")).where("occurrences IS NOT NULL")
 
 
-def _spans(entered_paths: DataFrame, window: int) -> DataFrame:
+def _spans(entered_paths: DataFrame, loops: DataFrame, window: int) -> DataFrame:
     """The coordinates (``text_id``, ``start``, ``length``) of each stretch that follows one source, and its source."""
     next_start = F.lead("start").over(Window.partitionBy("text_id").orderBy("start"))
     place = F.struct("text_id", "start")
@@ -105,6 +138,7 @@ def _spans(entered_paths: DataFrame, window: int) -> DataFrame:
         .withColumn("length", F.least(next_start, "run_end") - F.col("start") + (window - 1))
         .where(place != F.col("source"))
         .select(F.inline(F.array(place, "source")), "length")
+        .union(loops.selectExpr("text_id", "explode(array(start, start - lag))", f"run_end - start + {window - 1}"))
         .distinct()
     )
 
@@ -185,9 +219,10 @@ def remove_repeats(docs: DataFrame, *, window: int = 50) -> DataFrame:
     with Scratch(docs.sparkSession, "repeats") as scratch:
         corpus = distinct_texts(docs, scratch)
         with Scratch(docs.sparkSession, "tally") as passing:
-            occurrences = scratch.store(_repeated_edges(corpus, window, passing))
+            located = scratch.store(_repeated_edges(corpus, window, passing))
+        occurrences, loops = located.where("lag = 0"), located.where("lag > 0")
         paths = KeyFacts(_compacted_paths(occurrences, scratch), ["edge"], weight="occurrences")
-        spans = _spans(paths.join_to(occurrences), window)
+        spans = _spans(paths.join_to(occurrences), loops, window)
         repeats = corpus.catalogue.join(_verified_repeats(spans, corpus, scratch), "text_id", "left")
         touched = repeats.where("copies > 1 OR spans IS NOT NULL").select("digest", "first_id", "copies", "spans")
         by_text = KeyFacts(touched, ["digest"], weight="copies")
