@@ -99,6 +99,13 @@ def test_what_is_kept_keeps_its_white_space(spark):
     assert_rows(cut, [(1, "a b c"), (2, " x\n\ny\r\n"), (3, "A b c")])
 
 
+def test_filtering_on_the_counts_does_not_cut_the_texts_again(spark):
+    docs = corpus.documents(spark, [(1, "a b c"), (2, "a b c"), (3, "a b c d")])
+    kept = substrings.remove_repeats(docs, window=3).where("n_removed < n_words").select("doc_id", "kept_text")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert_rows(kept, [(1, "a b c"), (3, "d")])
+
+
 def test_odd_rows(spark):
     rows = corpus.odd_rows()
     result = substrings.remove_repeats(corpus.with_clashing_columns(corpus.documents(spark, rows)))

@@ -237,7 +237,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 50) -> DataFrame:
         "spans", F.when(is_later_copy, F.array(whole_text)).otherwise(F.coalesce("spans", F.array()))
     )
     within_text = F.transform("spans", lambda span: span.withField("length", F.least(span["length"], "n_words")))
-    rows = with_fields(rows, cut("row.text", "spans")).withColumn(
+    # Marked so that a filter on the counts does not cut every text a second time.
+    rows = with_fields(rows, cut.asNondeterministic()("row.text", "spans")).withColumn(
         "removed_spans", F.filter(within_text, lambda span: span["length"] >= window)
     )
     return unwrapped(rows, ["kept_text", "n_words", "n_removed", "removed_spans"])
