@@ -230,6 +230,16 @@ def test_offers_reach_the_end_of_the_catalogue_for_a_customer_who_bought_nearly_
     assert_rows(result.drop("score"), [(2, 1, "p0697"), (2, 2, "p0698"), (2, 3, "p0699")])
 
 
+def test_a_resellers_long_list_is_unfolded_whole_and_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    visits = spark.createDataFrame([("x", depth) for depth in (500, 501, 756, 757, 50_000)], "shelf string, depth long")
+    ranked = spark.range(1, 60_000).selectExpr("if(id > 0, 'x', 'y') AS shelf", "id AS rank")
+    deep = offers._below_head(visits, ranked, F.col("depth"))
+    expected = [(depth, depth - 500, 501, depth) for depth in (501, 756, 757, 50_000)]
+    assert_rows(deep.groupBy("depth").agg(F.count("*"), F.min("rank"), F.max("rank")), expected)
+    assert max(rows for _, rows in deep.groupBy(F.spark_partition_id()).count().collect()) < 12_500
+
+
 @pytest.mark.parametrize("customers", range(6))
 def test_models_cope_with_too_little_to_learn_from(spark, customers):
     lines = priced(spark, [line(10 + number, customer_id=number) for number in range(customers)])

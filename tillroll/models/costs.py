@@ -30,9 +30,12 @@ def with_estimated_cost(lines: DataFrame, training: DataFrame) -> DataFrame:
             F.count("*").alias("lines"), F.sum("cost_price").alias("cost")
         )
     )
-    usual = prices.groupBy("product_id").agg(F.max(F.struct("lines", "list_price", "sub_category")).alias("usual"))
+    usual = prices.groupBy("product_id").agg(
+        F.max(F.struct("lines", "list_price", "sub_category")).alias("usual"), F.count("*").alias("prices")
+    )
     products = (
-        prices.join(usual, "product_id", "left")
+        KeyFacts(usual, ["product_id"], weight="prices")
+        .join_to(prices, keep_unmatched=True)
         .where(F.col("product_id").isNull() | _near_usual_price())
         .groupBy("product_id", "usual")
         .agg(

@@ -25,6 +25,8 @@ _COMMON_TASTE_WEIGHT = 5.0
 _HALF_WEIGHT_DAYS = 90
 # Nearly every customer asks for the first ranks of a list, so those are broadcast rather than shuffled.
 _HEAD_RANKS = 500
+# Deeper ranks are asked for in pages of this many, so that a reseller's long list is unfolded by many tasks.
+_PAGE_RANKS = 256
 
 
 def _shelves_of_product() -> Column:
@@ -54,8 +56,8 @@ def _best_sellers(catalogue: KeyFacts) -> DataFrame:
     listed = catalogue.rows.select(_shelves_of_product().alias("shelf"), "product_id", "popularity")
     best_first = [-F.col("popularity"), "product_id"]
     in_order = Slices(listed, 2 * catalogue.measured["count"], group_by=["shelf"], order_by=best_first)
-    shelves = listed.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
-    ranked = in_order.with_running_totals({"rank": F.lit(1)}).join(shelves, "shelf")
+    shelves = listed.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"), F.count("*").alias("products"))
+    ranked = KeyFacts(shelves, ["shelf"], weight="products").join_to(in_order.with_running_totals({"rank": F.lit(1)}))
     return ranked.select(
         "shelf",
         "rank",
@@ -76,12 +78,23 @@ def _visits(purchases: DataFrame, catalogue: KeyFacts) -> DataFrame:
     )
 
 
+def _below_head(visits: DataFrame, ranked: DataFrame, depth: Column) -> DataFrame:
+    """Each visit with the products of its shelf that rank below the head, down to ``depth``."""
+
+    def page_of(rank: Column) -> Column:
+        return F.floor((rank - _HEAD_RANKS - 1) / _PAGE_RANKS)
+
+    wanted = visits.where(depth > _HEAD_RANKS).withColumn("page", F.explode(F.sequence(F.lit(0), page_of(depth))))
+    pages = ranked.where(F.col("rank") > _HEAD_RANKS).withColumn("page", page_of(F.col("rank")))
+    return wanted.join(pages, ["shelf", "page"]).where(F.col("rank") <= depth).drop("page")
+
+
 def _scored_candidates(visits: DataFrame, ranked: DataFrame, offers: int) -> DataFrame:
     """The head of each visited shelf, deep enough to hold ``offers`` products that the customer has not bought."""
-    in_head = F.col("rank") <= _HEAD_RANKS
-    wanted = visits.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("bought") + offers)))
+    in_head, depth = F.col("rank") <= _HEAD_RANKS, F.col("bought") + offers
+    wanted = visits.withColumn("rank", F.explode(F.sequence(F.lit(1), F.least(depth, F.lit(_HEAD_RANKS)))))
     head = wanted.join(broadcast_if_small(*checkpoint_sized(ranked.where(in_head))), ["shelf", "rank"])
-    tail = wanted.where(F.col("bought") + offers > _HEAD_RANKS).join(ranked.where(~in_head), ["shelf", "rank"])
+    tail = _below_head(visits, ranked, depth)
 
     own_taste = F.when(F.col("shelf.whole"), 0).otherwise(F.col("bought") * F.col("shelf_share"))
     common_taste = _COMMON_TASTE_WEIGHT * F.col("overall_share")
