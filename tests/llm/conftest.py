@@ -5,6 +5,7 @@ from tillroll.llm import copies, tally
 
 @pytest.fixture
 def tiny_blocks(monkeypatch):
-    """Spreads even a small corpus over many blocks and buckets."""
+    """Spreads even a small corpus over many blocks, relays and buckets."""
     monkeypatch.setattr(copies, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(tally, "BUCKET_KEYS", 500)
+    monkeypatch.setattr(tally, "FAN_OUT", 16)

@@ -4,22 +4,31 @@ Texts have about as many keys as words, and nearly all of them occur once. A row
 the corpus. So a block counts its own keys and sends them to their buckets as arrays, without any position; a bucket
 adds them up and answers with the shared ones; and the block finds their positions by hashing its texts again.
 However frequent a key is, it leaves a block only once.
+
+Blocks and buckets both grow with the corpus. If each block wrote to each bucket, the arrays would shrink to single
+keys, and a key that all blocks hold would bring one bucket a row from every one of them. So no sender writes to more
+than ``FAN_OUT`` addresses. Where that does not reach all buckets, relays stand between: each adds up a range of keys
+for one district of senders, passes the sums on like a block, and hands the answers back.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import as_lists, bounds_of, equal_runs, flat, run_sums
 from tillroll.llm.scratch import Scratch
 
 BUCKET_KEYS = 2**20
+FAN_OUT = 2**14
 
-_PARCEL = "block long, bucket long, keys array<long>, counts array<short>, marked array<short>"
+_PARCEL = "sender long, bucket long, keys array<long>, counts array<short>, marked array<short>"
 # Counts tell rare keys from frequent ones, which needs no more than this.
 _COUNT_CEILING = 2**15 - 1
 
@@ -27,7 +36,7 @@ KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 class SharedKeys:
-    """The corpus-wide counts of one block's shared keys."""
+    """The corpus-wide counts of one sender's shared keys."""
 
     def __init__(self, answers: pa.Table):
         keys, first = np.unique(flat(answers["keys"]).view(np.uint64), return_index=True)
@@ -41,11 +50,18 @@ class SharedKeys:
 
 
 def _parcels(
-    blocks: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, keys: np.ndarray, *counts: np.ndarray
+    senders: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, keys: np.ndarray, *counts: np.ndarray
 ) -> pa.RecordBatch:
     lists = [keys.view(np.int64), *(np.minimum(column, _COUNT_CEILING).astype(np.int16) for column in counts)]
-    columns = [blocks, buckets, *(as_lists(values, bounds) for values in lists)]
-    return pa.record_batch(columns, ["block", "bucket", "keys", "counts", "marked"])
+    columns = [senders, buckets, *(as_lists(values, bounds) for values in lists)]
+    return pa.record_batch(columns, ["sender", "bucket", "keys", "counts", "marked"])
+
+
+def _addressed(sender: int, buckets: int, keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    """The sorted keys as one parcel for each of the ``buckets``, which are equal ranges of all possible keys."""
+    homes = ((keys >> 32) * buckets >> 32).view(np.int64)
+    bounds = equal_runs(homes)
+    return _parcels(np.full(len(bounds) - 1, sender), homes[bounds[:-1]], bounds, keys, *counts)
 
 
 def _count_block(block: int, marked: np.ndarray, unmarked: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -53,21 +69,58 @@ def _count_block(block: int, marked: np.ndarray, unmarked: np.ndarray, buckets:
     runs = equal_runs(occurrences)
     keys, counts = occurrences[runs[:-1]], np.diff(runs)
     marked_counts = counts - np.bincount(np.searchsorted(keys, np.sort(unmarked)), minlength=len(keys))
-    homes = ((keys >> 32) * buckets >> 32).view(np.int64)
-    bounds = equal_runs(homes)
-    return _parcels(np.full(len(bounds) - 1, block), homes[bounds[:-1]], bounds, keys, counts, marked_counts)
+    return _addressed(block, buckets, keys, counts, marked_counts)
 
 
-def _answer(parcels: pa.Table) -> pa.Table:
-    keys = flat(parcels["keys"])
-    numbers, _ = pd.factorize(keys)
-    counts, marked = (np.bincount(numbers, flat(parcels[name]))[numbers] for name in ("counts", "marked"))
+def _sums(parcels: pa.Table, numbers: np.ndarray) -> list[np.ndarray]:
+    """Both counts of each different key, given the number of every key in the parcels."""
+    return [np.bincount(numbers, flat(parcels[name])) for name in ("counts", "marked")]
+
+
+def _replies(parcels: pa.Table, keys: np.ndarray, counts: np.ndarray, marked: np.ndarray) -> pa.Table:
+    """The parcels with only their shared keys, under the corpus-wide counts."""
     shared = (counts > 1) & (marked > 0)
     sizes = run_sums(shared, bounds_of(pc.list_value_length(parcels["keys"]).to_numpy()))
-    addresses = (parcels[name].to_numpy()[sizes > 0] for name in ("block", "bucket"))
+    addresses = (parcels[name].to_numpy()[sizes > 0] for name in ("sender", "bucket"))
     return pa.table(_parcels(*addresses, bounds_of(sizes[sizes > 0]), keys[shared], counts[shared], marked[shared]))
 
 
+def _answer(parcels: pa.Table) -> pa.Table:
+    keys = flat(parcels["keys"])
+    numbers, _ = pd.factorize(keys)
+    return _replies(parcels, keys, *(sums[numbers] for sums in _sums(parcels, numbers)))
+
+
+def _hand_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+    keys = flat(parcels["keys"]).view(np.uint64)
+    return _replies(parcels, keys, *SharedKeys(answers).counts(keys))
+
+
+def _route(expected_keys: float) -> list[int]:
+    """The number of buckets at each hop. Each splits those before it evenly, and the last has enough for the keys."""
+    buckets = int(expected_keys // BUCKET_KEYS) + 1
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+    fan_out = min(math.ceil(buckets ** (1 / hops)), FAN_OUT)
+    return [fan_out**hop for hop in range(1, hops + 1)]
+
+
+def _answered(parcels: DataFrame, route: list[int], scratch: Scratch) -> DataFrame:
+    """The stored replies to ``parcels``, which are addressed to the first buckets of the ``route``."""
+    if len(route) == 1:
+        return scratch.store(parcels.groupBy("bucket").applyInArrow(_answer, _PARCEL))
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        keys, numbers = np.unique(flat(received["keys"]).view(np.uint64), return_inverse=True)
+        return pa.table(_addressed(received["relay"][0].as_py(), route[1], keys, *_sums(received, numbers)))
+
+    districts = route[-1] // route[0]
+    with Scratch(parcels.sparkSession, "relays") as passing:
+        relay = F.col("bucket") * districts + F.col("sender") % districts
+        relays = passing.store(parcels.withColumn("relay", relay)).groupBy("relay")
+        answers = _answered(relays.applyInArrow(pass_on, _PARCEL), route[1:], passing)
+        return scratch.store(relays.cogroup(answers.groupBy("sender")).applyInArrow(_hand_back, _PARCEL))
+
+
 def visit_with_shared_keys(
     texts: DataFrame,
     keys_of: KeysOf,
@@ -80,20 +133,19 @@ def visit_with_shared_keys(
     """The rows that ``visit`` makes of each block of the stored ``texts``, given the counts of its shared keys.
 
     ``keys_of`` returns the marked and the unmarked keys of some texts. A key is shared if it occurs twice or more,
-    at least once marked. ``expected_keys`` only sets the number of buckets.
+    at least once marked. ``expected_keys`` only sets the number of buckets and relays, never the counts.
     """
-    buckets = int(expected_keys // BUCKET_KEYS) + 1
+    route = _route(expected_keys)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = batch["block"].to_numpy()
             runs = equal_runs(blocks)
             for start, end in zip(runs, runs[1:]):
-                yield _count_block(blocks[start], *keys_of(batch["text"][start:end]), buckets)
+                yield _count_block(blocks[start], *keys_of(batch["text"][start:end]), route[0])
 
     def revisit(block: pa.Table, answers: pa.Table) -> pa.Table:
         return visit(block, SharedKeys(answers))
 
-    parcels = texts.select("block", "text").mapInArrow(send, _PARCEL)
-    answered = scratch.store(parcels.groupBy("bucket").applyInArrow(_answer, _PARCEL))
-    return texts.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(revisit, schema)
+    answers = _answered(texts.select("block", "text").mapInArrow(send, _PARCEL), route, scratch)
+    return texts.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(revisit, schema)
