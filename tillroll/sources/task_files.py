@@ -1,20 +1,24 @@
 """Reading and writing files byte for byte inside tasks, which Spark's own sources cannot do."""
 
 import io
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial, reduce
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.operators.frames import task_count
 from tillroll.sources.files import HadoopFiles
-from tillroll.workspace import send_with_tasks
+from tillroll.workspace import checkpoint_measured, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -55,28 +59,52 @@ def landed_name(key: object) -> str:
     return f"{quote(str(key), safe='')}.csv"
 
 
+def _list_folders(root: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each folder's visible files with this suffix, and its visible sub-folders, which have no ``size``."""
+    schema = pa.schema({"name": pa.string(), "size": pa.int64()})
+    for folder in (name for batch in batches for name in batch["name"].to_pylist()):
+        system, path = _locate(f"{root}/{folder}")
+        found = [
+            {"name": posixpath.join(folder, entry.base_name), "size": entry.size if entry.is_file else None}
+            for entry in system.get_file_info(pyarrow.fs.FileSelector(path))
+            if not entry.base_name.startswith((".", "_"))
+            and (entry.base_name.lower().endswith(suffix) if entry.is_file else _is_folder(entry))
+        ]
+        yield from pa.Table.from_pylist(found, schema).to_batches(_BATCH_ROWS)
+
+
+def _is_folder(entry: pyarrow.fs.FileInfo) -> bool:
+    return entry.type == pyarrow.fs.FileType.Directory
+
+
+def _files_by_depth(folders: DataFrame, root: str, suffix: str) -> Iterator[DataFrame]:
+    """The files in the ``folders``, then those one level further down, and so on. Levels without any are left out."""
+    listed = folders.mapInArrow(partial(_list_folders, root, suffix), "name string, size bigint")
+    is_file = F.col("size").isNotNull()
+    level, seen = checkpoint_measured(listed, files=F.count_if(is_file), folders=F.count_if(~is_file))
+    if seen["files"]:
+        yield level.where(is_file)
+    if seen["folders"]:
+        below = level.where(~is_file).repartition(task_count(folders.sparkSession), "name")
+        yield from _files_by_depth(below, root, suffix)
+
+
 def list_files(spark: SparkSession, source: str, suffix: str) -> DataFrame:
-    """``name``, ``path`` and ``size`` of one file or of a folder's files, the empty ones included.
+    """``name``, ``path`` and ``size`` of one file or of all files below a folder, the empty ones included.
 
-    As in Spark, names that start with a dot or an underscore are hidden: they mark unfinished copies.
+    Tasks list the folders side by side, so no machine holds the names of the whole tree. As in Spark, names that
+    start with a dot or an underscore are hidden: they mark unfinished copies.
     """
     root = HadoopFiles(spark, source).root
     system, path = _locate(root)
     top = system.get_file_info(path)
     if top.is_file:
-        found = [{"name": top.base_name, "path": root, "size": top.size}]
-    else:
-        entries = system.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
-        sizes = {entry.path[len(path) :].lstrip("/"): entry.size for entry in entries if entry.is_file}
-        found = [
-            {"name": name, "path": f"{root}/{name}", "size": size}
-            for name, size in sizes.items()
-            if name.lower().endswith(suffix) and not any(part.startswith((".", "_")) for part in name.split("/"))
-        ]
-    if not found:
+        return spark.createDataFrame(pa.table({"name": [top.base_name], "path": [root], "size": [top.size]}))
+    start = spark.createDataFrame(pa.table({"name": [""]}))
+    levels = list(_files_by_depth(start, root, suffix)) if _is_folder(top) else []
+    if not levels:
         raise FileNotFoundError(f"there is no {suffix} file in {root}")
-    schema = pa.schema([("name", pa.string()), ("path", pa.string()), ("size", pa.int64())])
-    return spark.createDataFrame(pa.Table.from_pylist(found, schema))
+    return reduce(DataFrame.union, levels).select("name", F.concat(F.lit(f"{root}/"), "name").alias("path"), "size")
 
 
 def for_each_file(frame: DataFrame, work: Callable[[dict], dict], adds: str, drops: Iterable[str] = ()) -> DataFrame:
