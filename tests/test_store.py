@@ -55,6 +55,22 @@ def test_each_batch_of_a_writer_is_taken_once_even_after_compaction(spark, tmp_p
     assert (table.read().count(), len(table.folders())) == (9, 1)
 
 
+def test_an_append_records_only_its_own_folders_yet_every_version_stays_readable(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=["month"])
+    for number in range(1, 4):
+        table.append(months(spark, (number, f"0{number}")))
+    table.replace_partitions(["02"], months(spark, (4, "02")))
+    for number in range(5, 7):
+        table.append(months(spark, (number, "01")))
+
+    named = [file.read_text().count("_writes/") for file in sorted(tmp_path.glob("_versions/*.json"))]
+    assert named == [1, 1, 1, 3, 1, 1]
+    reopened = Table(spark, str(tmp_path))
+    ids = [sorted(row.id for row in reopened.read(version).collect()) for version in (1, 3, 4, 6)]
+    assert ids == [[1], [1, 2, 3], [1, 3, 4], [1, 3, 4, 5, 6]]
+    assert_rows(reopened.read_partitions(["01"]), [(1, "01"), (5, "01"), (6, "01")])
+
+
 def test_appending_other_columns_is_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(1))

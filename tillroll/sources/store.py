@@ -7,6 +7,8 @@ sub-folders that make up the table::
     df_orders/_writes/write-id=v1-5f3a/year_month=202403/part-00000.parquet
     df_orders/_versions/0000000001.json
 
+An append names only its own sub-folders, so it costs the same however many came before.
+
 Readers see the table before or after a write, never in between. Reading the table's folder as plain files would mix
 current rows with replaced ones, so it fails instead: the data is hidden from such readers, and a text file that they
 do see says why. Nothing is deleted unless :meth:`Table.keep_versions` asks for it. A table has one writer at a time.
@@ -17,6 +19,7 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,8 +35,8 @@ _WRITE = "write-id="
 _WRITES = "_writes"
 _NOTICE = "READ-ME-FIRST.txt"
 _NOTICE_TEXT = (
-    "This table's rows are in the folders that the last file in _versions lists as kept and added. Other folders hold\n"
-    "replaced rows. Read it with tillroll.sources.store.Table.\n"
+    "The files in _versions say which folders hold this table's rows. Other folders hold replaced rows.\n"
+    "Read it with tillroll.sources.store.Table, whose folders() lists the current ones for other tools.\n"
 )
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -47,7 +50,10 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
-    """A version file: the layout, the folders ``kept`` from before, those ``added``, and each writer's last batch."""
+    """A version file: the layout, the folders ``kept`` from before, those ``added``, and each writer's last batch.
+
+    An append lists none as kept. It keeps those of the version that it ``extends`` and all that were added since.
+    """
 
     file_format: str
     partition_by: list[str]
@@ -56,14 +62,7 @@ class _Version:
     kept: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
-
-    def folders(self) -> list[str]:
-        return self.kept + self.added
-
-    def folders_of(self, values: Iterable) -> list[str]:
-        """The folders for these values of the first partition column."""
-        names = {f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
-        return [folder for folder in self.folders() if names.intersection(folder.split("/"))]
+    extends: int | None = None
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and batch.writer in self.batches and self.batches[batch.writer] >= batch.number
@@ -109,6 +108,7 @@ class Table:
         self._latest_seen = 0
         self._versions_kept: int | None = None
         self._own_folders: set[str] = set()
+        self._added_by = cache(lambda number: self._describe(number).added)
         self.path = self._files.root
 
     def version(self) -> int:
@@ -131,7 +131,7 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now or was after an earlier write. Later writes do not change the result."""
         described = self._describe(version)
-        return self._load(described, described.folders())
+        return self._load(described, self._folders(described))
 
     def read_last_write(self) -> DataFrame:
         """Just the rows that the latest write added."""
@@ -141,7 +141,7 @@ class Table:
     def read_partitions(self, values: Iterable, version: int | None = None) -> DataFrame:
         """The rows with these values of the first partition column; no other folder is even listed."""
         described = self._describe(version)
-        return self._load(described, described.folders_of(values))
+        return self._load(described, self._folders_of(described, values))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Replace the table's rows and schema, and return the number of rows written."""
@@ -152,7 +152,7 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, leaving the stored files as they are, and return their number."""
         current = self._describe()
-        return self._write(current.arranged(rows), current, current.folders(), batch)
+        return self._write(current.arranged(rows), current, None, batch)
 
     def replace_partitions(
         self, values: Iterable, rows: DataFrame, batch: Batch | None = None, *, staying: DataFrame | None = None
@@ -162,8 +162,8 @@ class Table:
         ``staying`` are rows read from those partitions. They were gathered once and are not shuffled again.
         """
         current = self._describe()
-        replaced = set(current.folders_of(values))
-        kept = [folder for folder in current.folders() if folder not in replaced]
+        replaced = set(self._folders_of(current, values))
+        kept = [folder for folder in self._folders(current) if folder not in replaced]
         rows = current.arranged(rows)
         return self._write(rows if staying is None else staying.unionByName(rows), current, kept, batch)
 
@@ -174,7 +174,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the table's files now, for tools that read them directly."""
-        return [f"{self.path}/{folder}" for folder in self._describe().folders()]
+        return [f"{self.path}/{folder}" for folder in self._folders(self._describe())]
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions or unfinished writes use."""
@@ -193,7 +193,7 @@ class Table:
 
     def _expire(self, latest: int) -> None:
         numbers = range(max(latest - self._versions_kept, 0) + 1, latest + 1)
-        in_use = {folder for number in numbers for folder in self._describe(number).folders()}
+        in_use = {folder for number in numbers for folder in self._folders(self._describe(number))}
         writes_in_use = set(map(_write_of, in_use))
         for folder in self._own_folders - in_use:
             self._files.remove(folder if _write_of(folder) in writes_in_use else _write_of(folder))
@@ -203,6 +203,17 @@ class Table:
         number = self.version() if version is None else version
         return _Version(**json.loads(self._files.read_text(_version_file(number)))) if number else self._blank
 
+    def _folders(self, version: _Version) -> list[str]:
+        if version.extends is None:
+            return version.kept + version.added
+        appends = map(self._added_by, range(version.extends + 1, version.number + 1))
+        return self._folders(self._describe(version.extends)) + [folder for added in appends for folder in added]
+
+    def _folders_of(self, version: _Version, values: Iterable) -> list[str]:
+        """The folders for these values of the first partition column."""
+        names = {f"{version.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
+        return [folder for folder in self._folders(version) if names.intersection(folder.split("/"))]
+
     def _leaves(self, folder: str, depth: int | None = None) -> list[str]:
         """The partition folders ``depth`` levels below, or as deep as they go."""
         if depth == 0:
@@ -223,9 +234,9 @@ class Table:
         return reader.load([f"{self.path}/{folder}" for folder in folders]).to(schema)
 
     def _write(
-        self, rows: DataFrame, current: _Version, kept: list[str], batch: Batch | None, *, adds: bool = True
+        self, rows: DataFrame, current: _Version, kept: list[str] | None, batch: Batch | None, *, adds: bool = True
     ) -> int:
-        """Write ``rows`` to a new folder, then publish it together with the ``kept`` ones."""
+        """Write ``rows`` to a new folder, then publish it together with the ``kept`` ones; ``None`` keeps all."""
         if current.has(batch):
             log.info("%s already holds batch %d", self.path, batch.number)
             return 0
@@ -236,7 +247,10 @@ class Table:
         writer.options(**self._write_options).partitionBy(*current.partition_by).save(f"{self.path}/{folder}")
         written = seen.get["rows"]
 
-        new = self._leaves(folder, len(current.partition_by)) if written or not kept else []
+        extends = None
+        if kept is None:
+            kept, extends = [], current.extends or current.number or None
+        new = self._leaves(folder, len(current.partition_by)) if written or not (kept or extends) else []
         version = replace(
             current,
             number=number,
@@ -244,6 +258,7 @@ class Table:
             kept=kept if adds else kept + new,
             added=new if adds else [],
             batches={**current.batches, batch.writer: batch.number} if batch else current.batches,
+            extends=extends,
         )
         if not self._files.exists(_NOTICE):
             self._files.create_text(_NOTICE, _NOTICE_TEXT)
