@@ -52,6 +52,21 @@ def test_bpe_ids_equal_the_librarys_and_decode_to_the_text(spark, bpe_model, mon
     assert found == Counter((doc_id, tuple(library.encode(text or "")), text) for doc_id, text in rows)
 
 
+def test_a_word_that_every_block_holds_is_answered_district_by_district(spark, bpe_model, monkeypatch):
+    asked_words, district = sentence_pieces._asked_words, 5
+
+    def asked_by_few(requests):
+        assert len(requests) <= district
+        return asked_words(requests)
+
+    monkeypatch.setattr(sentence_pieces, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(sentence_pieces, "DISTRICT_BLOCKS", district)
+    monkeypatch.setattr(sentence_pieces, "_asked_words", asked_by_few)
+    rows, library = [(doc_id, f"the {text}") for doc_id, text in noise()], SentencePieceProcessor(model_file=bpe_model)
+    encoded = sentence_pieces.encode(corpus.documents(spark, rows), bpe_model)
+    assert dict(encoded.collect()) == {doc_id: library.encode(text) for doc_id, text in rows}
+
+
 def test_unigram_paths_are_as_likely_as_the_librarys(spark, unigram_model):
     rows, library = noise(), SentencePieceProcessor(model_file=unigram_model)
     encoded = sentence_pieces.encode(corpus.documents(spark, rows), unigram_model)

@@ -1,8 +1,11 @@
 """SentencePiece encoding and decoding, with the same ids as the SentencePiece library.
 
-Each different word of the corpus goes through the lattice once (``lattice``). Its occurrences never become rows:
-a block of documents sends its different words to their buckets, gets back the lengths of their pieces in the same
-order, and spells its documents from those.
+Only different words go through the lattice (``lattice``). Their occurrences never become rows: a block of documents
+sends its different words to their buckets, gets back the lengths of their pieces in the same order, and spells its
+documents from those.
+
+Each district of at most ``DISTRICT_BLOCKS`` blocks has buckets of its own. A word that the whole corpus uses is
+therefore cut once in each district, and its bucket hears from no more blocks than that.
 """
 
 from collections.abc import Iterator
@@ -22,6 +25,7 @@ from tillroll.llm.words import hash_bytes
 from tillroll.operators.frames import task_count
 
 BLOCK_BYTES = 8 * 2**20
+DISTRICT_BLOCKS = 2**12
 # The fold takes time with the square of a word's length. Longer words, such as a script without spaces or an encoded
 # file, are cut by the SentencePiece library, with the same result.
 LONGEST_FOLDED = 256
@@ -109,14 +113,16 @@ def encode(docs: DataFrame, model_path: str, *, decoded: bool = False) -> DataFr
     """
     spark, model = docs.sparkSession, read_model(model_path)
     in_blocks, blocks = _in_blocks(docs)
-    buckets = max(blocks // _BLOCKS_PER_BUCKET, spark.sparkContext.defaultParallelism)
+    districts = -(-blocks // DISTRICT_BLOCKS)
+    buckets = max(blocks // (districts * _BLOCKS_PER_BUCKET), spark.sparkContext.defaultParallelism)
 
     def ask(rows: pa.Table) -> pa.Table:
         block = _Block(rows, model, buckets)
         bounds = equal_runs(block.buckets)
         words = pc.binary_join(as_lists(block.words, bounds), _BETWEEN_WORDS)
-        sender = pa.repeat(rows["block"][0], len(words))
-        return pa.table({"block": sender, "bucket": block.buckets[bounds[:-1]], "words": words})
+        sender = rows["block"][0]
+        addresses = sender.as_py() % districts * buckets + block.buckets[bounds[:-1]]
+        return pa.table({"block": pa.repeat(sender, len(words)), "bucket": addresses, "words": words})
 
     def answer(requests: pa.Table, paths: pa.Table) -> pa.Table:
         asked = _asked_words(requests)
