@@ -4,10 +4,28 @@ from tests.compare import assert_rows
 from tests.samples import day, line, message, record, write_tables
 from tillroll.operators.free_dates import with_free_form_date
 from tillroll.plans import quality, sales, updates
+from tillroll.sources.store import Table
 
 COMPOSED, DECOMPOSED = "D\u00e9cor", "De\u0301cor"
 
 
+def test_lines_lose_their_copies_without_a_task_holding_all_that_it_reads(spark, tmp_path, monkeypatch, capsys):
+    replace = Table.replace
+
+    def explained(table, rows):
+        rows.explain()
+        return replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", explained)
+    lines = [line(line_id=1), line(line_id=1), line(line_id=1, note="gift"), line(line_id=2), line(), line()]
+    found = quality.repeated_lines(spark, write_tables(tmp_path, order_lines=lines), str(tmp_path))
+    assert_rows(found, [(1, 3, 2, "note")])
+    stored = Table(spark, f"{tmp_path}/distinct_lines").read()
+    assert_rows(stored.select("line_id", "note"), [(1, None), (1, "gift"), (2, None), (None, None)])
+    before_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
+
+
 def test_spellings_of_one_category_vote_together_and_are_not_misfiled(spark, tmp_path, either_join):
     filed = {
         "vase": [COMPOSED, COMPOSED, DECOMPOSED],

@@ -12,6 +12,7 @@ from tillroll.functions.money import as_double
 from tillroll.operators.joins import HOT_KEYS, KeyFacts, fits_broadcast
 from tillroll.operators.ordering import sort_key
 from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.repeats import counted_rows
 from tillroll.workspace import checkpoint
 
 LABEL_COLUMNS = ("ship_mode", "segment", "city", "region", "category", "sub_category", "product_id")
@@ -22,7 +23,7 @@ def repeated_lines(lines: DataFrame, distinct_lines: DataFrame) -> DataFrame:
 
     ``distinct_lines`` is ``lines.distinct()``; it is passed in because callers store it anyway.
     """
-    copies = having(lines, "line_id").groupBy("line_id").agg(F.count("*").alias("copies"))
+    copies = counted_rows(having(lines, "line_id").select("line_id"), "copies")
     repeated = KeyFacts(copies.where(F.col("copies") > 1), ["line_id"], weight="copies")
 
     def name_if_differing(name: str) -> Column:

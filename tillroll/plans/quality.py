@@ -9,6 +9,7 @@ from tillroll.analyses import audits, estimates
 from tillroll.functions.dates import YEAR_FIRST
 from tillroll.operators import exports, quality
 from tillroll.operators.free_dates import recover_dates
+from tillroll.operators.repeats import distinct_rows
 from tillroll.sources.exports import Exports, exports_in_column
 from tillroll.sources.store import Table
 from tillroll.sources.tables import read_priced_lines, read_table
@@ -111,7 +112,7 @@ def repeated_lines(spark: SparkSession, data: str, output: str | None = None) ->
     """Write the lines without exact copies, and list the line ids that repeat and where their rows differ."""
     lines = read_table(spark, data, "order_lines")
     distinct = Table(spark, f"{output or new_folder(spark, 'repeats')}/distinct_lines")
-    distinct.replace(lines.distinct())
+    distinct.replace(distinct_rows(lines))
     return audits.repeated_lines(lines, distinct.read())
 
 
